@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fieldledger.operators import census as census_ops
 from fieldledger.operators import checks
+from fieldledger.operators import corrections as correction_ops
+from fieldledger.operators import entries as entry_ops
 from fieldledger.operators import history as history_ops
 from fieldledger.sources.tables import read_table
 
@@ -144,3 +146,51 @@ def tag_search(spark: SparkSession, data_dir: str, fragment: str = "7K") -> Data
     """Recent captures whose right or left tag contains a typed fragment."""
     recent = history_ops.recent_history(_t(spark, data_dir, "capture_history"))
     return checks.search_tags(recent, fragment)
+
+
+# ---- double entry ---------------------------------------------------------------------
+
+def _pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return entry_ops.pair_copies(_t(spark, data_dir, "capture_entries"))
+
+
+def entry_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the two typings of each datasheet line agree, differ or exist once."""
+    return entry_ops.compare_entries(_pairs(spark, data_dir))
+
+
+def entry_differences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each field on which the two typings of a line disagree, with both values."""
+    return entry_ops.entry_differences(_pairs(spark, data_dir))
+
+
+def entry_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The merged batch: agreed lines plus lines settled by one reviewer decision."""
+    return entry_ops.reconcile(_pairs(spark, data_dir), _t(spark, data_dir, "entry_decisions"))
+
+
+def batch_readiness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per datasheet, whether every line is agreed or decided."""
+    return entry_ops.batch_readiness(_pairs(spark, data_dir), _t(spark, data_dir, "entry_decisions"))
+
+
+def repeated_entry_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines typed twice within one typing of a sheet."""
+    return entry_ops.repeated_lines(_t(spark, data_dir, "capture_entries"))
+
+
+def capture_code_cleaning(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed lines with blank codes made NULL and case and stray spaces removed."""
+    return entry_ops.clean_entry_codes(_t(spark, data_dir, "capture_entries"))
+
+
+def batch_cell_patches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Copy-1 lines after the reviewers' single-cell fixes."""
+    lines = _t(spark, data_dir, "capture_entries").filter("copy = 1").drop("copy")
+    return entry_ops.patch_cells(lines, _t(spark, data_dir, "cell_patches"))
+
+
+def capture_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored history after the reviewed corrections."""
+    return correction_ops.apply_corrections(_t(spark, data_dir, "capture_history"),
+                                            _t(spark, data_dir, "corrections"))
