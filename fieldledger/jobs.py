@@ -14,6 +14,7 @@ from fieldledger.operators import checks
 from fieldledger.operators import corrections as correction_ops
 from fieldledger.operators import entries as entry_ops
 from fieldledger.operators import history as history_ops
+from fieldledger.operators import weather
 from fieldledger.sources.tables import read_table
 
 
@@ -194,3 +195,78 @@ def capture_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored history after the reviewed corrections."""
     return correction_ops.apply_corrections(_t(spark, data_dir, "capture_history"),
                                             _t(spark, data_dir, "corrections"))
+
+
+# ---- weather loggers ------------------------------------------------------------------
+
+def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _t(spark, data_dir, "logger_lines")
+
+
+def logger_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed seven-field readings of the logger download lines."""
+    return weather.logger_readings(_lines(spark, data_dir))
+
+
+def logger_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Logger lines quarantined with the reason they cannot be used."""
+    return weather.logger_rejects(_lines(spark, data_dir))
+
+
+def battery_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily battery voltage per station."""
+    return weather.battery_readings(_lines(spark, data_dir))
+
+
+def prepared_weather(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid readings in the hourly weather layout."""
+    return weather.prepare_weather(_lines(spark, data_dir))
+
+
+def logger_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Event time of each valid reading from the logger clock."""
+    return weather.logger_timestamps(_lines(spark, data_dir))
+
+
+def new_weather_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readings whose station hour is not stored yet (all repeats kept)."""
+    return weather.new_hour_readings(weather.prepare_weather(_lines(spark, data_dir)),
+                                     _t(spark, data_dir, "weather_hourly"))
+
+
+def weather_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hours a logger load appends to the hourly table: one per unseen station hour."""
+    return weather.new_hours(weather.prepare_weather(_lines(spark, data_dir)),
+                             _t(spark, data_dir, "weather_hourly"))
+
+
+def weather_hour_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Station hours reported more than once, and whether the repeats disagree."""
+    return weather.hour_conflicts(weather.prepare_weather(_lines(spark, data_dir)),
+                                  _t(spark, data_dir, "weather_hourly"))
+
+
+def weather_rollup_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily summaries of the station months a load touches, after the load."""
+    return weather.refreshed_daily(weather.prepare_weather(_lines(spark, data_dir)),
+                                   _t(spark, data_dir, "weather_hourly"))
+
+
+def daily_weather(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily summaries of the stored hourly weather."""
+    return weather.daily_weather(_t(spark, data_dir, "weather_hourly"))
+
+
+def monthly_weather(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly summaries of the stored hourly weather, from hourly rows."""
+    return weather.monthly_weather(_t(spark, data_dir, "weather_hourly"))
+
+
+def key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly keys stored twice or incomplete."""
+    return weather.key_violations(_t(spark, data_dir, "weather_hourly"))
+
+
+def missing_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Station days with fewer than 24 stored hours."""
+    return weather.missing_hours(_t(spark, data_dir, "weather_hourly"))
