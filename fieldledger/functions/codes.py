@@ -74,4 +74,4 @@ def fits_pattern(unreadable: Column | str, candidate: Column | str) -> Column:
     # Turn the unreadable tag into an anchored pattern: escape every character, X matches any.
     escaped = F.regexp_replace(u, r"([^A-Za-z0-9X])", r"\\$1")
     pattern = F.concat(F.lit("^"), F.regexp_replace(escaped, "X", "."), F.lit("$"))
-    return (F.length(u) == F.length(c)) & c.rlike(pattern)
+    return (F.length(u) == F.length(c)) & F.regexp_like(c, pattern)

@@ -9,11 +9,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fieldledger.operators import animals
 from fieldledger.operators import census as census_ops
 from fieldledger.operators import checks
 from fieldledger.operators import corrections as correction_ops
 from fieldledger.operators import entries as entry_ops
 from fieldledger.operators import history as history_ops
+from fieldledger.operators import matching, sensors
 from fieldledger.operators import weather
 from fieldledger.sources.tables import read_table
 
@@ -270,3 +272,105 @@ def key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 def missing_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Station days with fewer than 24 stored hours."""
     return weather.missing_hours(_t(spark, data_dir, "weather_hourly"))
+
+
+# ---- sensors --------------------------------------------------------------------------
+
+def _samples(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _t(spark, data_dir, "sensor_samples")
+
+
+def sensor_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw sensor pulses and millivolts in millimetres, °C and percent."""
+    return sensors.calibrate(_samples(spark, data_dir))
+
+
+def humidity_cap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Calibrated humidity with readings just above saturation capped at 100."""
+    return sensors.humidity_capped(_samples(spark, data_dir))
+
+
+def sensor_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sensor scans without repeated uploads, keeping the first arrival."""
+    return sensors.dedup_samples(_samples(spark, data_dir))
+
+
+def late_samples(spark: SparkSession, data_dir: str, lateness_seconds: int = 7200) -> DataFrame:
+    """Sensor scans that arrived later than the allowed lateness."""
+    return sensors.late_samples(_samples(spark, data_dir), lateness_seconds)
+
+
+def sensor_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Calibrated hourly station records from the five-minute scans."""
+    return sensors.hourly_from_samples(_samples(spark, data_dir))
+
+
+# ---- animals --------------------------------------------------------------------------
+
+def species_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each tagged animal's species by majority vote of its captures."""
+    return animals.resolve_species(_t(spark, data_dir, "capture_history"))
+
+
+def sex_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each tagged animal's sex, from reproductive evidence first, else majority."""
+    return animals.resolve_sex(_t(spark, data_dir, "capture_history"))
+
+
+def distinct_animals_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct tagged animals per year and species."""
+    return animals.distinct_animals_approx(_t(spark, data_dir, "capture_history"))
+
+
+def weight_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate weight quartiles per species over all stored captures."""
+    return animals.weight_quantiles_approx(_t(spark, data_dir, "capture_history"))
+
+
+def tag_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of tags that belonged to one animal."""
+    return animals.tag_lineage(_t(spark, data_dir, "capture_history"))
+
+
+# ---- tag suggestions and repairs ------------------------------------------------------
+
+def _suspects(spark: SparkSession, data_dir: str):
+    batch, recent = _batch_recent(spark, data_dir)
+    suspects, candidates = matching.suspects_and_candidates(batch, recent)
+    return suspects, candidates, recent
+
+
+def similar_tags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Known tags that an unseen tag may be a mistyping of."""
+    suspects, candidates, _ = _suspects(spark, data_dir)
+    return matching.similar_tags(suspects, candidates)
+
+
+def confusable_tags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Known tags that an unseen tag may be misread from (B/8, D/0)."""
+    suspects, candidates, _ = _suspects(spark, data_dir)
+    return matching.confusable_tags(suspects, candidates)
+
+
+def candidate_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recent captures of every suggested replacement tag."""
+    suspects, candidates, recent = _suspects(spark, data_dir)
+    return matching.candidate_history(matching.suggestion_pairs(suspects, candidates), recent)
+
+
+def obscured_tag_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Proposed values of unreadable tags, looked up through the readable ear."""
+    return matching.obscured_tag_candidates(*_batch_recent(spark, data_dir))
+
+
+def obscured_tag_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Batch tags after replacing unreadable tags that history explains uniquely."""
+    repaired, _ = matching.repair_obscured_tags(*_batch_recent(spark, data_dir))
+    return repaired
+
+
+def tag_change_propagation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """History rows rewritten by ear tags replaced in the new batch."""
+    batch = checks.new_batch(_t(spark, data_dir, "capture_entries"))
+    return matching.propagate_tag_changes(_t(spark, data_dir, "capture_history"),
+                                          matching.tag_changes(batch))
