@@ -33,10 +33,20 @@ def value_text(c: Column | str, data_type: T.DataType) -> Column:
     shortest round-trip form with at least one fractional digit, text unchanged."""
     c = _col(c)
     if isinstance(data_type, T.DoubleType):
-        return c.cast("string")
+        return double_text(c)
     return c.cast("string")
 
 
+def double_text(c: Column | str) -> Column:
+    """Shortest round-trip decimal text of a double, never in exponent form (1.0E7 reads
+    10000000.0, 1.0E-4 reads 0.0001)."""
+    c = _col(c)
+    plain = c.cast("string")
+    digits = F.regexp_replace(c.try_cast("decimal(38,18)").cast("string"), "0+$", "")
+    expanded = F.when(digits.endswith("."), F.concat(digits, F.lit("0"))).otherwise(digits)
+    return F.when(plain.contains("E") & expanded.isNotNull(), expanded).otherwise(plain)
+
+
 def typed_from_text(text: Column | str, data_type: T.DataType) -> Column:
     """Read a trimmed text as the given capture type; NULL when it does not fit.
 

@@ -103,13 +103,14 @@ def connected_labels(nodes: DataFrame, edges: DataFrame, max_rounds: int = 64) -
     both = edges.select("a", "b").unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
     labels = nodes.select("node", F.col("node").alias("label")).checkpoint(eager=True)
     for _ in range(max_rounds):
-        sent = both.join(labels, both["a"] == labels["node"]).select(F.col("b").alias("node"), "label")
+        sent = (both.join(labels.withColumnRenamed("node", "a"), "a")
+                .select(F.col("b").alias("node"), "label"))
         best = sent.unionByName(labels).groupBy("node").agg(F.min("label").alias("label"))
-        hop = best.alias("x").join(best.alias("y"), F.col("x.label") == F.col("y.node")) \
-            .select(F.col("x.node").alias("node"), F.col("y.label").alias("label"))
-        hop = hop.checkpoint(eager=True)
-        changed = (hop.alias("n").join(labels.alias("o"), "node")
-                   .filter(F.col("n.label") != F.col("o.label")).limit(1).count())
+        parent = best.select(F.col("node").alias("label"), F.col("label").alias("_root"))
+        hop = (best.join(parent, "label").select("node", F.col("_root").alias("label"))
+               .checkpoint(eager=True))
+        changed = (hop.join(labels.withColumnRenamed("label", "_old"), "node")
+                   .filter(F.col("label") != F.col("_old")).limit(1).count())
         labels = hop
         if changed == 0:
             break
@@ -119,7 +120,12 @@ def connected_labels(nodes: DataFrame, edges: DataFrame, max_rounds: int = 64) -
 def tag_lineage(history: DataFrame) -> DataFrame:
     """Every tag with its animal (the smallest tag of its group in code-point order) and
     the number of tags in the group."""
-    labels = connected_labels(tag_nodes(history), tag_edges(history))
+    edges = tag_edges(history)
+    linked = edges.select(F.col("a").alias("node")).unionByName(edges.select(F.col("b").alias("node"))).distinct()
+    linked_labels = connected_labels(linked, edges)
+    alone = (tag_nodes(history).join(linked, "node", "left_anti")
+             .select("node", F.col("node").alias("label")))
+    labels = linked_labels.unionByName(alone)
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("n_tags"))
     return (labels.join(sizes, "label")
             .select(F.col("node").alias("tag"), F.col("label").alias("animal"), "n_tags"))
@@ -157,3 +163,27 @@ SELECT tag,
             WHEN top_n * 2 > total THEN 'majority' ELSE 'unresolved' END AS basis
 FROM t
 """
+
+TAG_LINEAGE_SQL = """
+WITH RECURSIVE c AS (
+  SELECT nullif(upper(regexp_replace(tag, '^\\s+|\\s+$', '', 'g')), '') AS t,
+         nullif(upper(regexp_replace(ltag, '^\\s+|\\s+$', '', 'g')), '') AS l,
+         nullif(upper(regexp_replace(prevrt, '^\\s+|\\s+$', '', 'g')), '') AS pr,
+         nullif(upper(regexp_replace(prevlet, '^\\s+|\\s+$', '', 'g')), '') AS pl
+  FROM capture_history),
+nodes AS (
+  SELECT t AS node FROM c WHERE t IS NOT NULL UNION SELECT l FROM c WHERE l IS NOT NULL
+  UNION SELECT pr FROM c WHERE pr IS NOT NULL UNION SELECT pl FROM c WHERE pl IS NOT NULL),
+e AS (
+  SELECT t AS a, l AS b FROM c UNION SELECT t, pr FROM c UNION SELECT l, pl FROM c),
+edges AS (
+  SELECT a, b FROM e WHERE a IS NOT NULL AND b IS NOT NULL
+  UNION SELECT b, a FROM e WHERE a IS NOT NULL AND b IS NOT NULL),
+reach(node, other) AS (
+  SELECT node, node FROM nodes
+  UNION
+  SELECT r.node, edges.b FROM reach r JOIN edges ON edges.a = r.other),
+groups AS (SELECT node, min(other) AS animal FROM reach GROUP BY node)
+SELECT node AS tag, animal, CAST(count(*) OVER (PARTITION BY animal) AS BIGINT) AS n_tags
+FROM groups
+"""
