@@ -16,6 +16,8 @@ from fieldledger.operators import corrections as correction_ops
 from fieldledger.operators import entries as entry_ops
 from fieldledger.operators import history as history_ops
 from fieldledger.operators import matching, sensors
+from fieldledger.operators.common import materialize
+from fieldledger.plans import capture_ingest as capture_plans
 from fieldledger.operators import weather
 from fieldledger.sources.tables import read_table
 
@@ -374,3 +376,31 @@ def tag_change_propagation(spark: SparkSession, data_dir: str) -> DataFrame:
     batch = checks.new_batch(_t(spark, data_dir, "capture_entries"))
     return matching.propagate_tag_changes(_t(spark, data_dir, "capture_history"),
                                           matching.tag_changes(batch))
+
+
+# ---- capture ingest -------------------------------------------------------------------
+
+def validation_issues(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every problem of the new batch in one issues table, with suggested tags."""
+    batch, recent = _batch_recent(spark, data_dir)
+    return capture_plans.validation_issues(materialize(batch), materialize(recent))
+
+
+def capture_review(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First ingest run: typing differences and validation problems for a person to decide."""
+    return capture_plans.review(_t(spark, data_dir, "capture_entries"), _t(spark, data_dir, "capture_history"))
+
+
+def error_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every validation problem with its outcome after the reviewers' cell patches."""
+    return capture_plans.error_log(_t(spark, data_dir, "capture_entries"), _t(spark, data_dir, "capture_history"),
+                                   _t(spark, data_dir, "cell_patches"))
+
+
+def capture_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Second ingest run: the checked, corrected, numbered rows appended to history."""
+    result = capture_plans.ingest(
+        _t(spark, data_dir, "capture_entries"), _t(spark, data_dir, "entry_decisions"),
+        _t(spark, data_dir, "cell_patches"), _t(spark, data_dir, "corrections"),
+        _t(spark, data_dir, "capture_history"))
+    return result.appended

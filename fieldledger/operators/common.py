@@ -31,3 +31,13 @@ def line_struct(columns: Iterable[str] = CAPTURE_COLUMNS, prefix: str = "") -> C
 def copy_lines(entries: DataFrame, copy: int) -> DataFrame:
     """Lines of one typing of the datasheets, keyed by (batch_id, row_no)."""
     return entries.filter(F.col("copy") == copy).drop("copy")
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once and keep it in the shared checkpoint folder, for an input many
+    later steps reuse. A reliable checkpoint survives the loss of an executor and cuts the
+    lineage, so later steps never recompute it."""
+    from fieldledger.session import checkpoint_root
+
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
