@@ -15,7 +15,7 @@ from fieldledger.operators import checks
 from fieldledger.operators import corrections as correction_ops
 from fieldledger.operators import entries as entry_ops
 from fieldledger.operators import history as history_ops
-from fieldledger.operators import matching, sensors
+from fieldledger.operators import matching, measures, sensors
 from fieldledger.operators.common import materialize
 from fieldledger.plans import capture_ingest as capture_plans
 from fieldledger.operators import weather
@@ -404,3 +404,8 @@ def capture_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
         _t(spark, data_dir, "cell_patches"), _t(spark, data_dir, "corrections"),
         _t(spark, data_dir, "capture_history"))
     return result.appended
+
+
+def species_from_measures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Captures whose hind foot and mass fit another species far better than the recorded one."""
+    return measures.species_from_measures(_t(spark, data_dir, "capture_history"))
