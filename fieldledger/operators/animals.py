@@ -108,11 +108,11 @@ def connected_labels(nodes: DataFrame, edges: DataFrame, max_rounds: int = 64) -
         best = sent.unionByName(labels).groupBy("node").agg(F.min("label").alias("label"))
         parent = best.select(F.col("node").alias("label"), F.col("label").alias("_root"))
         hop = (best.join(parent, "label").select("node", F.col("_root").alias("label"))
+               .join(labels.withColumnRenamed("label", "_old"), "node")
+               .withColumn("_changed", F.col("label") != F.col("_old")).drop("_old")
                .checkpoint(eager=True))
-        changed = (hop.join(labels.withColumnRenamed("label", "_old"), "node")
-                   .filter(F.col("label") != F.col("_old")).limit(1).count())
-        labels = hop
-        if changed == 0:
+        labels = hop.drop("_changed")
+        if hop.filter("_changed").limit(1).count() == 0:
             break
     return labels
 

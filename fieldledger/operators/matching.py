@@ -23,7 +23,7 @@ from fieldledger.functions.codes import (
     is_star,
     matching_positions,
 )
-from fieldledger.operators.common import bounded_broadcast
+from fieldledger.operators.common import bounded_broadcast, materialize
 from fieldledger.operators.checks import EAR_COLUMNS
 from fieldledger.sqltext import BATCH as BATCH_SQL
 from fieldledger.sqltext import RECENT_CLEAN as RECENT_CLEAN_SQL
@@ -46,9 +46,9 @@ def ear_tags(df: DataFrame, extra: list[str] | None = None) -> DataFrame:
 def suspects_and_candidates(batch: DataFrame, recent: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(ear, tag) of batch tags unseen in recent history, and of all recent tags."""
     candidates = ear_tags(recent).distinct()
-    batch_tags = ear_tags(batch).distinct()
+    batch_tags = materialize(ear_tags(batch).distinct())
     seen = candidates.join(bounded_broadcast(batch_tags), ["ear", "tag"], "left_semi")
-    suspects = batch_tags.join(seen, ["ear", "tag"], "left_anti")
+    suspects = materialize(batch_tags.join(seen, ["ear", "tag"], "left_anti"))
     return suspects, candidates
 
 

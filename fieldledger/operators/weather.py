@@ -34,69 +34,68 @@ DAY_KEY = ["station", "year", "month", "day"]
 TOUCHED_MONTHS_LIMIT = 1_000_000
 
 
-def split_fields(lines: DataFrame) -> DataFrame:
-    """Add ``_body`` (the line without edge blanks), ``_f`` (its trimmed fields) and ``_n``."""
-    body = F.regexp_replace(F.col("line"), _EDGE_BLANKS, "")
-    fields = F.transform(F.split(body, ","), lambda x: F.regexp_replace(x, _EDGE_BLANKS, ""))
-    return (lines.withColumn("_body", body).withColumn("_f", fields)
-            .withColumn("_n", F.size("_f")))
-
-
-def _field(i: int) -> Column:
-    return F.get(F.col("_f"), i)
-
+def parse_lines(lines: DataFrame) -> DataFrame:
+    """Split every line once into typed candidate fields.
 
-def _measure(i: int) -> Column:
-    f = _field(i)
-    return F.when(f == "", F.lit(None).cast("double")).otherwise(decimal_number(f))
+    Adds ``_body`` (the line without edge blanks), ``_n`` (number of fields), ``_w0``..``_w3``
+    (fields 1-4 as whole numbers), ``_d4``..``_d6`` (fields 5-7 as decimals, NULL when empty)
+    and ``_ok4``..``_ok6`` (field 5-7 empty or numeric). The parsed struct is produced by a
+    generator, so later filters read these columns instead of re-splitting the line.
+    """
+    body = F.regexp_replace(F.col("line"), _EDGE_BLANKS, "")
+    fields = F.split(F.regexp_replace(body, r"[ \t\r]*,[ \t\r]*", ","), ",")
+    split = lines.withColumn("_body", body).withColumn("_f", fields)
 
+    def field(i: int) -> Column:
+        return F.get(F.col("_f"), i)
 
-def _measure_ok(i: int) -> Column:
-    f = _field(i)
-    return (f == "") | decimal_number(f).isNotNull()
+    parsed = F.struct(
+        F.size("_f").alias("_n"),
+        *[whole_number(field(i)).alias(f"_w{i}") for i in range(4)],
+        *[F.when(field(i) == "", F.lit(None).cast("double")).otherwise(decimal_number(field(i)))
+          .alias(f"_d{i}") for i in (4, 5, 6)],
+        *[((field(i) == "") | decimal_number(field(i)).isNotNull()).alias(f"_ok{i}") for i in (4, 5, 6)],
+    )
+    return split.select(*lines.columns, "_body", F.inline(F.array(parsed)))
 
 
 def _numbers_ok() -> Column:
-    whole = [whole_number(_field(i)).isNotNull() for i in range(4)]
-    ok = whole[0]
-    for w in whole[1:] + [_measure_ok(i) for i in (4, 5, 6)]:
-        ok = ok & w
+    ok = F.col("_n") == 7
+    for i in range(4):
+        ok = ok & F.col(f"_w{i}").isNotNull()
+    for i in (4, 5, 6):
+        ok = ok & F.coalesce(F.col(f"_ok{i}"), F.lit(False))
     return ok
 
 
+def battery_shape() -> Column:
+    """Five fields whose first is the battery array id."""
+    return (F.col("_n") == 5) & F.coalesce(F.col("_w0") == BATTERY_ARRAY, F.lit(False))
+
+
 def judged_lines(lines: DataFrame) -> DataFrame:
     """Every line with its parsed fields and ``kind``: reading, battery, empty or reject,
     plus ``reason`` (fields, number or date) for rejects."""
-    df = split_fields(lines)
-    yr, jday, hhmm = whole_number(_field(1)), whole_number(_field(2)), whole_number(_field(3))
-    is_seven = F.col("_n") == 7
-    numbers_ok = is_seven & _numbers_ok()
-    date_ok = valid_day_of_year(yr, jday) & valid_hhmm(hhmm)
-    battery = battery_shape()
-    reason = (F.when(~is_seven, "fields")
-              .when(~numbers_ok, "number")
-              .when(~date_ok, "date"))
+    df = parse_lines(lines)
+    date_ok = valid_day_of_year("_w1", "_w2") & valid_hhmm("_w3")
+    reason = (F.when(F.col("_n") != 7, "fields")
+              .when(~_numbers_ok(), "number")
+              .when(~F.coalesce(date_ok, F.lit(False)), "date"))
     kind = (F.when(F.col("_body") == "", "empty")
-            .when(battery, "battery")
+            .when(battery_shape(), "battery")
             .when(reason.isNull(), "reading")
             .otherwise("reject"))
     return df.withColumn("kind", kind).withColumn("reason", F.when(kind == "reject", reason))
 
 
-def battery_shape() -> Column:
-    """Five fields whose first is the battery array id."""
-    return (F.col("_n") == 5) & F.coalesce(whole_number(_field(0)) == BATTERY_ARRAY, F.lit(False))
-
-
 def logger_readings(lines: DataFrame) -> DataFrame:
     """Seven-field readings typed, whatever their array id or date; other lines give nothing."""
-    df = split_fields(lines)
-    return (df.filter((F.col("_n") == 7) & _numbers_ok())
+    return (parse_lines(lines).filter(_numbers_ok())
             .select("station", "file_name", "line_no",
-                    whole_number(_field(0)).alias("array_id"), whole_number(_field(1)).alias("yr"),
-                    whole_number(_field(2)).alias("jday"), whole_number(_field(3)).alias("hhmm"),
-                    _measure(4).alias("ppt"), _measure(5).alias("temp_air"),
-                    _measure(6).alias("rel_humid")))
+                    F.col("_w0").alias("array_id"), F.col("_w1").alias("yr"),
+                    F.col("_w2").alias("jday"), F.col("_w3").alias("hhmm"),
+                    F.col("_d4").alias("ppt"), F.col("_d5").alias("temp_air"),
+                    F.col("_d6").alias("rel_humid")))
 
 
 def logger_rejects(lines: DataFrame) -> DataFrame:
@@ -136,12 +135,11 @@ def logger_timestamps(lines: DataFrame) -> DataFrame:
 def battery_readings(lines: DataFrame) -> DataFrame:
     """One battery voltage per station and date (first by file_name, line_no), with the
     number of battery lines for that date."""
-    df = split_fields(lines)
-    yr, jday, hhmm = whole_number(_field(1)), whole_number(_field(2)), whole_number(_field(3))
-    volts = decimal_number(_field(4))
+    df = parse_lines(lines)
+    yr, jday, hhmm, volts = F.col("_w1"), F.col("_w2"), F.col("_w3"), F.col("_d4")
     ok = (battery_shape() & yr.isNotNull() & jday.isNotNull() & hhmm.isNotNull()
           & valid_day_of_year(yr, jday) & valid_hhmm(hhmm) & volts.isNotNull())
-    b = (df.filter(ok)
+    b = (df.filter(F.coalesce(ok, F.lit(False)))
          .select("station", "file_name", "line_no", date_from_doy(yr, jday).alias("_d"),
                  yr.alias("year"), volts.alias("volts")))
     first = F.min(F.struct("file_name", "line_no", "volts"))
