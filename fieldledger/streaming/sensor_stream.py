@@ -18,7 +18,8 @@ from fieldledger.schemas import SENSOR_SCHEMA
 
 # Hourly records are stamped by the end of the hour, and a scan exactly on the hour closes
 # it: event time is moved back one microsecond before bucketing.
-_ONE_MICROSECOND = F.expr("INTERVAL 1 MICROSECOND")
+def _one_microsecond():
+    return F.expr("INTERVAL 1 MICROSECOND")
 
 
 def sensor_stream(spark: SparkSession, source_dir: str, files_per_batch: int = 1) -> DataFrame:
@@ -38,7 +39,7 @@ def _calibrated(scans: DataFrame, event_col: str, lateness: str) -> DataFrame:
 
 def hourly_records(scans: DataFrame, lateness: str = "2 hours") -> DataFrame:
     """Per station and hour_end: total rain, air and humidity of the latest scan, scans."""
-    with_t = scans.withColumn("_t", F.col("ts") - _ONE_MICROSECOND)
+    with_t = scans.withColumn("_t", F.col("ts") - _one_microsecond())
     cal = _calibrated(with_t, "_t", lateness)
     return (cal.groupBy("station", F.window("_t", "1 hour").alias("_w"))
             .agg(F.sum("rain_mm").alias("precip_mm"),
