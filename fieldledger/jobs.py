@@ -409,3 +409,36 @@ def capture_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 def species_from_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Captures whose hind foot and mass fit another species far better than the recorded one."""
     return measures.species_from_measures(_t(spark, data_dir, "capture_history"))
+
+
+# ---- review reports -------------------------------------------------------------------
+
+def unsettled_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Datasheet lines the merge holds back, with the reason (no decision, several
+    decisions, missing choice)."""
+    return entry_ops.unsettled_lines(_pairs(spark, data_dir), _t(spark, data_dir, "entry_decisions"))
+
+
+def ignored_cell_patches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cell patches that change nothing, with the reason (unknown field, unreadable value,
+    line not found)."""
+    lines = _t(spark, data_dir, "capture_entries").filter("copy = 1").drop("copy")
+    return entry_ops.ignored_patches(lines, _t(spark, data_dir, "cell_patches"))
+
+
+def correction_issues(spark: SparkSession, data_dir: str) -> DataFrame:
+    """History corrections that change nothing: conflicting ones and those matching no row."""
+    return correction_ops.correction_report(_t(spark, data_dir, "capture_history"),
+                                            _t(spark, data_dir, "corrections"))
+
+
+def unrepaired_obscured_tags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unreadable tags left as they are, with the number of fitting candidates."""
+    _, unrepaired = matching.repair_obscured_tags(*_batch_recent(spark, data_dir))
+    return unrepaired
+
+
+def tag_change_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unchanged ear tags that new captures pair with two or more different new tags."""
+    batch = checks.new_batch(_t(spark, data_dir, "capture_entries"))
+    return matching.conflicting_anchors(matching.tag_changes(batch))
