@@ -21,7 +21,7 @@ def high_water(history: DataFrame) -> DataFrame:
 def recent_cutoff(history: DataFrame, periods: int = RECENT_PERIODS) -> int | None:
     """Lowest period excluded from the recent window: ``max(period) - periods``.
 
-    The maximum comes back to the driver as one number so that the window filter reaches
+    The maximum comes back to the Spark driver as one number so that the window filter reaches
     the Parquet scan as a literal and can skip row groups.
     """
     max_period = history.agg(F.max("period")).first()[0]

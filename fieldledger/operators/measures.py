@@ -4,7 +4,7 @@ Each species' hind-foot length and log body mass are summarised from stored capt
 (mean and variance per species, a Gaussian profile). A capture whose measures are far more
 likely under another species' profile than under the recorded one is flagged for review.
 
-Profiles are one row per species code, so they come back to the driver after their count is
+Profiles are one row per species code, so they come back to the Spark driver after their count is
 checked, and are turned into a single column expression evaluated on every capture: no
 join, no Python per row, one pass over the captures.
 """

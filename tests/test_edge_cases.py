@@ -51,7 +51,7 @@ def test_only_seven_field_lines_are_readings(spark):
     assert rejects == {1: "fields", 3: "fields"}
 
 
-def test_prepared_weather_reference_vector(spark):
+def test_prepared_weather_layout(spark):
     lines = logger_df(spark, ["101,2010,44,800,0,2.13,68.25"])
     row = weather.prepare_weather(lines).collect()[0]
     assert (row.year, row.month, row.day, row.hour, row.temp_air, row.rel_humid, row.temp_soil, row.precip_mm) == \
