@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from fieldledger.functions.codes import clean_code
 from fieldledger.schemas import REPRODUCTIVE_COLUMNS
+from fieldledger.operators.common import materialize
 from fieldledger.session import checkpoint_root
 
 
@@ -120,7 +121,7 @@ def connected_labels(nodes: DataFrame, edges: DataFrame, max_rounds: int = 64) -
 def tag_lineage(history: DataFrame) -> DataFrame:
     """Every tag with its animal (the smallest tag of its group in code-point order) and
     the number of tags in the group."""
-    edges = tag_edges(history)
+    edges = materialize(tag_edges(history))
     linked = edges.select(F.col("a").alias("node")).unionByName(edges.select(F.col("b").alias("node"))).distinct()
     linked_labels = connected_labels(linked, edges)
     alone = (tag_nodes(history).join(linked, "node", "left_anti")

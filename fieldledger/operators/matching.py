@@ -93,6 +93,7 @@ def suggestion_pairs(suspects: DataFrame, candidates: DataFrame) -> DataFrame:
 
 def candidate_history(pairs: DataFrame, recent: DataFrame) -> DataFrame:
     """Every recent capture of each suggested tag, ordered by ear, suspect, candidate, id."""
+    pairs = materialize(pairs)
     captures = ear_tags(recent, [F.col("id").alias("hist_id"), "period", "plot", "stake",
                                  "species", "sex"])
     wanted = bounded_broadcast(pairs.select("ear", F.col("candidate").alias("tag")).distinct())
