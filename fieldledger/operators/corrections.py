@@ -7,6 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fieldledger.operators.common import bounded_broadcast
 from fieldledger.schemas import CORRECTABLE_COLUMNS, CORRECTION_KEY
 
 
@@ -25,9 +26,13 @@ def accepted_corrections(corrections: DataFrame, target: str = "history") -> Dat
 
 def apply_corrections(rows: DataFrame, corrections: DataFrame, target: str = "history") -> DataFrame:
     """Replace all 17 correctable values (NULLs included) on every row whose key equals an
-    accepted correction's key. The row count never changes."""
+    accepted correction's key. The row count never changes.
+
+    Accepted corrections are one row per key; within the broadcast bound they are joined
+    map-side and the corrected rows are never shuffled.
+    """
     accepted = accepted_corrections(corrections, target)
-    acc = accepted.select(*[F.col(k).alias(f"_k_{k}") for k in CORRECTION_KEY], "_values")
+    acc = bounded_broadcast(accepted.select(*[F.col(k).alias(f"_k_{k}") for k in CORRECTION_KEY], "_values"))
     cond = reduce(lambda a, b: a & b,
                   [rows[k].eqNullSafe(acc[f"_k_{k}"]) for k in CORRECTION_KEY])
     joined = rows.join(acc, cond, "left")

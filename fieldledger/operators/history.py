@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fieldledger.operators.common import copy_lines
+from fieldledger.operators.common import bounded_broadcast, copy_lines
 from fieldledger.schemas import CAPTURE_COLUMNS, HISTORY_COLUMNS, LINE_KEY, RECENT_PERIODS
 from fieldledger.session import checkpoint_root
 
@@ -99,8 +99,14 @@ def assign_ids(batch: DataFrame, history: DataFrame) -> DataFrame:
 
 
 def unloaded_lines(batch: DataFrame, history: DataFrame) -> DataFrame:
-    """Batch lines whose (batch_id, row_no) is not yet stored in history."""
-    stored = history.select(*LINE_KEY).filter(F.col("batch_id").isNotNull() & F.col("row_no").isNotNull())
+    """Batch lines whose (batch_id, row_no) is not yet stored in history.
+
+    Only stored rows of the batch's own datasheets can match, so history is first reduced
+    map-side to those sheets with a size-checked broadcast of the batch's sheet ids.
+    """
+    sheets = bounded_broadcast(batch.select("batch_id").distinct())
+    stored = (history.select(*LINE_KEY).filter(F.col("batch_id").isNotNull() & F.col("row_no").isNotNull())
+              .join(sheets, "batch_id", "left_semi"))
     return batch.join(stored, LINE_KEY, "left_anti")
 
 

@@ -166,10 +166,11 @@ def tag_changes(batch: DataFrame) -> DataFrame:
 
 
 def conflicting_anchors(changes: DataFrame) -> DataFrame:
-    """Anchors that map to two or more different new tags of one ear; they change nothing."""
-    return (changes.groupBy("ear", "anchor")
-            .agg(F.count(F.lit(1)).alias("n_new_tags"), F.sort_array(F.collect_set("new_tag")).alias("new_tags"))
-            .filter(F.col("n_new_tags") > 1))
+    """Anchors that map to two or more different new tags of one ear; they change nothing.
+    One row per anchor and new tag, with the number of new tags of the anchor."""
+    counts = (changes.groupBy("ear", "anchor").agg(F.count(F.lit(1)).alias("n_new_tags"))
+              .filter(F.col("n_new_tags") > 1))
+    return changes.join(counts, ["ear", "anchor"]).select("ear", "anchor", "new_tag", "n_new_tags")
 
 
 def propagate_tag_changes(history: DataFrame, changes: DataFrame) -> DataFrame:

@@ -64,11 +64,14 @@ def validation_issues(batch: DataFrame, recent: DataFrame) -> DataFrame:
         .drop(sugg["ear"])
     issues.append(_issue(unmarked, "new tag not marked", F.col("ear"),
                          F.coalesce(F.col("suggestions"), F.array().cast("array<string>"))))
+    # Per line: how many recent captures disagree, and the distinct species/sex they record
+    # (bounded by the code lists, however many captures a tag has).
     conflicts = (checks.identity_conflicts(batch, recent).groupBy("batch_id", "row_no")
-                 .agg(F.concat_ws("; ", F.sort_array(F.collect_list(F.concat(
-                     F.lit("history "), F.col("hist_id").cast("string"), F.lit(": "),
-                     F.coalesce(F.col("old_species"), F.lit("-")), F.lit(" "),
-                     F.coalesce(F.col("old_sex"), F.lit("-")))))).alias("detail")))
+                 .agg(F.count(F.lit(1)).alias("_n"),
+                      F.sort_array(F.collect_set(F.concat_ws(" ", F.coalesce("old_species", F.lit("-")),
+                                                             F.coalesce("old_sex", F.lit("-"))))).alias("_seen"))
+                 .select(*LINE_KEY, F.concat(F.col("_n").cast("string"), F.lit(" recent captures record "),
+                                             F.concat_ws(", ", "_seen")).alias("detail")))
     lines = batch.join(conflicts, LINE_KEY)
     issues.append(_issue(lines, "species or sex conflict", F.lit("right"), detail=F.col("detail")))
     out = issues[0]

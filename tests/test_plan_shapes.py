@@ -36,3 +36,22 @@ def test_no_cartesian_products(spark, sf001, name):
 def test_no_python_evaluation(spark, sf001, name):
     plan = _plan(getattr(jobs, name)(spark, sf001))
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan and "PythonUDF" not in plan
+
+
+def test_history_corrections_do_not_shuffle_history(spark, sf001):
+    plan = _plan(jobs.capture_corrections(spark, sf001))
+    assert "BroadcastHashJoin" in plan
+
+
+def test_weather_load_prunes_stored_months(spark, tmp_path, sf001):
+    from fieldledger.operators import weather
+    from fieldledger.plans import warehouse as wh
+    from fieldledger.plans.weather_ingest import HOURLY, initialise_hourly
+    from fieldledger.sources.tables import read_table
+
+    store = str(tmp_path / "wh")
+    initialise_hourly(read_table(spark, sf001, "weather_hourly"), store)
+    df = weather.new_hours(weather.prepare_weather(read_table(spark, sf001, "logger_lines")),
+                           wh.read(spark, store, HOURLY))
+    df.count()
+    assert "dynamicpruning" in _plan(df)
