@@ -11,6 +11,10 @@ from fieldledger.operators.common import bounded_broadcast
 from fieldledger.schemas import CORRECTABLE_COLUMNS, CORRECTION_KEY
 
 
+# Accepted corrections carry 17 values each; fewer of them fit a broadcast than of plain keys.
+CORRECTION_BROADCAST_ROWS = 200_000
+
+
 def _targeted(corrections: DataFrame, target: str) -> DataFrame:
     return corrections.filter(F.lower(F.trim(F.col("target"))) == target)
 
@@ -32,7 +36,8 @@ def apply_corrections(rows: DataFrame, corrections: DataFrame, target: str = "hi
     map-side and the corrected rows are never shuffled.
     """
     accepted = accepted_corrections(corrections, target)
-    acc = bounded_broadcast(accepted.select(*[F.col(k).alias(f"_k_{k}") for k in CORRECTION_KEY], "_values"))
+    acc = bounded_broadcast(accepted.select(*[F.col(k).alias(f"_k_{k}") for k in CORRECTION_KEY], "_values"),
+                            CORRECTION_BROADCAST_ROWS)
     cond = reduce(lambda a, b: a & b,
                   [rows[k].eqNullSafe(acc[f"_k_{k}"]) for k in CORRECTION_KEY])
     joined = rows.join(acc, cond, "left")
