@@ -188,3 +188,35 @@ def ingest(entry_rows: DataFrame, decisions: DataFrame, patches: DataFrame, corr
         appended=appended, history=new_history, issues=issues,
         log=error_log(entry_rows, history_rows, patches),
         unsettled=entries.unsettled_lines(pairs, decisions), tag_changes=changed)
+
+
+def append_to_history(entry_rows: DataFrame, history_path: str) -> int:
+    """Append the first typing's lines not stored yet to the history table at
+    ``history_path`` with fresh ids, and return the number of rows added.
+
+    The new rows are numbered and checkpointed before the append, so the table being
+    appended to is read once; a rerun after a stop finds the lines stored and adds none.
+    """
+    from fieldledger.sources.sinks import append_rows
+
+    spark = entry_rows.sparkSession
+    stored = spark.read.parquet(history_path)
+    fresh = materialize(history.rows_to_append(entry_rows, stored))
+    return append_rows(fresh, history_path)
+
+
+def save_reconciled(entry_rows: DataFrame, decisions: DataFrame, path: str) -> DataFrame:
+    """Write the merged batch as a table and return the lines left unsettled, with reasons."""
+    pairs = materialize(entries.pair_copies(entry_rows))
+    entries.reconcile(pairs, decisions).write.mode("overwrite").parquet(path)
+    return entries.unsettled_lines(pairs, decisions)
+
+
+def load_capture_files(spark, root: str, rejects_path: str) -> DataFrame:
+    """Typed load of capture CSV files; lines that do not fit the schema are written, with
+    their file and line number, to the rejects table at ``rejects_path``."""
+    from fieldledger.sources.files import read_captures
+
+    rows, rejects = read_captures(spark, root)
+    rejects.write.mode("append").parquet(rejects_path)
+    return rows

@@ -139,3 +139,27 @@ def test_sensor_daily_stream_restart_does_not_double_count(spark, tmp_path):
     start_summary(daily_records(sensor_stream(spark, src)), out, ckpt).awaitTermination()
     got = {r.day.day: (r.n_scans, r.total_rain) for r in spark.read.parquet(out).collect()}
     assert got == {1: (4, pytest.approx(0.4)), 2: (4, pytest.approx(0.8))}
+
+
+def test_append_to_history_counts_and_is_idempotent(spark, tmp_path):
+    from fieldledger.plans.capture_ingest import append_to_history
+
+    path = str(tmp_path / "history")
+    history_df(spark, [{"id": 7, "batch_id": "old", "row_no": 1}]).write.parquet(path)
+    e = entries_df(spark, [{"batch_id": "s1", "row_no": n} for n in (2, 1)] + [{"batch_id": "s1", "copy": 2, "row_no": 1}])
+    assert append_to_history(e, path) == 2
+    assert append_to_history(e, path) == 0
+    assert sorted(r.id for r in spark.read.parquet(path).collect()) == [7, 8, 9]
+
+
+def test_community_products_written_and_exported(spark, tmp_path, sf001):
+    from fieldledger.plans.community import write_community_products
+
+    store, export = str(tmp_path / "wh"), str(tmp_path / "export")
+    history, species = read_table(spark, sf001, "capture_history"), read_table(spark, sf001, "species_list")
+    abundance, effort = write_community_products(history, species, store, export)
+    n = abundance.count()
+    assert n > 0 and effort.count() > 0
+    assert spark.read.csv(export + "/community_abundance").count() == n
+    again, _ = write_community_products(history, species, store, export)
+    assert again.count() == n
