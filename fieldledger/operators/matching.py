@@ -45,7 +45,9 @@ def ear_tags(df: DataFrame, extra: list[str] | None = None) -> DataFrame:
 
 def suspects_and_candidates(batch: DataFrame, recent: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(ear, tag) of batch tags unseen in recent history, and of all recent tags."""
-    candidates = ear_tags(recent).distinct()
+    # Distinct tags are far fewer than captures; keeping them once spares every later join a
+    # scan of recent history.
+    candidates = materialize(ear_tags(recent).distinct())
     batch_tags = materialize(ear_tags(batch).distinct())
     seen = candidates.join(bounded_broadcast(batch_tags), ["ear", "tag"], "left_semi")
     suspects = materialize(batch_tags.join(seen, ["ear", "tag"], "left_anti"))
