@@ -102,7 +102,11 @@ def connected_labels(nodes: DataFrame, edges: DataFrame, max_rounds: int = 64) -
     """
     checkpoint_root(nodes.sparkSession)
     both = edges.select("a", "b").unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    labels = nodes.select("node", F.col("node").alias("label")).checkpoint(eager=True)
+    # First labels: each node's smallest neighbour or itself, straight from the edges.
+    nearest = both.groupBy("a").agg(F.min("b").alias("_b"))
+    labels = (nodes.join(nearest, nodes["node"] == nearest["a"], "left")
+              .select("node", F.least(F.col("node"), F.coalesce(F.col("_b"), F.col("node"))).alias("label"))
+              .checkpoint(eager=True))
     for _ in range(max_rounds):
         sent = (both.join(labels.withColumnRenamed("node", "a"), "a")
                 .select(F.col("b").alias("node"), "label"))
