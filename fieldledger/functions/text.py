@@ -60,3 +60,11 @@ def typed_from_text(text: Column | str, data_type: T.DataType) -> Column:
         d = t.try_cast("double")
         return F.when(~F.isnan(d) & (F.abs(d) != F.lit(float("inf"))), d)
     return _col(text)
+
+
+def rounded_mean(c: Column | str, digits: int = 1, scale: int = 6) -> Column:
+    """Aggregate: mean of non-NULL values rounded half up to ``digits`` decimals, computed in
+    exact decimal arithmetic (values read at ``scale`` decimals) so the result does not
+    depend on the order partial sums are combined in. NULL when no value exists."""
+    d = _col(c).cast(f"decimal({12 + scale},{scale})")
+    return F.when(F.count(d) > 0, F.round(F.sum(d) / F.count(d), digits)).cast("double")

@@ -29,9 +29,10 @@ def resolve_species(history: DataFrame) -> DataFrame:
                     F.col("n_votes").cast("long"), F.col("n_top").cast("long")))
 
 
-def resolve_sex(history: DataFrame) -> DataFrame:
+def resolve_sex(history: DataFrame, majority: bool = True) -> DataFrame:
     """Each tagged animal's sex: the sex seen in a reproductive state wins (two such sexes
-    conflict); without that evidence, a majority of more than half of the sex records."""
+    conflict); without that evidence, a majority of more than half of the sex records.
+    With ``majority=False`` only reproductive evidence settles a sex."""
     evidence = F.lit(False)
     for c in REPRODUCTIVE_COLUMNS:
         evidence = evidence | clean_code(c).isNotNull()
@@ -47,10 +48,11 @@ def resolve_sex(history: DataFrame) -> DataFrame:
                     F.max_by("sex", "_n").alias("_top")))
     basis = (F.when(F.col("_ev_sexes") == 1, "reproductive")
              .when(F.col("_ev_sexes") > 1, "conflict")
-             .when(F.col("_top_n") * 2 > F.col("_total"), "majority")
+             .when(F.lit(majority) & (F.col("_top_n") * 2 > F.col("_total")), "majority")
              .otherwise("unresolved"))
     sex = (F.when(F.col("_ev_sexes") == 1, F.col("_ev_sex"))
-           .when((F.col("_ev_sexes") == 0) & (F.col("_top_n") * 2 > F.col("_total")), F.col("_top")))
+           .when(F.lit(majority) & (F.col("_ev_sexes") == 0) & (F.col("_top_n") * 2 > F.col("_total")),
+                 F.col("_top")))
     return per_tag.select("tag", sex.alias("sex"), basis.alias("basis"))
 
 

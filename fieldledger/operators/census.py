@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fieldledger.functions.codes import clean_code
+from fieldledger.functions.text import rounded_mean
 from fieldledger.operators.common import bounded_broadcast
 from fieldledger.schemas import CAPTURE_COLUMNS, CONTROL_PLOTS
 
@@ -54,13 +55,8 @@ def annual_abundance(kept: DataFrame) -> DataFrame:
     The mean is taken in exact decimal arithmetic and rounded half up, so it does not depend
     on summation order across partitions.
     """
-    wgt = F.col("wgt").cast("decimal(18,6)")
     return (kept.groupBy("yr", F.col("species_code").alias("species"))
-            .agg(F.count(F.lit(1)).alias("ab"),
-                 F.sum(wgt).alias("_wsum"), F.count(wgt).alias("_wn"))
-            .select("yr", "species", "ab",
-                    F.when(F.col("_wn") > 0, F.round(F.col("_wsum") / F.col("_wn"), 1))
-                    .cast("double").alias("mass")))
+            .agg(F.count(F.lit(1)).alias("ab"), rounded_mean("wgt", 1).alias("mass")))
 
 
 def sampled_periods(kept: DataFrame) -> DataFrame:

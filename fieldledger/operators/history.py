@@ -98,6 +98,11 @@ def assign_ids(batch: DataFrame, history: DataFrame) -> DataFrame:
     return numbered.select("batch_id", "row_no", "id")
 
 
+def with_batch(history: DataFrame, appended: DataFrame) -> DataFrame:
+    """History after an append: stored rows followed by the appended ones, duplicates kept."""
+    return history.select(*HISTORY_COLUMNS).unionByName(appended.select(*HISTORY_COLUMNS))
+
+
 def unloaded_lines(batch: DataFrame, history: DataFrame) -> DataFrame:
     """Batch lines whose (batch_id, row_no) is not yet stored in history.
 

@@ -112,16 +112,25 @@ def valid_readings(lines: DataFrame) -> DataFrame:
             .withColumn("logged_date", date_from_doy("yr", "jday")))
 
 
-def prepare_weather(lines: DataFrame) -> DataFrame:
-    """Valid readings in the hourly layout: calendar date, hour = HHMM, measures reordered
-    and an empty soil temperature. Repeated hours are all kept."""
-    r = valid_readings(lines)
-    return r.select(
+def with_soil_temp(df: DataFrame) -> DataFrame:
+    """Add the soil temperature the loggers do not record, as an empty (NULL) double."""
+    return df.withColumn("temp_soil", F.lit(None).cast("double"))
+
+
+def hourly_layout(readings: DataFrame) -> DataFrame:
+    """Readings (with logged_date and temp_soil) in the hourly table's column order: year,
+    month, day, hour (= HHMM), air, humidity, soil, rain; array id and day of year drop."""
+    return readings.select(
         "file_name", "line_no", "station",
         F.col("yr").alias("year"), F.month("logged_date").alias("month"),
         F.dayofmonth("logged_date").alias("day"), F.col("hhmm").alias("hour"),
-        "temp_air", "rel_humid", F.lit(None).cast("double").alias("temp_soil"),
-        F.col("ppt").alias("precip_mm"))
+        "temp_air", "rel_humid", "temp_soil", F.col("ppt").alias("precip_mm"))
+
+
+def prepare_weather(lines: DataFrame) -> DataFrame:
+    """Valid readings in the hourly layout: calendar date, hour = HHMM, measures reordered
+    and an empty soil temperature. Repeated hours are all kept."""
+    return hourly_layout(with_soil_temp(valid_readings(lines)))
 
 
 def logger_timestamps(lines: DataFrame) -> DataFrame:
@@ -234,15 +243,15 @@ def refreshed_monthly(prepared: DataFrame, hourly: DataFrame) -> DataFrame:
     return monthly_weather(hours)
 
 
-def key_violations(hourly: DataFrame) -> DataFrame:
-    """Hourly keys held by two or more rows or with a NULL part; ``n_versions`` counts the
-    distinct rows among them."""
-    version = F.struct(*HOURLY_COLUMNS)
+def key_violations(df: DataFrame, keys: list[str] = HOURLY_KEY) -> DataFrame:
+    """Key values held by two or more rows or with a NULL part, for a table that declares
+    no primary key; ``n_versions`` counts the distinct rows among them."""
+    version = F.struct(*df.columns)
     any_null = F.lit(False)
-    for k in HOURLY_KEY:
+    for k in keys:
         any_null = any_null | F.col(k).isNull()
-    return (hourly.withColumn("_null_key", any_null)
-            .groupBy(*HOURLY_KEY)
+    return (df.withColumn("_null_key", any_null)
+            .groupBy(*keys)
             .agg(F.count(F.lit(1)).alias("n_rows"), F.count_distinct(version).alias("n_versions"),
                  F.max("_null_key").alias("_null_key"))
             .filter((F.col("n_rows") >= 2) | F.col("_null_key"))

@@ -183,7 +183,7 @@ def ingest(entry_rows: DataFrame, decisions: DataFrame, patches: DataFrame, corr
               .select(*[F.when(F.col("_hit").isNotNull(), F.col(f"_n_{c}"))
                         .otherwise(F.col(c)).alias(c) if c in ("tag", "ltag", "prevrt", "prevlet") else F.col(c)
                         for c in HISTORY_COLUMNS]))
-    new_history = stored.select(*HISTORY_COLUMNS).unionByName(appended.select(*HISTORY_COLUMNS))
+    new_history = history.with_batch(stored, appended)
     return CaptureIngestResult(
         appended=appended, history=new_history, issues=issues,
         log=error_log(entry_rows, history_rows, patches),

@@ -264,3 +264,18 @@ def test_sensor_hourly_scan_on_the_hour_closes_it(spark):
                               "station int, ts timestamp, rain_pulses double, air_mv double, rh_mv double, received_at timestamp")
     rows = sorted(_one(sensors.hourly_from_samples(s).select("hour_end", "precip_mm", "temp_air", "rel_humid", "n_scans")))
     assert [(r[0].hour, r[1], r[2], r[3], r[4]) for r in rows] == [(1, pytest.approx(0.3), 21.0, None, 2), (2, 0.4, 22.0, 40.0, 1)]
+
+
+def test_sex_strict_rule_needs_reproductive_evidence(spark):
+    h = history_df(spark, [{"id": 1, "tag": "T1", "sex": "M"}, {"id": 2, "tag": "T1", "sex": "M"},
+                           {"id": 3, "tag": "T1", "sex": "F"}, {"id": 4, "tag": "T2", "sex": "F", "vagina": "B"},
+                           {"id": 5, "tag": "T2", "sex": "M", "testes": " S"}])
+    got = {r.tag: (r.sex, r.basis) for r in animals.resolve_sex(h, majority=False).collect()}
+    assert got == {"T1": (None, "unresolved"), "T2": (None, "conflict")}
+    assert {r.tag: r.basis for r in animals.resolve_sex(h).collect()}["T1"] == "majority"
+
+
+def test_key_violations_on_any_key(spark):
+    df = spark.createDataFrame([(1, "a"), (1, "a"), (2, "b"), (None, "c"), (3, "d"), (3, "e")], "k int, v string")
+    got = {r.k: (r.n_rows, r.n_versions) for r in weather.key_violations(df, ["k"]).collect()}
+    assert got == {1: (2, 1), None: (1, 1), 3: (2, 2)}
