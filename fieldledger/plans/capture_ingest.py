@@ -220,3 +220,34 @@ def load_capture_files(spark, root: str, rejects_path: str) -> DataFrame:
     rows, rejects = read_captures(spark, root)
     rejects.write.mode("append").parquet(rejects_path)
     return rows
+
+
+CURRENT_POINTER = "_current_snapshot"
+
+
+def current_history(spark, warehouse: str) -> DataFrame:
+    """The history snapshot the warehouse currently points to."""
+    from fieldledger.plans import warehouse as wh
+    from fieldledger.sources.sinks import read_small_file
+
+    pointer = wh.table_path(warehouse, f"capture_history/{CURRENT_POINTER}")
+    name = read_small_file(spark, pointer).strip()
+    return spark.read.parquet(wh.table_path(warehouse, f"capture_history/{name}"))
+
+
+def write_ingest(result: CaptureIngestResult, warehouse: str, run_id: str) -> None:
+    """Write one ingest run: the new history as a fresh snapshot, then the issues, the error
+    log and the held-back lines under the run id; finally point the warehouse at the new
+    snapshot. Until that last step readers keep seeing the previous snapshot, so a run that
+    stops midway changes nothing visible and can simply be run again."""
+    from fieldledger.plans import warehouse as wh
+    from fieldledger.sources.sinks import write_small_file
+
+    snapshot = f"snapshot={run_id}"
+    result.history.write.mode("overwrite").parquet(wh.table_path(warehouse, f"capture_history/{snapshot}"))
+    for name, df in (("capture_issues", result.issues), ("capture_error_log", result.log),
+                     ("unsettled_lines", result.unsettled)):
+        wh.overwrite_partitions(df.withColumn("run_id", F.lit(run_id)), warehouse, name, ["run_id"])
+    write_small_file(result.history.sparkSession,
+                     wh.table_path(warehouse, f"capture_history/{CURRENT_POINTER}"), snapshot + "\n",
+                     overwrite=True)

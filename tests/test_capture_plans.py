@@ -72,3 +72,23 @@ def test_ingest_appends_settled_lines_once(spark):
     assert new_history.count() == 8
     again = capture_ingest.ingest(entries, decisions, patches, corrections, new_history)
     assert again.appended.count() == 0
+
+
+def test_ingest_run_written_as_new_snapshot(spark, tmp_path):
+    store = str(tmp_path / "wh")
+    empty = {
+        "decisions": spark.createDataFrame([], DECISION_SCHEMA),
+        "patches": spark.createDataFrame([], PATCH_SCHEMA),
+        "corrections": spark.createDataFrame([], CORRECTION_SCHEMA),
+    }
+    history = _history(spark)
+    result = capture_ingest.ingest(_entries(spark), empty["decisions"], empty["patches"], empty["corrections"], history)
+    capture_ingest.write_ingest(result, store, "run-1")
+    current = capture_ingest.current_history(spark, store)
+    assert current.count() == 8
+    rerun = capture_ingest.ingest(_entries(spark), empty["decisions"], empty["patches"], empty["corrections"], current)
+    assert rerun.appended.count() == 0
+    capture_ingest.write_ingest(rerun, store, "run-2")
+    assert capture_ingest.current_history(spark, store).count() == 8
+    issues = spark.read.parquet(str(tmp_path / "wh" / "capture_issues"))
+    assert issues.filter(F.col("run_id") == "run-1").count() > 0
