@@ -94,13 +94,15 @@ def tag_nodes(history: DataFrame) -> DataFrame:
     return values.filter(F.col("node").isNotNull()).distinct()
 
 
-def connected_labels(nodes: DataFrame, edges: DataFrame, max_rounds: int = 64) -> DataFrame:
+def connected_labels(nodes: DataFrame, edges: DataFrame, max_rounds: int = 64,
+                     checkpoint_every: int = 4) -> DataFrame:
     """Label every node with the smallest node of its connected component.
 
     Each round sends every label across every edge (both ways), keeps the minimum per node,
     then jumps each label to its own label (pointer jumping), which shortens chains
-    geometrically. Labels are checkpointed each round to keep plans short; the loop ends
-    when a round changes no label.
+    geometrically. Rounds are cached; every ``checkpoint_every`` rounds the labels are
+    checkpointed to the shared folder so the plan stays short and a lost executor
+    recomputes at most a few rounds. The loop ends when a round changes no label.
     """
     checkpoint_root(nodes.sparkSession)
     both = edges.select("a", "b").unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
@@ -109,17 +111,22 @@ def connected_labels(nodes: DataFrame, edges: DataFrame, max_rounds: int = 64) -
     labels = (nodes.join(nearest, nodes["node"] == nearest["a"], "left")
               .select("node", F.least(F.col("node"), F.coalesce(F.col("_b"), F.col("node"))).alias("label"))
               .checkpoint(eager=True))
-    for _ in range(max_rounds):
+    cached = None
+    for round_no in range(1, max_rounds + 1):
         sent = (both.join(labels.withColumnRenamed("node", "a"), "a")
                 .select(F.col("b").alias("node"), "label"))
         best = sent.unionByName(labels).groupBy("node").agg(F.min("label").alias("label"))
         parent = best.select(F.col("node").alias("label"), F.col("label").alias("_root"))
         hop = (best.join(parent, "label").select("node", F.col("_root").alias("label"))
                .join(labels.withColumnRenamed("label", "_old"), "node")
-               .withColumn("_changed", F.col("label") != F.col("_old")).drop("_old")
-               .checkpoint(eager=True))
+               .withColumn("_changed", F.col("label") != F.col("_old")).drop("_old"))
+        hop = hop.checkpoint(eager=True) if round_no % checkpoint_every == 0 else hop.persist()
+        changed = hop.filter("_changed").limit(1).count() > 0
+        if cached is not None:
+            cached.unpersist()
+        cached = hop
         labels = hop.drop("_changed")
-        if hop.filter("_changed").limit(1).count() == 0:
+        if not changed:
             break
     return labels
 
