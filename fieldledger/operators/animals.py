@@ -56,12 +56,18 @@ def resolve_sex(history: DataFrame, majority: bool = True) -> DataFrame:
     return per_tag.select("tag", sex.alias("sex"), basis.alias("basis"))
 
 
-def distinct_animals_approx(history: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct tags per year and species (HyperLogLog++, ~1% relative error)."""
+def distinct_animals_approx(history: DataFrame, lg_config_k: int = 14) -> DataFrame:
+    """Estimated distinct tags per year and species.
+
+    Uses the DataSketches HLL sketch (``hll_sketch_agg``): it keeps exact hash lists while a
+    group is small, so small groups are counted exactly, and switches to 2^lg_config_k
+    registers when it grows (about 0.8% standard error at the default). Sketches merge in
+    the partial aggregate, so a group holding a third of all rows costs one sketch per task.
+    """
     rows = (history.select("yr", clean_code("species").alias("species"), clean_code("tag").alias("tag"))
             .filter(F.col("tag").isNotNull() & F.col("species").isNotNull()))
     return (rows.groupBy("yr", "species")
-            .agg(F.approx_count_distinct("tag", rsd).cast("double").alias("animals")))
+            .agg(F.hll_sketch_estimate(F.hll_sketch_agg("tag", lg_config_k)).cast("double").alias("animals")))
 
 
 def weight_quantiles_approx(history: DataFrame, accuracy: int = 10_000) -> DataFrame:
