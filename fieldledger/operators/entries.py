@@ -367,3 +367,135 @@ CAPTURE_CODE_CLEANING_SQL = f"""
 SELECT * REPLACE (nullif(upper(regexp_replace(note1, '^\\s+|\\s+$', '', 'g')), '') AS note1, nullif(upper(regexp_replace(species, '^\\s+|\\s+$', '', 'g')), '') AS species, nullif(upper(regexp_replace(sex, '^\\s+|\\s+$', '', 'g')), '') AS sex, nullif(upper(regexp_replace(age, '^\\s+|\\s+$', '', 'g')), '') AS age, nullif(upper(regexp_replace(reprod, '^\\s+|\\s+$', '', 'g')), '') AS reprod, nullif(upper(regexp_replace(testes, '^\\s+|\\s+$', '', 'g')), '') AS testes, nullif(upper(regexp_replace(vagina, '^\\s+|\\s+$', '', 'g')), '') AS vagina, nullif(upper(regexp_replace(pregnant, '^\\s+|\\s+$', '', 'g')), '') AS pregnant, nullif(upper(regexp_replace(nipples, '^\\s+|\\s+$', '', 'g')), '') AS nipples, nullif(upper(regexp_replace(lactation, '^\\s+|\\s+$', '', 'g')), '') AS lactation, nullif(upper(regexp_replace(tag, '^\\s+|\\s+$', '', 'g')), '') AS tag, nullif(upper(regexp_replace(note2, '^\\s+|\\s+$', '', 'g')), '') AS note2, nullif(upper(regexp_replace(ltag, '^\\s+|\\s+$', '', 'g')), '') AS ltag, nullif(upper(regexp_replace(note3, '^\\s+|\\s+$', '', 'g')), '') AS note3, nullif(upper(regexp_replace(prevrt, '^\\s+|\\s+$', '', 'g')), '') AS prevrt, nullif(upper(regexp_replace(prevlet, '^\\s+|\\s+$', '', 'g')), '') AS prevlet, nullif(upper(regexp_replace(nestdir, '^\\s+|\\s+$', '', 'g')), '') AS nestdir, nullif(upper(regexp_replace(note5, '^\\s+|\\s+$', '', 'g')), '') AS note5)
 FROM capture_entries
 """
+
+
+# Plain-SQL statement of the patched first typing: per cell, the winning valid patch.
+BATCH_CELL_PATCHES_SQL = """
+WITH l AS (SELECT * FROM capture_entries WHERE copy = 1),
+p AS (SELECT *, lower(trim(field)) AS f FROM cell_patches),
+valid AS (
+  SELECT p.* FROM p
+  WHERE f IN ('mo', 'dy', 'yr', 'period', 'plot', 'note1', 'stake', 'species', 'sex', 'age', 'reprod', 'testes', 'vagina', 'pregnant', 'nipples', 'lactation', 'hfl', 'wgt', 'tag', 'note2', 'ltag', 'note3', 'prevrt', 'prevlet', 'nestdir', 'neststk', 'note4', 'note5')
+    AND (value IS NULL
+         OR (f IN ('mo', 'dy', 'yr', 'period', 'plot', 'stake', 'neststk') AND TRY_CAST(trim(value) AS DOUBLE) IS NOT NULL
+             AND NOT isnan(TRY_CAST(trim(value) AS DOUBLE))
+             AND TRY_CAST(trim(value) AS DOUBLE) = floor(TRY_CAST(trim(value) AS DOUBLE))
+             AND abs(TRY_CAST(trim(value) AS DOUBLE)) < 2147483648)
+         OR (f IN ('hfl', 'wgt') AND TRY_CAST(trim(value) AS DOUBLE) IS NOT NULL
+             AND isfinite(TRY_CAST(trim(value) AS DOUBLE)))
+         OR f NOT IN ('mo', 'dy', 'yr', 'period', 'plot', 'stake', 'neststk', 'hfl', 'wgt')))
+SELECT l.batch_id, l.row_no,
+  CASE WHEN EXISTS (SELECT 1 FROM valid v WHERE v.batch_id = l.batch_id AND v.row_no = l.row_no AND v.f = 'mo')
+       THEN (SELECT CAST(TRY_CAST(trim(v.value) AS DOUBLE) AS INTEGER) FROM valid v WHERE v.batch_id = l.batch_id AND v.row_no = l.row_no AND v.f = 'mo'
+             ORDER BY v.made_at DESC, v.value DESC NULLS LAST LIMIT 1)
+       ELSE l.mo END AS mo,
+  CASE WHEN EXISTS (SELECT 1 FROM valid v WHERE v.batch_id = l.batch_id AND v.row_no = l.row_no AND v.f = 'dy')
+       THEN (SELECT CAST(TRY_CAST(trim(v.value) AS DOUBLE) AS INTEGER) FROM valid v WHERE v.batch_id = l.batch_id AND v.row_no = l.row_no AND v.f = 'dy'
+             ORDER BY v.made_at DESC, v.value DESC NULLS LAST LIMIT 1)
+       ELSE l.dy END AS dy,
+  CASE WHEN EXISTS (SELECT 1 FROM valid v WHERE v.batch_id = l.batch_id AND v.row_no = l.row_no AND v.f = 'yr')
+       THEN (SELECT CAST(TRY_CAST(trim(v.value) AS DOUBLE) AS INTEGER) FROM valid v WHERE v.batch_id = l.batch_id AND v.row_no = l.row_no AND v.f = 'yr'
+             ORDER BY v.made_at DESC, v.value DESC NULLS LAST LIMIT 1)
+       ELSE l.yr END AS yr,
+  CASE WHEN EXISTS (SELECT 1 FROM valid v WHERE v.batch_id = l.batch_id AND v.row_no = l.row_no AND v.f = 'period')
+       THEN (SELECT CAST(TRY_CAST(trim(v.value) AS DOUBLE) AS INTEGER) FROM valid v WHERE v.batch_id = l.batch_id AND v.row_no = l.row_no AND v.f = 'period'
+             ORDER BY v.made_at DESC, v.value DESC NULLS LAST LIMIT 1)
+       ELSE l.period END AS period,
+  CASE WHEN EXISTS (SELECT 1 FROM valid v WHERE v.batch_id = l.batch_id AND v.row_no = l.row_no AND v.f = 'plot')
+       THEN (SELECT CAST(TRY_CAST(trim(v.value) AS DOUBLE) AS INTEGER) FROM valid v WHERE v.batch_id = l.batch_id AND v.row_no = l.row_no AND v.f = 'plot'
+             ORDER BY v.made_at DESC, v.value DESC NULLS LAST LIMIT 1)
+       ELSE l.plot END AS plot,
+  CASE WHEN EXISTS (SELECT 1 FROM valid v WHERE v.batch_id = l.batch_id AND v.row_no = l.row_no AND v.f = 'note1')
+       THEN (SELECT v.value FROM valid v WHERE v.batch_id = l.batch_id AND v.row_no = l.row_no AND v.f = 'note1'
+             ORDER BY v.made_at DESC, v.value DESC NULLS LAST LIMIT 1)
+       ELSE l.note1 END AS note1,
+  CASE WHEN EXISTS (SELECT 1 FROM valid v WHERE v.batch_id = l.batch_id AND v.row_no = l.row_no AND v.f = 'stake')
+       THEN (SELECT CAST(TRY_CAST(trim(v.value) AS DOUBLE) AS INTEGER) FROM valid v WHERE v.batch_id = l.batch_id AND v.row_no = l.row_no AND v.f = 'stake'
+             ORDER BY v.made_at DESC, v.value DESC NULLS LAST LIMIT 1)
+       ELSE l.stake END AS stake,
+  CASE WHEN EXISTS (SELECT 1 FROM valid v WHERE v.batch_id = l.batch_id AND v.row_no = l.row_no AND v.f = 'species')
+       THEN (SELECT v.value FROM valid v WHERE v.batch_id = l.batch_id AND v.row_no = l.row_no AND v.f = 'species'
+             ORDER BY v.made_at DESC, v.value DESC NULLS LAST LIMIT 1)
+       ELSE l.species END AS species,
+  CASE WHEN EXISTS (SELECT 1 FROM valid v WHERE v.batch_id = l.batch_id AND v.row_no = l.row_no AND v.f = 'sex')
+       THEN (SELECT v.value FROM valid v WHERE v.batch_id = l.batch_id AND v.row_no = l.row_no AND v.f = 'sex'
+             ORDER BY v.made_at DESC, v.value DESC NULLS LAST LIMIT 1)
+       ELSE l.sex END AS sex,
+  CASE WHEN EXISTS (SELECT 1 FROM valid v WHERE v.batch_id = l.batch_id AND v.row_no = l.row_no AND v.f = 'age')
+       THEN (SELECT v.value FROM valid v WHERE v.batch_id = l.batch_id AND v.row_no = l.row_no AND v.f = 'age'
+             ORDER BY v.made_at DESC, v.value DESC NULLS LAST LIMIT 1)
+       ELSE l.age END AS age,
+  CASE WHEN EXISTS (SELECT 1 FROM valid v WHERE v.batch_id = l.batch_id AND v.row_no = l.row_no AND v.f = 'reprod')
+       THEN (SELECT v.value FROM valid v WHERE v.batch_id = l.batch_id AND v.row_no = l.row_no AND v.f = 'reprod'
+             ORDER BY v.made_at DESC, v.value DESC NULLS LAST LIMIT 1)
+       ELSE l.reprod END AS reprod,
+  CASE WHEN EXISTS (SELECT 1 FROM valid v WHERE v.batch_id = l.batch_id AND v.row_no = l.row_no AND v.f = 'testes')
+       THEN (SELECT v.value FROM valid v WHERE v.batch_id = l.batch_id AND v.row_no = l.row_no AND v.f = 'testes'
+             ORDER BY v.made_at DESC, v.value DESC NULLS LAST LIMIT 1)
+       ELSE l.testes END AS testes,
+  CASE WHEN EXISTS (SELECT 1 FROM valid v WHERE v.batch_id = l.batch_id AND v.row_no = l.row_no AND v.f = 'vagina')
+       THEN (SELECT v.value FROM valid v WHERE v.batch_id = l.batch_id AND v.row_no = l.row_no AND v.f = 'vagina'
+             ORDER BY v.made_at DESC, v.value DESC NULLS LAST LIMIT 1)
+       ELSE l.vagina END AS vagina,
+  CASE WHEN EXISTS (SELECT 1 FROM valid v WHERE v.batch_id = l.batch_id AND v.row_no = l.row_no AND v.f = 'pregnant')
+       THEN (SELECT v.value FROM valid v WHERE v.batch_id = l.batch_id AND v.row_no = l.row_no AND v.f = 'pregnant'
+             ORDER BY v.made_at DESC, v.value DESC NULLS LAST LIMIT 1)
+       ELSE l.pregnant END AS pregnant,
+  CASE WHEN EXISTS (SELECT 1 FROM valid v WHERE v.batch_id = l.batch_id AND v.row_no = l.row_no AND v.f = 'nipples')
+       THEN (SELECT v.value FROM valid v WHERE v.batch_id = l.batch_id AND v.row_no = l.row_no AND v.f = 'nipples'
+             ORDER BY v.made_at DESC, v.value DESC NULLS LAST LIMIT 1)
+       ELSE l.nipples END AS nipples,
+  CASE WHEN EXISTS (SELECT 1 FROM valid v WHERE v.batch_id = l.batch_id AND v.row_no = l.row_no AND v.f = 'lactation')
+       THEN (SELECT v.value FROM valid v WHERE v.batch_id = l.batch_id AND v.row_no = l.row_no AND v.f = 'lactation'
+             ORDER BY v.made_at DESC, v.value DESC NULLS LAST LIMIT 1)
+       ELSE l.lactation END AS lactation,
+  CASE WHEN EXISTS (SELECT 1 FROM valid v WHERE v.batch_id = l.batch_id AND v.row_no = l.row_no AND v.f = 'hfl')
+       THEN (SELECT TRY_CAST(trim(v.value) AS DOUBLE) FROM valid v WHERE v.batch_id = l.batch_id AND v.row_no = l.row_no AND v.f = 'hfl'
+             ORDER BY v.made_at DESC, v.value DESC NULLS LAST LIMIT 1)
+       ELSE l.hfl END AS hfl,
+  CASE WHEN EXISTS (SELECT 1 FROM valid v WHERE v.batch_id = l.batch_id AND v.row_no = l.row_no AND v.f = 'wgt')
+       THEN (SELECT TRY_CAST(trim(v.value) AS DOUBLE) FROM valid v WHERE v.batch_id = l.batch_id AND v.row_no = l.row_no AND v.f = 'wgt'
+             ORDER BY v.made_at DESC, v.value DESC NULLS LAST LIMIT 1)
+       ELSE l.wgt END AS wgt,
+  CASE WHEN EXISTS (SELECT 1 FROM valid v WHERE v.batch_id = l.batch_id AND v.row_no = l.row_no AND v.f = 'tag')
+       THEN (SELECT v.value FROM valid v WHERE v.batch_id = l.batch_id AND v.row_no = l.row_no AND v.f = 'tag'
+             ORDER BY v.made_at DESC, v.value DESC NULLS LAST LIMIT 1)
+       ELSE l.tag END AS tag,
+  CASE WHEN EXISTS (SELECT 1 FROM valid v WHERE v.batch_id = l.batch_id AND v.row_no = l.row_no AND v.f = 'note2')
+       THEN (SELECT v.value FROM valid v WHERE v.batch_id = l.batch_id AND v.row_no = l.row_no AND v.f = 'note2'
+             ORDER BY v.made_at DESC, v.value DESC NULLS LAST LIMIT 1)
+       ELSE l.note2 END AS note2,
+  CASE WHEN EXISTS (SELECT 1 FROM valid v WHERE v.batch_id = l.batch_id AND v.row_no = l.row_no AND v.f = 'ltag')
+       THEN (SELECT v.value FROM valid v WHERE v.batch_id = l.batch_id AND v.row_no = l.row_no AND v.f = 'ltag'
+             ORDER BY v.made_at DESC, v.value DESC NULLS LAST LIMIT 1)
+       ELSE l.ltag END AS ltag,
+  CASE WHEN EXISTS (SELECT 1 FROM valid v WHERE v.batch_id = l.batch_id AND v.row_no = l.row_no AND v.f = 'note3')
+       THEN (SELECT v.value FROM valid v WHERE v.batch_id = l.batch_id AND v.row_no = l.row_no AND v.f = 'note3'
+             ORDER BY v.made_at DESC, v.value DESC NULLS LAST LIMIT 1)
+       ELSE l.note3 END AS note3,
+  CASE WHEN EXISTS (SELECT 1 FROM valid v WHERE v.batch_id = l.batch_id AND v.row_no = l.row_no AND v.f = 'prevrt')
+       THEN (SELECT v.value FROM valid v WHERE v.batch_id = l.batch_id AND v.row_no = l.row_no AND v.f = 'prevrt'
+             ORDER BY v.made_at DESC, v.value DESC NULLS LAST LIMIT 1)
+       ELSE l.prevrt END AS prevrt,
+  CASE WHEN EXISTS (SELECT 1 FROM valid v WHERE v.batch_id = l.batch_id AND v.row_no = l.row_no AND v.f = 'prevlet')
+       THEN (SELECT v.value FROM valid v WHERE v.batch_id = l.batch_id AND v.row_no = l.row_no AND v.f = 'prevlet'
+             ORDER BY v.made_at DESC, v.value DESC NULLS LAST LIMIT 1)
+       ELSE l.prevlet END AS prevlet,
+  CASE WHEN EXISTS (SELECT 1 FROM valid v WHERE v.batch_id = l.batch_id AND v.row_no = l.row_no AND v.f = 'nestdir')
+       THEN (SELECT v.value FROM valid v WHERE v.batch_id = l.batch_id AND v.row_no = l.row_no AND v.f = 'nestdir'
+             ORDER BY v.made_at DESC, v.value DESC NULLS LAST LIMIT 1)
+       ELSE l.nestdir END AS nestdir,
+  CASE WHEN EXISTS (SELECT 1 FROM valid v WHERE v.batch_id = l.batch_id AND v.row_no = l.row_no AND v.f = 'neststk')
+       THEN (SELECT CAST(TRY_CAST(trim(v.value) AS DOUBLE) AS INTEGER) FROM valid v WHERE v.batch_id = l.batch_id AND v.row_no = l.row_no AND v.f = 'neststk'
+             ORDER BY v.made_at DESC, v.value DESC NULLS LAST LIMIT 1)
+       ELSE l.neststk END AS neststk,
+  CASE WHEN EXISTS (SELECT 1 FROM valid v WHERE v.batch_id = l.batch_id AND v.row_no = l.row_no AND v.f = 'note4')
+       THEN (SELECT v.value FROM valid v WHERE v.batch_id = l.batch_id AND v.row_no = l.row_no AND v.f = 'note4'
+             ORDER BY v.made_at DESC, v.value DESC NULLS LAST LIMIT 1)
+       ELSE l.note4 END AS note4,
+  CASE WHEN EXISTS (SELECT 1 FROM valid v WHERE v.batch_id = l.batch_id AND v.row_no = l.row_no AND v.f = 'note5')
+       THEN (SELECT v.value FROM valid v WHERE v.batch_id = l.batch_id AND v.row_no = l.row_no AND v.f = 'note5'
+             ORDER BY v.made_at DESC, v.value DESC NULLS LAST LIMIT 1)
+       ELSE l.note5 END AS note5
+FROM l
+"""
