@@ -207,6 +207,12 @@ def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return _t(spark, data_dir, "logger_lines")
 
 
+def _prepared_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The load's valid readings, parsed once: a load reuses them for its touched months,
+    its new hours and its rollups. They grow with the load, not with stored history."""
+    return materialize(weather.prepare_weather(_lines(spark, data_dir)))
+
+
 def logger_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed seven-field readings of the logger download lines."""
     return weather.logger_readings(_lines(spark, data_dir))
@@ -234,25 +240,25 @@ def logger_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def new_weather_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Readings whose station hour is not stored yet (all repeats kept)."""
-    return weather.new_hour_readings(weather.prepare_weather(_lines(spark, data_dir)),
+    return weather.new_hour_readings(_prepared_load(spark, data_dir),
                                      _t(spark, data_dir, "weather_hourly"))
 
 
 def weather_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hours a logger load appends to the hourly table: one per unseen station hour."""
-    return weather.new_hours(weather.prepare_weather(_lines(spark, data_dir)),
+    return weather.new_hours(_prepared_load(spark, data_dir),
                              _t(spark, data_dir, "weather_hourly"))
 
 
 def weather_hour_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Station hours reported more than once, and whether the repeats disagree."""
-    return weather.hour_conflicts(weather.prepare_weather(_lines(spark, data_dir)),
+    return weather.hour_conflicts(_prepared_load(spark, data_dir),
                                   _t(spark, data_dir, "weather_hourly"))
 
 
 def weather_rollup_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily summaries of the station months a load touches, after the load."""
-    return weather.refreshed_daily(weather.prepare_weather(_lines(spark, data_dir)),
+    return weather.refreshed_daily(_prepared_load(spark, data_dir),
                                    _t(spark, data_dir, "weather_hourly"))
 
 
