@@ -120,12 +120,15 @@ def connected_labels(nodes: DataFrame, edges: DataFrame, max_rounds: int = 64,
     cached = None
     for round_no in range(1, max_rounds + 1):
         sent = (both.join(labels.withColumnRenamed("node", "a"), "a")
-                .select(F.col("b").alias("node"), "label"))
-        best = sent.unionByName(labels).groupBy("node").agg(F.min("label").alias("label"))
+                .select(F.col("b").alias("node"), "label", F.lit(None).cast("string").alias("_old")))
+        # The node's previous label travels with the minimum, so no join is needed to see
+        # whether the round changed anything.
+        best = (sent.unionByName(labels.withColumn("_old", F.col("label"))).groupBy("node")
+                .agg(F.min("label").alias("label"), F.max("_old").alias("_old")))
         parent = best.select(F.col("node").alias("label"), F.col("label").alias("_root"))
-        hop = (best.join(parent, "label").select("node", F.col("_root").alias("label"))
-               .join(labels.withColumnRenamed("label", "_old"), "node")
-               .withColumn("_changed", F.col("label") != F.col("_old")).drop("_old"))
+        hop = (best.join(parent, "label")
+               .select("node", F.col("_root").alias("label"),
+                       (F.col("_root") != F.col("_old")).alias("_changed")))
         hop = hop.checkpoint(eager=True) if round_no % checkpoint_every == 0 else hop.persist()
         changed = hop.filter("_changed").limit(1).count() > 0
         if cached is not None:
