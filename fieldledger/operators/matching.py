@@ -134,23 +134,36 @@ def obscured_tag_candidates(batch: DataFrame, recent: DataFrame) -> DataFrame:
                     fits_pattern("unreadable", "candidate").alias("fits")))
 
 
-def repair_obscured_tags(batch: DataFrame, recent: DataFrame) -> tuple[DataFrame, DataFrame]:
+def repair_obscured_tags(batch: DataFrame, recent: DataFrame,
+                         decisions: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """(repaired, unrepaired): every batch line with its tags after replacing an unreadable
-    tag that exactly one fitting candidate explains, and the qualifying lines left as they
-    were with their number of fitting candidates."""
+    tag, and the qualifying lines left as they were with their number of fitting candidates.
+
+    A person's decision (``decisions``: batch_id, row_no, ear, tag) sets the unreadable ear
+    directly; otherwise the tag is replaced when exactly one candidate from history fits its
+    readable characters.
+    """
     fitting = (obscured_tag_candidates(batch, recent).filter("fits")
                .groupBy("batch_id", "row_no")
                .agg(F.count(F.lit(1)).alias("n_fitting"), F.first("candidate").alias("_only")))
     lines = obscured_lines(batch).join(fitting, ["batch_id", "row_no"], "left") \
         .withColumn("n_fitting", F.coalesce(F.col("n_fitting"), F.lit(0)).cast("long"))
-    fix = lines.filter(F.col("n_fitting") == 1).select("batch_id", "row_no", "ear", "_only")
+    if decisions is not None:
+        chosen = decisions.select("batch_id", "row_no", F.lower(F.trim("ear")).alias("ear"),
+                                  F.upper(F.trim("tag")).alias("_chosen"))
+        lines = lines.join(chosen, ["batch_id", "row_no", "ear"], "left")
+    else:
+        lines = lines.withColumn("_chosen", F.lit(None).cast("string"))
+    lines = lines.withColumn("_new", F.coalesce(F.col("_chosen"),
+                                                F.when(F.col("n_fitting") == 1, F.col("_only"))))
+    fix = lines.filter(F.col("_new").isNotNull()).select("batch_id", "row_no", "ear", "_new")
     out = batch.select("batch_id", "row_no", "tag", "ltag").join(fix, ["batch_id", "row_no"], "left")
     repaired = out.select(
         "batch_id", "row_no",
-        F.when(F.col("ear") == "right", F.col("_only")).otherwise(F.col("tag")).alias("tag"),
-        F.when(F.col("ear") == "left", F.col("_only")).otherwise(F.col("ltag")).alias("ltag"),
+        F.when(F.col("ear") == "right", F.col("_new")).otherwise(F.col("tag")).alias("tag"),
+        F.when(F.col("ear") == "left", F.col("_new")).otherwise(F.col("ltag")).alias("ltag"),
         F.col("ear").alias("repaired"))
-    unrepaired = lines.filter(F.col("n_fitting") != 1).select(
+    unrepaired = lines.filter(F.col("_new").isNull()).select(
         "batch_id", "row_no", "ear", "unreadable", "n_fitting")
     return repaired, unrepaired
 

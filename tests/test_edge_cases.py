@@ -279,3 +279,16 @@ def test_key_violations_on_any_key(spark):
     df = spark.createDataFrame([(1, "a"), (1, "a"), (2, "b"), (None, "c"), (3, "d"), (3, "e")], "k int, v string")
     got = {r.k: (r.n_rows, r.n_versions) for r in weather.key_violations(df, ["k"]).collect()}
     assert got == {1: (2, 1), None: (1, 1), 3: (2, 2)}
+
+
+def test_obscured_tag_decision_overrides_candidates(spark):
+    hist = [{"id": 1, "period": 100, "tag": "123456", "ltag": "654321"},
+            {"id": 2, "period": 100, "tag": "123457", "ltag": "654321"}]
+    batch, recent = _recent_and_batch(spark, hist, [{"row_no": 1, "tag": "12345X", "ltag": "654321"}])
+    repaired, unrepaired = matching.repair_obscured_tags(batch, recent)
+    assert _one(repaired) == [("b1", 1, "12345X", "654321", None)]
+    assert _one(unrepaired) == [("b1", 1, "right", "12345X", 2)]
+    decision = spark.createDataFrame([("b1", 1, "Right", "123457")], "batch_id string, row_no bigint, ear string, tag string")
+    repaired, unrepaired = matching.repair_obscured_tags(batch, recent, decision)
+    assert _one(repaired) == [("b1", 1, "123457", "654321", "right")]
+    assert unrepaired.count() == 0
