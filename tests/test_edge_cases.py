@@ -15,7 +15,6 @@ from helpers import (
     CORRECTION_SCHEMA,
     DECISION_SCHEMA,
     SPECIES_SCHEMA,
-    capture,
     entries_df,
     history_df,
     hourly_df,

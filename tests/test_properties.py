@@ -9,7 +9,6 @@ import itertools
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from fieldledger.functions.calendar import date_from_doy
 from fieldledger.functions.codes import clean_codes
