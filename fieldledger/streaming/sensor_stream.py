@@ -13,7 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from fieldledger.operators.sensors import air_temp, cap_humidity, humidity, rain_mm
+from fieldledger.operators.sensors import (
+    air_temp,
+    cap_humidity,
+    daily_aggregates,
+    hourly_aggregates,
+    humidity,
+    rain_mm,
+)
 from fieldledger.schemas import SENSOR_SCHEMA
 
 # Hourly records are stamped by the end of the hour, and a scan exactly on the hour closes
@@ -42,9 +49,7 @@ def hourly_records(scans: DataFrame, lateness: str = "2 hours") -> DataFrame:
     with_t = scans.withColumn("_t", F.col("ts") - _one_microsecond())
     cal = _calibrated(with_t, "_t", lateness)
     return (cal.groupBy("station", F.window("_t", "1 hour").alias("_w"))
-            .agg(F.sum("rain_mm").alias("precip_mm"),
-                 F.max(F.struct("ts", "temp_air", "rel_humid")).alias("_last"),
-                 F.count(F.lit(1)).alias("n_scans"))
+            .agg(*hourly_aggregates())
             .select("station", F.col("_w.end").alias("hour_end"), "precip_mm",
                     F.col("_last.temp_air").alias("temp_air"), F.col("_last.rel_humid").alias("rel_humid"),
                     "n_scans"))
@@ -54,10 +59,7 @@ def daily_records(scans: DataFrame, lateness: str = "24 hours") -> DataFrame:
     """Per station and UTC day: air and humidity mean, max and min, rain total, scans."""
     cal = _calibrated(scans, "ts", lateness)
     return (cal.groupBy("station", F.window("ts", "1 day").alias("_w"))
-            .agg(F.avg("temp_air").alias("temp_air_avg"), F.max("temp_air").alias("temp_air_max"),
-                 F.min("temp_air").alias("temp_air_min"), F.avg("rel_humid").alias("rh_avg"),
-                 F.max("rel_humid").alias("rh_max"), F.min("rel_humid").alias("rh_min"),
-                 F.sum("rain_mm").alias("total_rain"), F.count(F.lit(1)).alias("n_scans"))
+            .agg(*daily_aggregates())
             .select("station", F.to_date(F.col("_w.start")).alias("day"), "temp_air_avg", "temp_air_max",
                     "temp_air_min", "rh_avg", "rh_max", "rh_min", "total_rain", "n_scans"))
 
