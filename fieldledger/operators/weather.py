@@ -333,7 +333,9 @@ WHERE body <> ''
 LOGGER_TIMESTAMPS_SQL = f"""
 WITH {_PARSED}
 SELECT file_name, line_no, station, logged_date,
-       CAST(logged_date AS TIMESTAMP) + to_hours(hhmm // 100) + to_minutes(hhmm % 100) AS reading_time
+       make_timestamptz(epoch_us(CAST(logged_date AS TIMESTAMP))
+                        + CAST(hhmm // 100 AS BIGINT) * 3600000000
+                        + CAST(hhmm % 100 AS BIGINT) * 60000000) AS reading_time
 FROM valid WHERE hhmm % 100 < 60
 """
 
