@@ -25,10 +25,17 @@ def build_session(master: str | None = None, app_name: str = "fieldledger", **co
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
+    # Shuffle partitions are sized at run time towards 128 MB each; Parquet splits are read in
+    # 256 MB pieces; a shuffle partition five times the median and over 256 MB counts as
+    # skewed and is split. Callers override any of these through ``conf``.
     defaults = {
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
+        "spark.sql.files.maxPartitionBytes": "256m",
         "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "5",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "256m",
         "spark.sql.session.timeZone": "UTC",
         "spark.sql.sources.partitionOverwriteMode": "dynamic",
         "spark.ui.enabled": "false",
