@@ -163,3 +163,21 @@ def test_community_products_written_and_exported(spark, tmp_path, sf001):
     assert spark.read.csv(export + "/community_abundance").count() == n
     again, _ = write_community_products(history, species, store, export)
     assert again.count() == n
+
+
+def test_weather_stream_accepts_old_unseen_hour_in_late_file(spark, tmp_path):
+    src, store, ckpt = str(tmp_path / "src"), str(tmp_path / "wh"), str(tmp_path / "ckpt")
+    initialise_hourly(hourly_df(spark, [(1, 2010, 3, 1, 100, 1.0, 1.0, None, 0.0)]), store)
+    files.write_logger_files(logger_df(spark, ["101,2010,60,200,0,5,50"], file_name="stn00001/a.dat"), src)
+    start_weather_stream(spark, src, store, ckpt).awaitTermination()
+    time.sleep(1.1)
+    # A file sent weeks later: an hour from January never stored, and a stored March hour.
+    late = logger_df(spark, ["101,2010,3,900,0,7,70", "101,2010,60,100,0,9,90"], file_name="stn00001/z.dat")
+    files.write_logger_files(late, src + "_late")
+    for path in glob.glob(src + "_late/file_name=*"):
+        os.rename(path, os.path.join(src, os.path.basename(path)))
+    start_weather_stream(spark, src, store, ckpt).awaitTermination()
+    got = _sorted(wh.read(spark, store, INGEST_LOG), ["month", "day", "hour", "temp_air"])
+    assert got == [(1, 3, 900, 7.0), (3, 1, 200, 5.0)]
+    daily = {(r.month, r.day): r.temp_air_avg for r in wh.read(spark, store, DAILY).collect()}
+    assert daily[(1, 3)] == 7.0 and daily[(3, 1)] == pytest.approx(3.0)
