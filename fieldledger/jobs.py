@@ -389,7 +389,7 @@ def tag_change_propagation(spark: SparkSession, data_dir: str) -> DataFrame:
 def validation_issues(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every problem of the new batch in one issues table, with suggested tags."""
     batch, recent = _batch_recent(spark, data_dir)
-    return capture_plans.validation_issues(materialize(batch), materialize(recent))
+    return capture_plans.validation_issues(materialize(batch), recent)
 
 
 def capture_review(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -84,7 +84,7 @@ def review(entry_rows: DataFrame, history_rows: DataFrame) -> DataFrame:
     """First run: typing differences of each line, lines present in one typing only, and
     every validation problem of the first typing, in one table for a person to decide."""
     pairs = materialize(entries.pair_copies(entry_rows))
-    recent = materialize(checks.recent_window(history_rows))
+    recent = checks.recent_window(history_rows)
     batch = materialize(checks.new_batch(entry_rows))
     view = batch.select(*LINE_KEY, "period", "plot", "stake", "species", "sex", "tag", "note2", "ltag", "note3")
     diffs = entries.entry_differences(pairs).groupBy(*LINE_KEY).agg(
@@ -114,7 +114,7 @@ def error_log(entry_rows: DataFrame, history_rows: DataFrame, patches: DataFrame
     """Every validation problem of the first typing with its outcome after the reviewers'
     cell patches: solved ('y') when the problem is gone on the patched line, who changed
     which fields of the batch, and the new values."""
-    recent = materialize(checks.recent_window(history_rows))
+    recent = checks.recent_window(history_rows)
     raw_lines = materialize(entries.copy_lines(entry_rows, 1))
     before = materialize(validation_issues(clean_codes(raw_lines, checks.CHECKED_CODES), recent))
     patched = materialize(clean_codes(entries.patch_cells(raw_lines.select(*LINE_KEY, *CAPTURE_COLUMNS), patches),
@@ -162,7 +162,7 @@ def ingest(entry_rows: DataFrame, decisions: DataFrame, patches: DataFrame, corr
     merged = entries.reconcile(pairs, decisions)
     patched = entries.patch_cells(merged, patches)
     corrected = materialize(corrections.apply_corrections(patched, corrections_rows, target="batch"))
-    recent = materialize(checks.recent_window(history_rows))
+    recent = checks.recent_window(history_rows)
     cleaned = clean_codes(corrected, checks.CHECKED_CODES)
     repaired, _ = matching.repair_obscured_tags(cleaned, recent)
     fixed = (corrected.join(repaired.select(*LINE_KEY, F.col("tag").alias("_rt"), F.col("ltag").alias("_rl"),
