@@ -291,3 +291,14 @@ def test_obscured_tag_decision_overrides_candidates(spark):
     repaired, unrepaired = matching.repair_obscured_tags(batch, recent, decision)
     assert _one(repaired) == [("b1", 1, "123457", "654321", "right")]
     assert unrepaired.count() == 0
+
+
+def test_number_text_forms(spark):
+    from fieldledger.functions.text import decimal_number, double_text, whole_number
+
+    df = spark.createDataFrame([(40.0,), (20.5,), (1e7,), (1e-4,), (None,)], "v double")
+    assert [r[0] for r in df.select(double_text("v")).collect()] == ["40.0", "20.5", "10000000.0", "0.0001", None]
+    t = spark.createDataFrame([("2026.0",), ("2026",), ("-3",), ("20.5",), ("ERR",), ("",), ("9999999999",)], "t string")
+    assert [r[0] for r in t.select(whole_number("t")).collect()] == [2026, 2026, -3, None, None, None, None]
+    d = spark.createDataFrame([(".25",), ("3.",), ("1e3",), ("-0.5",)], "t string")
+    assert [r[0] for r in d.select(decimal_number("t")).collect()] == [0.25, 3.0, None, -0.5]
