@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from fieldledger.functions.codes import clean_code
 from fieldledger.schemas import REPRODUCTIVE_COLUMNS
 from fieldledger.operators.common import materialize
-from fieldledger.session import checkpoint_root
+from fieldledger.operators.components import connected_components
 
 
 def resolve_species(history: DataFrame) -> DataFrame:
@@ -100,55 +100,13 @@ def tag_nodes(history: DataFrame) -> DataFrame:
     return values.filter(F.col("node").isNotNull()).distinct()
 
 
-def connected_labels(nodes: DataFrame, edges: DataFrame, max_rounds: int = 64,
-                     checkpoint_every: int = 4) -> DataFrame:
-    """Label every node with the smallest node of its connected component.
-
-    Each round sends every label across every edge (both ways), keeps the minimum per node,
-    then jumps each label to its own label (pointer jumping), which shortens chains
-    geometrically. Rounds are cached; every ``checkpoint_every`` rounds the labels are
-    checkpointed to the shared folder so the plan stays short and a lost executor
-    recomputes at most a few rounds. The loop ends when a round changes no label.
-    """
-    checkpoint_root(nodes.sparkSession)
-    both = edges.select("a", "b").unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    # First labels: each node's smallest neighbour or itself, straight from the edges.
-    nearest = both.groupBy("a").agg(F.min("b").alias("_b"))
-    labels = (nodes.join(nearest, nodes["node"] == nearest["a"], "left")
-              .select("node", F.least(F.col("node"), F.coalesce(F.col("_b"), F.col("node"))).alias("label"))
-              .checkpoint(eager=True))
-    cached = None
-    for round_no in range(1, max_rounds + 1):
-        sent = (both.join(labels.withColumnRenamed("node", "a"), "a")
-                .select(F.col("b").alias("node"), "label", F.lit(None).cast("string").alias("_old")))
-        # The node's previous label travels with the minimum, so no join is needed to see
-        # whether the round changed anything.
-        best = (sent.unionByName(labels.withColumn("_old", F.col("label"))).groupBy("node")
-                .agg(F.min("label").alias("label"), F.max("_old").alias("_old")))
-        parent = best.select(F.col("node").alias("label"), F.col("label").alias("_root"))
-        hop = (best.join(parent, "label")
-               .select("node", F.col("_root").alias("label"),
-                       (F.col("_root") != F.col("_old")).alias("_changed")))
-        hop = hop.checkpoint(eager=True) if round_no % checkpoint_every == 0 else hop.persist()
-        changed = hop.filter("_changed").limit(1).count() > 0
-        if cached is not None:
-            cached.unpersist()
-        cached = hop
-        labels = hop.drop("_changed")
-        if not changed:
-            break
-    return labels
-
-
 def tag_lineage(history: DataFrame) -> DataFrame:
     """Every tag with its animal (the smallest tag of its group in code-point order) and
     the number of tags in the group."""
-    edges = materialize(tag_edges(history))
-    linked = edges.select(F.col("a").alias("node")).unionByName(edges.select(F.col("b").alias("node"))).distinct()
-    linked_labels = connected_labels(linked, edges)
+    linked = materialize(connected_components(tag_edges(history)))
     alone = (tag_nodes(history).join(linked, "node", "left_anti")
              .select("node", F.col("node").alias("label")))
-    labels = linked_labels.unionByName(alone)
+    labels = linked.unionByName(alone)
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("n_tags"))
     return (labels.join(sizes, "label")
             .select(F.col("node").alias("tag"), F.col("label").alias("animal"), "n_tags"))
