@@ -110,7 +110,10 @@ class ByteBpe(dict):
         return None if ids is None else b"".join(map(self.tokens.__getitem__, ids))
 
 
-_codec = functools.lru_cache(maxsize=2)(ByteBpe)
+@functools.lru_cache(maxsize=2)
+def _codec(rank_file: str, pattern: str = SPLIT_PATTERN) -> ByteBpe:
+    """Kept by a worker from one task to the next."""
+    return ByteBpe(rank_file, pattern)
 
 
 def encode(text: Column, rank_file: str, pattern: str = SPLIT_PATTERN) -> Column:

@@ -24,7 +24,7 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.75
 ROWS_PER_BAND = 4
 # Hexadecimal digits of one position in a fingerprint.
-DIGITS = 8
+DIGITS = 4
 
 _BLOCK = 4096
 # Odd factors and offsets make x -> a * x + b a permutation of the 32-bit values.
@@ -47,7 +47,7 @@ def fingerprint(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
     """Fingerprint of each whole text in hexadecimal; equal texts have equal ones. Missing, empty and
     white-space texts share one fingerprint. Texts of under five words count as one shingle."""
     for texts in batches:
-        yield pa.array([signature(shingle_set(t, SHINGLE_WORDS)).astype(">u4").tobytes().hex()
+        yield pa.array([(signature(shingle_set(t, SHINGLE_WORDS)) >> np.uint32(16)).astype(">u2").tobytes().hex()
                         for t in as_bytes(texts)], pa.string())
 
 

@@ -159,7 +159,10 @@ class TextIds(dict):
         return b"".join([known[s] if s in known else self[s] for s in cut])
 
 
-_text_ids = functools.lru_cache(maxsize=2)(TextIds)
+@functools.lru_cache(maxsize=2)
+def _text_ids(path: str) -> TextIds:
+    """Kept by a worker from one task to the next."""
+    return TextIds(path)
 
 
 def pack(docs: DataFrame, tokenizer_path: str, key: str = "doc_id", text: str = "text", window: int = WINDOW,

@@ -114,7 +114,10 @@ class PrefixCounter(dict):
         return total, max(0, length - 1)
 
 
-_counter = functools.lru_cache(maxsize=2)(PrefixCounter)
+@functools.lru_cache(maxsize=2)
+def _counter(model_file: str) -> PrefixCounter:
+    """Kept by a worker from one task to the next."""
+    return PrefixCounter(model_file)
 
 
 def count_tokens(docs: DataFrame, model_file: str, budget: int = CONTEXT_TOKENS, text: str = "text") -> DataFrame:
