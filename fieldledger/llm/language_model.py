@@ -36,7 +36,9 @@ _BITS_PER_ENTRY = 10
 _PROBES = 5
 _SCALE = 1.5
 _LEAST_PARTS = 64
-_BATCH_TOKENS = 1 << 22
+# Texts are handled in stretches of about so many bytes, which bounds a worker's memory.
+_COUNTED_BYTES = 1 << 23
+_SCORED_BYTES = 1 << 21
 _KEY_BITS = np.uint64(40)
 _KEY = np.uint64((1 << 40) - 1)
 _STEP = 0xD1B54A32D192ED03
@@ -60,6 +62,15 @@ def _tokens(texts: list[bytes | None]) -> tuple[np.ndarray, np.ndarray, np.ndarr
     return hashes[1:], ngram_hashes(hashes, 2), np.array(starts, dtype=np.int64)
 
 
+def _stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about ``_SCORED_BYTES`` of text, the second column."""
+    for batch in batches:
+        sizes = np.array([len(text or b"") for text in as_bytes(batch.column(1))], dtype=np.int64)
+        for rows in np.split(np.arange(len(sizes)), np.flatnonzero(np.diff(np.cumsum(sizes) // _SCORED_BYTES)) + 1):
+            if len(rows):
+                yield batch.slice(int(rows[0]), len(rows))
+
+
 def _part(hashes: np.ndarray, parts: int) -> np.ndarray:
     return ((hashes >> _KEY_BITS) % np.uint64(parts)).astype(np.int64)
 
@@ -165,8 +176,8 @@ def _count(parts: int):
         for batch in batches:
             for text in as_bytes(batch.column(0)):
                 waiting.append(text)
-                size += len(text or b"") // 6 + 1
-                if size >= _BATCH_TOKENS:
+                size += len(text or b"") + 1
+                if size >= _COUNTED_BYTES:
                     yield rows(waiting)
                     waiting, size = [], 0
         if waiting:
@@ -273,9 +284,7 @@ def score(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataFram
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts, (words, times) = shared.value[0], shared.value[1].T
-        for batch in batches:
-            if not batch.num_rows:
-                continue
+        for batch in _stretches(batches):
             tokens, pairs, starts = _tokens(as_bytes(batch.column(1)))
             lengths = np.diff(np.append(starts, len(tokens)))
             ids = tokens.view(np.int64)
