@@ -8,6 +8,8 @@ HERE = os.path.dirname(os.path.abspath(__file__))
 for p in (ROOT, HERE):
     if p not in sys.path:
         sys.path.insert(0, p)
+# Python workers import the library by name.
+os.environ["PYTHONPATH"] = os.pathsep.join(filter(None, [ROOT, os.environ.get("PYTHONPATH")]))
 
 
 @pytest.fixture(scope="session")
