@@ -197,7 +197,8 @@ def keep_good(docs: DataFrame, text: str = "text", least_quality: float = LEAST_
     texts = docs.select(F.col(text).alias("text"))
     model = fit(with_statistics(texts).select(votes(F.col("stats")).alias("votes")))
     judged = with_statistics(docs.select(F.struct("*").alias("row"), F.col(text).alias("text")))
-    good = (F.col("stats.n_words") > 0) & (model.posterior(votes(F.col("stats"))) >= least_quality)
+    # One reference to the statistics, or the filter would compute them once for each.
+    good = _let(F.col("stats"), lambda s: (s["n_words"] > 0) & (model.posterior(votes(s)) >= least_quality))
     return judged.filter(good).select("row.*")
 
 
