@@ -27,7 +27,7 @@ from fieldledger.llm.tables import documents, tokenizer_file
 
 SPACE = "▁"
 CONTEXT_TOKENS = 4096
-_REMEMBERED_WORDS = 1 << 19
+_REMEMBERED_WORDS = 1 << 20
 _LAST = itemgetter(-1)
 
 
@@ -61,22 +61,25 @@ class PrefixCounter(dict):
         return self._model.encode("\n" + text, out_type=str)[self._barrier:] == tokens
 
     def _stay_apart(self, left: str, right: str) -> bool:
-        known = self._apart.get((left, right))
-        if known is None:
-            known = self._encodes_to(left + right, [left, right])
-            if len(self._apart) < 4 * _REMEMBERED_WORDS:
-                self._apart[left, right] = known
-        return known
+        """Whether the two pieces remain two tokens when their text is encoded together."""
+        apart = self._encodes_to(left + right, [left, right])
+        if len(self._apart) < 4 * _REMEMBERED_WORDS:
+            self._apart[left, right] = apart
+        return apart
 
     def __missing__(self, word: str) -> tuple[int, ...]:
         counts, last = [0], [""]
+        pieces, apart, longest = self._pieces, self._apart, self._longest
         for end in range(1, len(word) + 1):
-            for start in range(max(0, end - self._longest), end):
+            for start in range(end - longest if end > longest else 0, end):
                 piece = word[start:end]
-                if piece in self._pieces and (not last[start] or self._stay_apart(last[start], piece)):
-                    counts.append(counts[start] + 1)
-                    last.append(piece)
-                    break
+                if piece in pieces:
+                    left = last[start]
+                    fits = not left or apart.get((left, piece))
+                    if fits or fits is None and self._stay_apart(left, piece):
+                        counts.append(counts[start] + 1)
+                        last.append(piece)
+                        break
             else:  # a character outside the vocabulary becomes one token per byte and joins nothing
                 counts.append(counts[-1] + len(word[end - 1].encode()))
                 last.append("")
