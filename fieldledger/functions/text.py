@@ -50,9 +50,12 @@ def double_text(c: Column | str) -> Column:
 def typed_from_text(text: Column | str, data_type: T.DataType) -> Column:
     """Read a trimmed text as the given capture type; NULL when it does not fit.
 
-    Integer columns accept ``41`` or ``41.0``; doubles accept any finite decimal form.
+    Integer columns accept ``41`` or ``41.0``; doubles accept any finite decimal form. Texts
+    with a type suffix, such as ``20d``, are no numbers.
     """
     t = F.trim(_col(text))
+    if not isinstance(data_type, T.StringType):
+        t = F.when(t.rlike(r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"), t)
     if isinstance(data_type, T.IntegerType):
         d = t.try_cast("double")
         return F.when(~F.isnan(d) & (d == F.floor(d)), d.try_cast("int"))

@@ -127,9 +127,10 @@ def error_log(entry_rows: DataFrame, history_rows: DataFrame, patches: DataFrame
         (F.col("b.batch_id") == F.col("a.batch_id")) & (F.col("b.row_no") == F.col("a.row_no"))
         & (F.col("b.error") == F.col("a.error")) & F.col("b.ear").eqNullSafe(F.col("a.ear")), "left")
     keyed = keyed.select("b.*", F.coalesce(F.col("a._open"), F.lit(False)).alias("_open"))
-    ch = changes.alias("c")
-    with_changes = keyed.join(ch, LINE_KEY, "left").filter(
-        F.col("field").isNull() | F.array_contains(relevant[F.col("error")], F.col("field")))
+    # Only fixes that bear on a problem count, and a problem without any keeps its row.
+    fixes = (keyed.select(*LINE_KEY, "error").distinct().join(changes, LINE_KEY)
+             .filter(F.array_contains(relevant[F.col("error")], F.col("field"))))
+    with_changes = keyed.join(fixes, [*LINE_KEY, "error"], "left")
     return (with_changes.groupBy(*LINE_KEY, "error", "ear", "period", "plot", "species", "sex", "tag", "ltag", "_open")
             .agg(F.concat_ws(", ", F.sort_array(F.collect_set("who"))).alias("who"),
                  F.to_json(F.map_from_entries(F.sort_array(F.collect_list(

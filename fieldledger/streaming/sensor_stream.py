@@ -35,8 +35,10 @@ def sensor_stream(spark: SparkSession, source_dir: str, files_per_batch: int = 1
             .parquet(source_dir))
 
 
-def _calibrated(scans: DataFrame, event_col: str, lateness: str) -> DataFrame:
-    deduped = (scans.withWatermark(event_col, lateness)
+def _calibrated(scans: DataFrame, event_col: str, lateness: str, window: str) -> DataFrame:
+    """Calibrated scans without repeats. Lateness counts from the end of a window, so the watermark,
+    which compares the scans' own times, allows for the window's length as well."""
+    deduped = (scans.withWatermark(event_col, f"{lateness} {window}")
                .dropDuplicates(["station", event_col]))
     return deduped.select(
         "station", "ts", event_col,
@@ -47,7 +49,7 @@ def _calibrated(scans: DataFrame, event_col: str, lateness: str) -> DataFrame:
 def hourly_records(scans: DataFrame, lateness: str = "2 hours") -> DataFrame:
     """Per station and hour_end: total rain, air and humidity of the latest scan, scans."""
     with_t = scans.withColumn("_t", F.col("ts") - _one_microsecond())
-    cal = _calibrated(with_t, "_t", lateness)
+    cal = _calibrated(with_t, "_t", lateness, "1 hour")
     return (cal.groupBy("station", F.window("_t", "1 hour").alias("_w"))
             .agg(*hourly_aggregates())
             .select("station", F.col("_w.end").alias("hour_end"), "precip_mm",
@@ -57,7 +59,7 @@ def hourly_records(scans: DataFrame, lateness: str = "2 hours") -> DataFrame:
 
 def daily_records(scans: DataFrame, lateness: str = "24 hours") -> DataFrame:
     """Per station and UTC day: air and humidity mean, max and min, rain total, scans."""
-    cal = _calibrated(scans, "ts", lateness)
+    cal = _calibrated(scans, "ts", lateness, "1 day")
     return (cal.groupBy("station", F.window("ts", "1 day").alias("_w"))
             .agg(*daily_aggregates())
             .select("station", F.to_date(F.col("_w.start")).alias("day"), "temp_air_avg", "temp_air_max",

@@ -127,7 +127,8 @@ def test_sensor_daily_stream_restart_does_not_double_count(spark, tmp_path):
     t = datetime.datetime
     day1 = [(1, t(2026, 1, 1, h), 1.0, 500.0, 500.0, t(2026, 1, 1, h, 1)) for h in range(0, 24, 6)]
     day2 = [(1, t(2026, 1, 2, h), 2.0, 600.0, 400.0, t(2026, 1, 2, h, 1)) for h in range(0, 24, 6)]
-    day4 = [(1, t(2026, 1, 4, 12), 0.0, 600.0, 400.0, t(2026, 1, 4, 12, 1))]
+    # A day closes once scans from 48 hours after its end show that late ones had their day to arrive.
+    day5 = [(1, t(2026, 1, 5, 12), 0.0, 600.0, 400.0, t(2026, 1, 5, 12, 1))]
     schema = "station int, ts timestamp, rain_pulses double, air_mv double, rh_mv double, received_at timestamp"
     src, out, ckpt = str(tmp_path / "src"), str(tmp_path / "out"), str(tmp_path / "ckpt")
     spark.createDataFrame(day1 + day1[:1], schema).coalesce(1).write.mode("append").parquet(src)
@@ -135,7 +136,7 @@ def test_sensor_daily_stream_restart_does_not_double_count(spark, tmp_path):
     time.sleep(1.1)
     spark.createDataFrame(day2, schema).coalesce(1).write.mode("append").parquet(src)
     time.sleep(1.1)
-    spark.createDataFrame(day4, schema).coalesce(1).write.mode("append").parquet(src)
+    spark.createDataFrame(day5, schema).coalesce(1).write.mode("append").parquet(src)
     start_summary(daily_records(sensor_stream(spark, src)), out, ckpt).awaitTermination()
     got = {r.day.day: (r.n_scans, r.total_rain) for r in spark.read.parquet(out).collect()}
     assert got == {1: (4, pytest.approx(0.4)), 2: (4, pytest.approx(0.8))}
