@@ -49,7 +49,7 @@ def test_budget_gives_the_longest_fitting_prefix(spark, docs):
         assert row["fitting_chars"] == max(fitting)
 
 
-def test_ids_equal_the_reference_encoder_and_decode_to_the_text(spark, docs):
+def test_ids_equal_the_known_encoder_and_decode_to_the_text(spark, docs):
     ranks = {token: i for i, token in enumerate(byte_bpe.read_ranks(RANKS))}
     known = tiktoken.Encoding("made", pat_str=byte_bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
     rows = docs.select("text", byte_bpe.encode(F.col("text"), RANKS).alias("ids"))
