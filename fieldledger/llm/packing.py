@@ -14,7 +14,6 @@ Tokenising and packing happen in one pass over each partition, without a shuffle
 
 from __future__ import annotations
 
-import functools
 import json
 import os
 from collections.abc import Iterator
@@ -29,6 +28,7 @@ from tokenizers import Tokenizer
 
 from fieldledger.llm.byte_bpe import stretches
 from fieldledger.llm.tables import documents, tokenizer_file
+from fieldledger.llm.worker_memory import release_buffers, remembered
 
 WINDOW = 1024
 BATCH_TOKENS = 1 << 23
@@ -159,12 +159,6 @@ class TextIds(dict):
         return b"".join([known[s] if s in known else self[s] for s in cut])
 
 
-@functools.lru_cache(maxsize=2)
-def _text_ids(path: str) -> TextIds:
-    """Kept by a worker from one task to the next."""
-    return TextIds(path)
-
-
 def pack(docs: DataFrame, tokenizer_path: str, key: str = "doc_id", text: str = "text", window: int = WINDOW,
          end_id: int = 0, batch_tokens: int = BATCH_TOKENS) -> DataFrame:
     """Tokenise each whole text, end it with ``end_id`` and pack all of them into windows.
@@ -202,7 +196,7 @@ def pack(docs: DataFrame, tokenizer_path: str, key: str = "doc_id", text: str =
         yield len(windows)
 
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _text_ids(tokenizer_path)
+        encoder = remembered(TextIds, tokenizer_path)
         # The partition's number keeps sequence ids apart between tasks and equal when one is repeated.
         next_id = TaskContext.get().partitionId() << 40
         keys: list[pa.Array] = []
@@ -224,6 +218,7 @@ def pack(docs: DataFrame, tokenizer_path: str, key: str = "doc_id", text: str =
             keys.append(batch.column(0).slice(begin))
         if ids:
             yield from (out for out in laid_out(pa.concat_arrays(keys), ids, next_id) if not isinstance(out, int))
+        release_buffers()
 
     return docs.select(F.col(key), F.col(text)).mapInArrow(packed, schema)
 

@@ -13,6 +13,8 @@ from __future__ import annotations
 import numpy as np
 import xxhash
 
+from fieldledger.llm.worker_memory import remembered
+
 # Words whose hash a worker remembers. The first ones seen include the frequent ones, so a full
 # memory is kept as it is and further words are hashed anew.
 REMEMBERED_WORDS = 1 << 19
@@ -30,9 +32,6 @@ class _WordHashes(dict):
         return value
 
 
-_HASHES = _WordHashes()
-
-
 def split_words(text: bytes | None) -> list[bytes]:
     """Lower-cased words of a UTF-8 text; none for a missing text."""
     return text.lower().split() if text else []
@@ -40,7 +39,7 @@ def split_words(text: bytes | None) -> list[bytes]:
 
 def word_hashes(words: list[bytes]) -> np.ndarray:
     """One 64-bit hash per word."""
-    return np.fromiter(map(_HASHES.__getitem__, words), dtype=np.uint64, count=len(words))
+    return np.fromiter(map(remembered(_WordHashes).__getitem__, words), dtype=np.uint64, count=len(words))
 
 
 def mix(values: np.ndarray) -> np.ndarray:
