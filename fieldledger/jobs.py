@@ -15,10 +15,11 @@ from fieldledger.operators import checks
 from fieldledger.operators import corrections as correction_ops
 from fieldledger.operators import entries as entry_ops
 from fieldledger.operators import history as history_ops
-from fieldledger.operators import matching, measures, sensors
+from fieldledger.operators import matching, measures, sensors, survival
 from fieldledger.operators.common import materialize
 from fieldledger.plans import capture_ingest as capture_plans
 from fieldledger.operators import weather
+from fieldledger.session import scratch_path
 from fieldledger.sources.tables import read_table
 
 
@@ -95,6 +96,17 @@ def archive_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return census_ops.archive_extract(_t(spark, data_dir, "capture_history"))
 
 
+def plot_abundance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rodent captures per plot, census period and species."""
+    return census_ops.plot_abundance(_t(spark, data_dir, "capture_history"), _t(spark, data_dir, "species_list"))
+
+
+def census_weather(spark: SparkSession, data_dir: str, months_before: int = 3) -> DataFrame:
+    """Monthly rodent captures per species beside the month's weather and the rain before it."""
+    return census_ops.census_weather(_t(spark, data_dir, "capture_history"), _t(spark, data_dir, "species_list"),
+                                     _t(spark, data_dir, "weather_hourly"), months_before)
+
+
 # ---- tag checks -----------------------------------------------------------------------
 
 def _batch_recent(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -201,6 +213,12 @@ def capture_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
                                             _t(spark, data_dir, "corrections"))
 
 
+def correction_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every field that reviewed corrections change, with old and new value, who and when."""
+    return correction_ops.correction_log(_t(spark, data_dir, "capture_history"),
+                                         _t(spark, data_dir, "capture_entries"), _t(spark, data_dir, "corrections"))
+
+
 # ---- weather loggers ------------------------------------------------------------------
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -282,6 +300,17 @@ def missing_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     return weather.missing_hours(_t(spark, data_dir, "weather_hourly"))
 
 
+def station_power_alerts(spark: SparkSession, data_dir: str, min_volts: float = 12.4) -> DataFrame:
+    """Station days with a low battery or without a battery record."""
+    return weather.station_power_alerts(_lines(spark, data_dir), min_volts)
+
+
+def weather_gap_fill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hours missing from the hourly table, from logger files or else from the sensor feed."""
+    return weather.weather_gap_fill(weather.prepare_weather(_lines(spark, data_dir)), sensor_hourly(spark, data_dir),
+                                    _t(spark, data_dir, "weather_hourly"))
+
+
 # ---- sensors --------------------------------------------------------------------------
 
 def _samples(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -340,6 +369,22 @@ def tag_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     return animals.tag_lineage(_t(spark, data_dir, "capture_history"))
 
 
+def recapture_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Periods and plots between successive captures of each tagged animal."""
+    return survival.recapture_intervals(_t(spark, data_dir, "capture_history"))
+
+
+def known_alive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Animals of each species known to be alive in each census period, and those caught."""
+    return survival.known_alive(_t(spark, data_dir, "capture_history"))
+
+
+def identity_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Captures given their animal's settled species and sex; the repaired history is written as a new table."""
+    return capture_plans.repair_identities(_t(spark, data_dir, "capture_history"),
+                                           scratch_path(spark, "repaired-history"))
+
+
 # ---- tag suggestions and repairs ------------------------------------------------------
 
 def _suspects(spark: SparkSession, data_dir: str):

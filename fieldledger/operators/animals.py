@@ -56,6 +56,34 @@ def resolve_sex(history: DataFrame, majority: bool = True) -> DataFrame:
     return per_tag.select("tag", sex.alias("sex"), basis.alias("basis"))
 
 
+def _with_settled_identity(history: DataFrame) -> DataFrame:
+    """Every stored row with its cleaned species and sex (``_old_…``) and what they should be (``_new_…``).
+    A missing value stays missing, and one without a clear answer stays as it is."""
+    settled = resolve_species(history).select("tag", "species").join(
+        resolve_sex(history).select("tag", "sex"), "tag", "full").select(
+        F.col("tag").alias("_tag"), F.col("species").alias("_species"), F.col("sex").alias("_sex"))
+    rows = history.withColumns({"_old_species": clean_code("species"), "_old_sex": clean_code("sex")})
+    return rows.join(settled, clean_code("tag") == F.col("_tag"), "left").withColumns({
+        f"_new_{c}": F.when(F.col(f"_old_{c}").isNotNull(), F.coalesce(f"_{c}", f"_old_{c}"))
+        for c in ("species", "sex")})
+
+
+def identity_changes(history: DataFrame) -> DataFrame:
+    """Captures whose species or sex disagrees with their animal's settled one, before and after."""
+    return (_with_settled_identity(history)
+            .filter("_new_species <> _old_species OR _new_sex <> _old_sex")
+            .select("id", F.col("_tag").alias("tag"), F.col("_old_species").alias("old_species"),
+                    F.col("_new_species").alias("species"), F.col("_old_sex").alias("old_sex"),
+                    F.col("_new_sex").alias("sex")))
+
+
+def with_repaired_identities(history: DataFrame) -> DataFrame:
+    """Stored history with those species and sexes replaced; all other rows and values stay as stored."""
+    changed = {c: F.when(F.col(f"_new_{c}") != F.col(f"_old_{c}"), F.col(f"_new_{c}")).otherwise(F.col(c))
+               for c in ("species", "sex")}
+    return _with_settled_identity(history).withColumns(changed).select(*history.columns)
+
+
 def distinct_animals_approx(history: DataFrame, lg_config_k: int = 14) -> DataFrame:
     """Estimated distinct tags per year and species.
 
@@ -145,6 +173,16 @@ SELECT tag,
 FROM t
 """
 
+IDENTITY_REPAIR_SQL = f"""
+WITH sp AS ({SPECIES_RESOLUTION_SQL}), sx AS ({SEX_RESOLUTION_SQL}),
+h AS (SELECT id, {_CLEAN_T} AS tag, {_CLEAN_S} AS old_species, {_CLEAN_X} AS old_sex FROM capture_history),
+n AS (SELECT h.id, h.tag, h.old_species,
+             CASE WHEN h.old_species IS NOT NULL THEN coalesce(sp.species, h.old_species) END AS species, h.old_sex,
+             CASE WHEN h.old_sex IS NOT NULL THEN coalesce(sx.sex, h.old_sex) END AS sex
+      FROM h LEFT JOIN sp ON sp.tag = h.tag LEFT JOIN sx ON sx.tag = h.tag)
+SELECT * FROM n WHERE species <> old_species OR sex <> old_sex
+"""
+
 TAG_LINEAGE_SQL = """
 WITH RECURSIVE c AS (
   SELECT nullif(upper(regexp_replace(tag, '^\\s+|\\s+$', '', 'g')), '') AS t,

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fieldledger.functions.codes import clean_code
@@ -92,6 +92,29 @@ def archive_extract(history: DataFrame, before: int = 2003) -> DataFrame:
             .select(F.col("id").alias("Record_ID"), *CAPTURE_COLUMNS))
 
 
+def plot_abundance(history: DataFrame, species: DataFrame) -> DataFrame:
+    """Rodent captures (not animals) per plot, period and species over all plots; a missing plot counts as one."""
+    return (census(history, species).groupBy("plot", "period", F.col("species_code").alias("species"))
+            .agg(F.count(F.lit(1)).alias("captures")))
+
+
+def census_weather(history: DataFrame, species: DataFrame, hourly: DataFrame, months_before: int = 3) -> DataFrame:
+    """Each month's rodent captures per species beside every station's weather of that month and the rain of
+    the ``months_before`` calendar months before it.
+
+    Both sides are summed per month first; the window then runs over a station's months only.
+    """
+    caught = (census(history, species).groupBy(F.col("yr").alias("year"), F.col("mo").alias("month"),
+                                               F.col("species_code").alias("species"))
+              .agg(F.count(F.lit(1)).alias("captures")))
+    months = hourly.groupBy("station", "year", "month").agg(
+        F.avg("temp_air").alias("temp_air_avg"), F.sum("precip_mm").alias("rain_mm"))
+    earlier = (Window.partitionBy("station").orderBy(F.col("year") * 12 + F.col("month"))
+               .rangeBetween(-months_before, -1))
+    return (months.withColumn("rain_before", F.sum("rain_mm").over(earlier)).join(caught, ["year", "month"])
+            .select("station", "year", "month", "species", "captures", "temp_air_avg", "rain_mm", "rain_before"))
+
+
 # Plain-SQL statements of what the census products return.
 _KEPT = """
 SELECT h.*, s.species_code FROM capture_history h
@@ -142,3 +165,28 @@ GROUP BY species
 ARCHIVE_EXPORT_SQL = """
 SELECT id AS Record_ID, * EXCLUDE (id, batch_id, row_no) FROM capture_history WHERE yr < 2003
 """
+
+_RODENTS = """
+SELECT h.*, s.species_code FROM capture_history h
+JOIN species_list s
+  ON s.species_code = nullif(upper(regexp_replace(h.species, '^\\s+|\\s+$', '', 'g')), '')
+WHERE s.is_rodent = 1 AND h.period > 6 AND h.stake > 10 AND h.stake < 78
+"""
+
+PLOT_ABUNDANCE_SQL = f"""
+SELECT plot, period, species_code AS species, CAST(count(*) AS BIGINT) AS captures
+FROM ({_RODENTS}) GROUP BY plot, period, species_code
+"""
+
+CENSUS_WEATHER_SQL = f"""
+WITH c AS (SELECT yr, mo, species_code AS species, count(*) AS captures FROM ({_RODENTS}) GROUP BY ALL),
+w AS (SELECT station, year, month, avg(temp_air) AS temp_air_avg, sum(precip_mm) AS rain_mm
+      FROM weather_hourly GROUP BY ALL),
+b AS (SELECT w.station, w.year, w.month, sum(e.rain_mm) AS rain_before
+      FROM w JOIN w e ON e.station = w.station
+        AND w.year * 12 + w.month - (e.year * 12 + e.month) BETWEEN 1 AND 3
+      GROUP BY ALL)
+SELECT w.station, w.year, w.month, c.species, CAST(c.captures AS BIGINT) AS captures, w.temp_air_avg, w.rain_mm,
+       b.rain_before
+FROM w JOIN c ON c.yr = w.year AND c.mo = w.month LEFT JOIN b USING (station, year, month)
+"""

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fieldledger.operators.common import bounded_broadcast
-from fieldledger.schemas import CORRECTABLE_COLUMNS, CORRECTION_KEY
+from fieldledger.functions.text import value_text
+from fieldledger.operators.common import bounded_broadcast, copy_lines
+from fieldledger.schemas import CAPTURE_TYPES, CORRECTABLE_COLUMNS, CORRECTION_KEY
 
 
 # Accepted corrections carry 17 values each; fewer of them fit a broadcast than of plain keys.
@@ -22,7 +23,7 @@ def _targeted(corrections: DataFrame, target: str) -> DataFrame:
 def accepted_corrections(corrections: DataFrame, target: str = "history") -> DataFrame:
     """One row per correction key carried by exactly one correction for ``target``; keys are
     grouped null-safely, and a key corrected twice is rejected entirely."""
-    values = F.struct(*CORRECTABLE_COLUMNS)
+    values = F.struct(*CORRECTABLE_COLUMNS, "who", "made_at")
     return (_targeted(corrections, target).groupBy(*CORRECTION_KEY)
             .agg(F.count(F.lit(1)).alias("_n"), F.first(values).alias("_values"))
             .filter(F.col("_n") == 1).drop("_n"))
@@ -35,16 +36,37 @@ def apply_corrections(rows: DataFrame, corrections: DataFrame, target: str = "hi
     Accepted corrections are one row per key; within the broadcast bound they are joined
     map-side and the corrected rows are never shuffled.
     """
+    joined = _with_correction(rows, corrections, target)
+    hit = F.col("_values").isNotNull()
+    out = [F.when(hit, F.col(f"_values.{c}")).otherwise(F.col(c)).alias(c)
+           if c in CORRECTABLE_COLUMNS else F.col(c) for c in rows.columns]
+    return joined.select(*out)
+
+
+def _with_correction(rows: DataFrame, corrections: DataFrame, target: str, how: str = "left") -> DataFrame:
+    """Rows with the values of their accepted correction as ``_values``."""
     accepted = accepted_corrections(corrections, target)
     acc = bounded_broadcast(accepted.select(*[F.col(k).alias(f"_k_{k}") for k in CORRECTION_KEY], "_values"),
                             CORRECTION_BROADCAST_ROWS)
     cond = reduce(lambda a, b: a & b,
                   [rows[k].eqNullSafe(acc[f"_k_{k}"]) for k in CORRECTION_KEY])
-    joined = rows.join(acc, cond, "left")
-    hit = F.col("_values").isNotNull()
-    out = [F.when(hit, F.col(f"_values.{c}")).otherwise(F.col(c)).alias(c)
-           if c in CORRECTABLE_COLUMNS else F.col(c) for c in rows.columns]
-    return joined.select(*out)
+    return rows.join(acc, cond, how)
+
+
+def correction_log(history: DataFrame, entry_rows: DataFrame, corrections: DataFrame) -> DataFrame:
+    """Every field that accepted corrections change, in stored history (``database``) and in the first typing
+    of the new batch (``newdata``): old and new value as text, who made the correction and when."""
+    def changes(rows: DataFrame, target: str, location: str, row_id: Column) -> DataFrame:
+        fields = [F.when(~F.col(c).eqNullSafe(F.col(f"_values.{c}")), F.struct(
+            F.lit(c).alias("field"), value_text(c, CAPTURE_TYPES[c]).alias("old_value"),
+            value_text(f"_values.{c}", CAPTURE_TYPES[c]).alias("new_value"))) for c in CORRECTABLE_COLUMNS]
+        return (_with_correction(rows, corrections, target, "inner")
+                .select(F.lit(location).alias("location"), row_id.alias("id"), "batch_id", "row_no",
+                        F.explode(F.array_compact(F.array(*fields))).alias("_change"), "_values.who", "_values.made_at")
+                .select("location", "id", "batch_id", "row_no", "_change.*", "who", "made_at"))
+
+    return changes(history, "history", "database", F.col("id")).unionByName(
+        changes(copy_lines(entry_rows, 1), "batch", "newdata", F.lit(None).cast("long")))
 
 
 def correction_report(rows: DataFrame, corrections: DataFrame, target: str = "history") -> DataFrame:
@@ -78,3 +100,22 @@ k AS (
 SELECT h.id, h.mo, h.dy, h.yr, h.period, h.plot, h.note1, h.stake, CASE WHEN k.n IS NOT NULL THEN k.species ELSE h.species END AS species, CASE WHEN k.n IS NOT NULL THEN k.sex ELSE h.sex END AS sex, CASE WHEN k.n IS NOT NULL THEN k.age ELSE h.age END AS age, CASE WHEN k.n IS NOT NULL THEN k.reprod ELSE h.reprod END AS reprod, CASE WHEN k.n IS NOT NULL THEN k.testes ELSE h.testes END AS testes, CASE WHEN k.n IS NOT NULL THEN k.vagina ELSE h.vagina END AS vagina, CASE WHEN k.n IS NOT NULL THEN k.pregnant ELSE h.pregnant END AS pregnant, CASE WHEN k.n IS NOT NULL THEN k.nipples ELSE h.nipples END AS nipples, CASE WHEN k.n IS NOT NULL THEN k.lactation ELSE h.lactation END AS lactation, CASE WHEN k.n IS NOT NULL THEN k.hfl ELSE h.hfl END AS hfl, CASE WHEN k.n IS NOT NULL THEN k.wgt ELSE h.wgt END AS wgt, CASE WHEN k.n IS NOT NULL THEN k.tag ELSE h.tag END AS tag, CASE WHEN k.n IS NOT NULL THEN k.note2 ELSE h.note2 END AS note2, CASE WHEN k.n IS NOT NULL THEN k.ltag ELSE h.ltag END AS ltag, CASE WHEN k.n IS NOT NULL THEN k.note3 ELSE h.note3 END AS note3, h.prevrt, h.prevlet, h.nestdir, h.neststk, CASE WHEN k.n IS NOT NULL THEN k.note4 ELSE h.note4 END AS note4, CASE WHEN k.n IS NOT NULL THEN k.note5 ELSE h.note5 END AS note5, h.batch_id, h.row_no
 FROM capture_history h LEFT JOIN k ON h.dy IS NOT DISTINCT FROM k.dy AND h.mo IS NOT DISTINCT FROM k.mo AND h.yr IS NOT DISTINCT FROM k.yr AND h.period IS NOT DISTINCT FROM k.period AND h.plot IS NOT DISTINCT FROM k.plot AND h.stake IS NOT DISTINCT FROM k.stake AND k.n = 1
 """
+
+_CHANGED_FIELDS = " UNION ALL ".join(f"""
+SELECT location, id, batch_id, row_no, '{c}' AS field, CAST(r.{c} AS VARCHAR) AS old_value,
+       CAST(v.{c} AS VARCHAR) AS new_value, v.who, v.made_at
+FROM r JOIN v ON r.target = v.target AND r.dy IS NOT DISTINCT FROM v.dy AND r.mo IS NOT DISTINCT FROM v.mo
+  AND r.yr IS NOT DISTINCT FROM v.yr AND r.period IS NOT DISTINCT FROM v.period
+  AND r.plot IS NOT DISTINCT FROM v.plot AND r.stake IS NOT DISTINCT FROM v.stake
+WHERE r.{c} IS DISTINCT FROM v.{c}""" for c in CORRECTABLE_COLUMNS)
+
+CORRECTION_LOG_SQL = f"""
+WITH v AS (
+  SELECT * REPLACE (lower(trim(target)) AS target) FROM corrections
+  QUALIFY count(*) OVER (PARTITION BY lower(trim(target)), dy, mo, yr, period, plot, stake) = 1),
+r AS (
+  SELECT 'history' AS target, 'database' AS location, * FROM capture_history
+  UNION ALL BY NAME
+  SELECT 'batch' AS target, 'newdata' AS location, * EXCLUDE (copy) FROM capture_entries WHERE copy = 1)
+{_CHANGED_FIELDS}
+"""

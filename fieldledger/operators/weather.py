@@ -15,11 +15,13 @@ from fieldledger.functions.calendar import (
     date_from_doy,
     logger_time,
     safe_make_date,
+    utc_day,
     valid_day_of_year,
     valid_hhmm,
 )
 from fieldledger.functions.text import decimal_number, whole_number
-from fieldledger.operators.common import bounded_broadcast
+from fieldledger.operators.common import bounded_broadcast, materialize
+from fieldledger.operators.sensors import SENSOR_HOURLY_SQL
 from fieldledger.schemas import BATTERY_ARRAY, HOURLY_COLUMNS, HOURLY_KEY
 
 # Blanks a logger line may carry around itself and its fields: spaces, tabs, carriage returns.
@@ -141,22 +143,59 @@ def logger_timestamps(lines: DataFrame) -> DataFrame:
                     logger_time("logged_date", "hhmm").alias("reading_time"))
 
 
-def battery_readings(lines: DataFrame) -> DataFrame:
-    """One battery voltage per station and date (first by file_name, line_no), with the
-    number of battery lines for that date."""
+def battery_lines(lines: DataFrame) -> DataFrame:
+    """Every valid battery line with its date ``_d``, year and voltage."""
     df = parse_lines(lines)
     yr, jday, hhmm, volts = F.col("_w1"), F.col("_w2"), F.col("_w3"), F.col("_d4")
     ok = (battery_shape() & yr.isNotNull() & jday.isNotNull() & hhmm.isNotNull()
           & valid_day_of_year(yr, jday) & valid_hhmm(hhmm) & volts.isNotNull())
-    b = (df.filter(F.coalesce(ok, F.lit(False)))
-         .select("station", "file_name", "line_no", date_from_doy(yr, jday).alias("_d"),
-                 yr.alias("year"), volts.alias("volts")))
+    return (df.filter(F.coalesce(ok, F.lit(False)))
+            .select("station", "file_name", "line_no", date_from_doy(yr, jday).alias("_d"),
+                    yr.alias("year"), volts.alias("volts")))
+
+
+def battery_readings(lines: DataFrame) -> DataFrame:
+    """One battery voltage per station and date (first by file_name, line_no), with the
+    number of battery lines for that date."""
+    b = battery_lines(lines)
     first = F.min(F.struct("file_name", "line_no", "volts"))
     return (b.groupBy("station", "year", F.month("_d").alias("month"), F.dayofmonth("_d").alias("day"))
             .agg(first.alias("_first"), F.count(F.lit(1)).alias("n_lines"))
             .select("station", "year", "month", "day", F.col("_first.volts").alias("volts"), "n_lines"))
 
 
+def station_power_alerts(lines: DataFrame, min_volts: float = 12.4) -> DataFrame:
+    """Station days whose lowest battery voltage is below ``min_volts`` (``low``) or that have no battery
+    line (``missing``), from a station's first battery day to the last one of any station."""
+    days = materialize(battery_lines(lines).groupBy("station", "_d").agg(F.min("volts").alias("volts")))
+    last = days.agg(F.max("_d")).first()[0]
+    expected = days.groupBy("station").agg(F.min("_d").alias("_first")).select(
+        "station", F.explode(F.sequence("_first", F.lit(last).cast("date"))).alias("_d"))
+    status = F.when(F.col("volts").isNull(), "missing").when(F.col("volts") < min_volts, "low")
+    return (expected.join(days, ["station", "_d"], "left").withColumn("status", status).filter("status IS NOT NULL")
+            .select("station", F.year("_d").alias("year"), F.month("_d").alias("month"),
+                    F.dayofmonth("_d").alias("day"), "status", "volts"))
+
+
+def weather_gap_fill(prepared: DataFrame, sensor_hours: DataFrame, hourly: DataFrame) -> DataFrame:
+    """Hours the hourly table lacks, from logger readings or else from the sensors' hourly records.
+
+    ``source`` tells which; a logger row wins as a whole, its missing values included.
+    """
+    start = F.unix_seconds("hour_end") - 3600
+    day = utc_day(F.timestamp_seconds(start))
+    sensed = sensor_hours.select(
+        "station", F.year(day).alias("year"), F.month(day).alias("month"), F.dayofmonth(day).alias("day"),
+        ((F.floor(F.pmod(start, F.lit(86_400)) / 3600) + 1) * 100).cast("int").alias("hour"),
+        "temp_air", "rel_humid", "precip_mm", F.lit("sensor").alias("source"))
+    logged = first_per_hour(prepared).withColumn("source", F.lit("logger")).select(*sensed.columns)
+    measures = ["temp_air", "rel_humid", "precip_mm"]
+    # "logger" comes before "sensor", so the smallest struct is the logger's row where there is one.
+    best = (logged.unionByName(sensed).groupBy(*HOURLY_KEY).agg(F.min(F.struct("source", *measures)).alias("_w"))
+            .select(*HOURLY_KEY, *[F.col(f"_w.{c}").alias(c) for c in [*measures, "source"]]))
+    return best.join(hourly.select(*HOURLY_KEY), HOURLY_KEY, "left_anti")
+
+
 def first_per_hour(prepared: DataFrame) -> DataFrame:
     """One reading per station hour: the one with the smallest file_name, then line_no.
 
@@ -339,8 +378,7 @@ SELECT file_name, line_no, station, logged_date,
 FROM valid WHERE hhmm % 100 < 60
 """
 
-BATTERY_READINGS_SQL = f"""
-WITH {_PARSED},
+_BATTERY = """
 b AS (
   SELECT station, file_name, line_no, w2 AS year,
          CAST(make_date(w2, 1, 1) + (w3 - 1) AS DATE) AS d, d5 AS volts
@@ -348,12 +386,26 @@ b AS (
   WHERE n = 5 AND w1 = 102 AND w2 IS NOT NULL AND w3 IS NOT NULL AND w4 IS NOT NULL AND d5 IS NOT NULL
     AND w2 BETWEEN 1 AND 9999 AND w4 BETWEEN 0 AND 2400
     AND (w3 BETWEEN 1 AND 365 OR (w3 = 366 AND ((w2 % 4 = 0 AND w2 % 100 <> 0) OR w2 % 400 = 0))))
+"""
+
+BATTERY_READINGS_SQL = f"""
+WITH {_PARSED}, {_BATTERY}
 SELECT station, year, CAST(month(d) AS INTEGER) AS month, CAST(day(d) AS INTEGER) AS day,
        arg_min(volts, file_name || chr(1) || lpad(CAST(line_no AS VARCHAR), 20, '0')) AS volts,
        CAST(count(*) AS BIGINT) AS n_lines
 FROM b GROUP BY station, year, month(d), day(d)
 """
 
+STATION_POWER_ALERTS_SQL = f"""
+WITH {_PARSED}, {_BATTERY},
+v AS (SELECT station, d, min(volts) AS volts FROM b GROUP BY station, d),
+e AS (SELECT station, CAST(unnest(generate_series(min(d), (SELECT max(d) FROM v), INTERVAL 1 DAY)) AS DATE) AS d
+      FROM v GROUP BY station)
+SELECT station, CAST(year(d) AS INTEGER) AS year, CAST(month(d) AS INTEGER) AS month, CAST(day(d) AS INTEGER) AS day,
+       CASE WHEN volts IS NULL THEN 'missing' ELSE 'low' END AS status, volts
+FROM e LEFT JOIN v USING (station, d) WHERE volts IS NULL OR volts < 12.4
+"""
+
 NEW_WEATHER_HOURS_SQL = f"""
 WITH {_PARSED}
 SELECT * FROM prepared p
@@ -377,6 +429,20 @@ added AS (
 
 WEATHER_INGEST_SQL = f"WITH {_PARSED}, {_ADDED} SELECT * FROM added"
 
+WEATHER_GAP_FILL_SQL = f"""
+WITH logger AS ({WEATHER_INGEST_SQL}), sensor AS ({SENSOR_HOURLY_SQL}),
+begun AS (SELECT *, hour_end - INTERVAL 1 HOUR AS t FROM sensor),
+s AS (SELECT station, CAST(year(t) AS INTEGER) AS year, CAST(month(t) AS INTEGER) AS month,
+             CAST(day(t) AS INTEGER) AS day, CAST((hour(t) + 1) * 100 AS INTEGER) AS hour,
+             temp_air, rel_humid, precip_mm
+      FROM begun)
+SELECT station, year, month, day, hour, temp_air, rel_humid, precip_mm, 'logger' AS source FROM logger
+UNION ALL
+SELECT *, 'sensor' AS source FROM s
+  ANTI JOIN weather_hourly USING (station, year, month, day, hour)
+  ANTI JOIN logger USING (station, year, month, day, hour)
+"""
+
 WEATHER_HOUR_CONFLICTS_SQL = f"""
 WITH {_PARSED}
 SELECT station, year, month, day, hour, CAST(count(*) AS BIGINT) AS n_lines,

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldledger.functions.codes import clean_codes
-from fieldledger.operators import checks, corrections, entries, history, matching
+from fieldledger.operators import animals, checks, corrections, entries, history, matching
 from fieldledger.operators.common import materialize
 from fieldledger.schemas import CAPTURE_COLUMNS, HISTORY_COLUMNS, LINE_KEY
 
@@ -206,6 +206,13 @@ def append_to_history(entry_rows: DataFrame, history_path: str) -> int:
     return append_rows(fresh, history_path)
 
 
+def repair_identities(history_rows: DataFrame, path: str) -> DataFrame:
+    """Write stored history with every animal's settled species and sex to ``path``, a new table of as many
+    rows, and return the captures that changed."""
+    animals.with_repaired_identities(history_rows).write.parquet(path)
+    return animals.identity_changes(history_rows)
+
+
 def save_reconciled(entry_rows: DataFrame, decisions: DataFrame, path: str) -> DataFrame:
     """Write the merged batch as a table and return the lines left unsettled, with reasons."""
     pairs = materialize(entries.pair_copies(entry_rows))

@@ -1,8 +1,8 @@
 """Session and scratch-space helpers.
 
 Jobs that cut lineage or stage files use the folder the cluster names in
-``spark.checkpoint.dir``. Only when that setting is absent (a laptop or a test run) do the
-helpers create a private folder and register it.
+``spark.checkpoint.dir``. Without that setting a local session gets a private folder; on a
+cluster, where machines couldn't share one, the helpers raise an error.
 """
 
 from __future__ import annotations
@@ -48,10 +48,12 @@ def build_session(master: str | None = None, app_name: str = "fieldledger", **co
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """Return the shared checkpoint folder, registering a private one only if none is set."""
+    """Return the shared checkpoint folder. Only a local session gets a private one if none is set."""
     sc = spark.sparkContext
     root = spark.conf.get(_CHECKPOINT_KEY, None) or sc.getCheckpointDir()
     if not root:
+        if not (sc.master == "local" or sc.master.startswith("local[")):
+            raise ValueError(f"set {_CHECKPOINT_KEY} to a folder that all machines share")
         root = tempfile.mkdtemp(prefix="fieldledger-ckpt-")
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(root)
