@@ -94,6 +94,8 @@ def group_similar(sets: list[np.ndarray], leader: int) -> np.ndarray:
     group = everyone.copy()
     with_leader = overlaps(np.array([leader]), everyone)[0]
     follows = _linked(with_leader, sizes, sizes[leader])
+    # Shingles that no other set has are not counted, so a set may seem too unlike itself.
+    follows[leader] = True
     group[follows] = leader
     rest = everyone[~follows]
     if not len(rest):
@@ -107,6 +109,7 @@ def group_similar(sets: list[np.ndarray], leader: int) -> np.ndarray:
         near = rest[close]
         joins[close] = _linked(overlaps(near, followers), sizes[near][:, None], sizes[followers]).any(axis=1)
     links = _linked(overlaps(rest, rest), sizes[rest][:, None], sizes[rest])
+    np.fill_diagonal(links, True)
     waiting = np.ones(len(rest), dtype=bool)
     for first in range(len(rest)):
         if waiting[first]:

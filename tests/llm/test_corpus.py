@@ -73,6 +73,31 @@ def test_blocks_of_a_large_group_lose_no_link(spark, monkeypatch):
     assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in found} == components(rows)
 
 
+def test_copies_with_different_endings_are_linked_through_the_short_text(spark):
+    """Each copy is similar to the short text only, whichever of them leads."""
+    short = " ".join(f"word{n}" for n in range(44))
+    texts = [short, *[" ".join([short, *[f"end{copy}x{n}" for n in range(10)]]) for copy in range(4)]]
+    shingles = [shingle_set(text.encode()) for text in texts]
+    for leader in range(len(texts)):
+        group = similarity_join.group_similar(shingles, leader)
+        assert set(group) == {leader}
+    rows = list(enumerate(texts))
+    found = similarity_join.similar_groups(table(spark, [(i, t, "s", None) for i, t in rows])).collect()
+    assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in found} == components(rows)
+
+
+def test_groups_in_a_block_equal_all_pairs():
+    draw = random.Random(13)
+    for _ in range(60):
+        base = [f"word{n}" for n in range(draw.randrange(20, 60))]
+        texts = [" ".join([*base[:draw.randrange(len(base) // 2, len(base) + 1)],
+                           *[f"end{copy}x{n}" for n in range(draw.randrange(14))]]) for copy in range(8)]
+        expected = components(list(enumerate(texts)))
+        group = similarity_join.group_similar([shingle_set(t.encode()) for t in texts], draw.randrange(8))
+        assert [[a == b for b in group] for a in group] == [
+            [expected[i][1] == expected[j][1] for j in range(8)] for i in range(8)]
+
+
 def test_one_document_of_each_group_stays(spark):
     draw = random.Random(3)
     copy, other = sentence(draw, 40), sentence(draw, 40)
