@@ -166,14 +166,9 @@ def _in_blocks(members: DataFrame) -> DataFrame:
         "leader", "set_id", "pair.*")
 
 
-def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", words: int = SHINGLE_WORDS) -> DataFrame:
-    """One row per row of ``docs``: its key, ``n_shingles``, the size of its shingle set, and
-    ``component_id``, the smallest key among all documents reachable from it by links.
-
-    Two documents are linked if the Jaccard similarity of their sets is at least 0.75. A text of fewer than
-    ``words`` words has one shingle; a missing text or one without words has none and is linked with
-    nothing. Rows without a key count as documents, but never name a group that has a key.
-    """
+def _grouped(docs: DataFrame, key: str, text: str, words: int) -> DataFrame:
+    """One row per row of ``docs``: ``key``, ``text_id``, ``n_shingles``, its group's ``label``, which is
+    missing for a text without words, and the group's smallest key, ``component_id``."""
     described = materialize(
         docs.select(F.col(key).alias("key"), F.xxhash64(text).alias("text_id"), _described(words)(F.col(text)).alias("s"))
         .select("key", "text_id", "s.*"))
@@ -192,22 +187,37 @@ def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", wor
     labelled = classes.join(labels, F.col("set_id") == F.col("node"), "left").select(
         "set_id", "least", F.coalesce("label", "set_id").alias("label"))
     lowest = labelled.groupBy("label").agg(F.min("least").alias("component_id"))
-    named = labelled.join(lowest, "label").select("set_id", "component_id")
-    return (described.select("key", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("set_id")).alias("set_id"))
+    named = labelled.join(lowest, "label").select("set_id", "label", "component_id")
+    return (described.select("key", "text_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("set_id")).alias("set_id"))
             .join(named, "set_id", "left")
-            .select(F.col("key").alias(key), "n_shingles",
+            .select("key", "text_id", "n_shingles", "label",
                     F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("key")).alias("component_id")))
 
 
+def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", words: int = SHINGLE_WORDS) -> DataFrame:
+    """One row per row of ``docs``: its key, ``n_shingles``, the size of its shingle set, and
+    ``component_id``, the smallest key among all documents reachable from it by links.
+
+    Two documents are linked if the Jaccard similarity of their sets is at least 0.75. A text of fewer than
+    ``words`` words has one shingle; a missing text or one without words has none and is linked with
+    nothing. Rows without a key count as documents, but never name a group that has a key.
+    """
+    return _grouped(docs, key, text, words).select(F.col("key").alias(key), "n_shingles", "component_id")
+
+
 def keep_one_of_each_group(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """The rows of ``docs`` that lead their group: those with its smallest key, once each.
 
-    Of rows with the same key and the same group one stays, whatever their other columns hold.
+    Of rows with the same key and the same group one stays, whatever their other columns hold. Rows of
+    different groups all stay, also if their keys are equal or missing, and so does every row without words.
     """
-    groups = similar_groups(docs, key, text)
-    leading = groups.filter(F.col(key).eqNullSafe(F.col("component_id"))).select(F.col(key).alias("leading_key")).distinct()
-    kept = docs.join(leading, F.col(key).eqNullSafe(F.col("leading_key")), "left_semi")
-    return kept.dropDuplicates([key])
+    leading = (_grouped(docs, key, text, SHINGLE_WORDS).filter(F.col("key").eqNullSafe(F.col("component_id")))
+               .select(F.col("key").alias("leading_key"), "text_id", "label").distinct())
+    rows = docs.select(F.struct("*").alias("row"), F.col(key).alias("key"), F.xxhash64(text).alias("text_id"))
+    alone = F.when(F.col("label").isNull(), F.monotonically_increasing_id())
+    return (rows.join(leading, F.col("key").eqNullSafe(F.col("leading_key")) & (rows["text_id"] == leading["text_id"]))
+            .select("row", "key", "label", alone.alias("alone"))
+            .dropDuplicates(["key", "label", "alone"]).select("row.*"))
 
 
 def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -107,6 +107,16 @@ def test_one_document_of_each_group_stays(spark):
     assert sorted(r["doc_id"] for r in kept.collect()) == [2, 5]
 
 
+def test_different_texts_under_one_key_stay(spark):
+    draw = random.Random(14)
+    a, b, c, d = (sentence(draw, 40) for _ in range(4))
+    near = a + " Really."
+    rows = [(None, a), (None, near), (None, b), (7, c), (7, c), (7, d), (8, d), (None, c), (9, None), (9, None), (None, "")]
+    kept = similarity_join.keep_one_of_each_group(table(spark, [(*row, "s", None) for row in rows])).collect()
+    found = collections.Counter((r["doc_id"], a if r["text"] == near else r["text"]) for r in kept)
+    assert found == {(None, a): 1, (None, b): 1, (7, c): 1, (7, d): 1, (9, None): 2, (None, ""): 1}
+
+
 def test_odd_rows_in_similar_groups(spark):
     found = similarity_join.similar_groups(table(spark, ODD)).collect()
     assert sorted((str(r["doc_id"]), r["n_shingles"], str(r["component_id"])) for r in found) == [
