@@ -28,7 +28,8 @@ def quality_rules(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
 
 
 def language_id(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents close enough to one of the corpus's languages; those without letters go."""
+    """Documents close enough to one of the corpus's languages, or all if none has a language label; those
+    without letters go."""
     return language.keep_identified(docs, language.learn(docs))
 
 

@@ -16,6 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.functions import arrow_udf
 
 from fieldledger.llm.tables import documents
@@ -35,6 +36,7 @@ LEAST_CLUSTER = 0.05
 _BUCKETS = 1 << 14
 _ROUNDS = 12
 _NOT_LETTERS = re.compile(r"[\W\d_]+")
+_LETTER = re.compile(r"[^\W\d_]")
 
 
 def ngram_counts(text: str | None) -> np.ndarray | None:
@@ -152,8 +154,20 @@ def identify(text: Column, model: LanguageModel) -> Column:
     return predicted(text)
 
 
+@arrow_udf(T.BooleanType())
+def has_letters(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    """Whether each text has a letter; false for a missing one."""
+    for texts in batches:
+        yield pa.array([bool(text and _LETTER.search(text)) for text in texts.to_pylist()], pa.bool_())
+
+
 def keep_identified(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
-    """The rows whose text is close enough to one of the learned languages, with their own columns."""
+    """The rows whose text is close enough to one of the learned languages, with their own columns.
+
+    If no language was learned, because no text had a label, all rows whose text has letters stay.
+    """
+    if not model.languages:
+        return docs.filter(has_letters(F.col(text)))
     name = "identified"
     while name in docs.columns:
         name += "_"

@@ -220,6 +220,13 @@ def test_nothing_to_learn_from(spark):
     assert model.predict("any text") == ("und", 0.0, True)
 
 
+def test_texts_with_letters_stay_if_no_language_was_learned(spark):
+    docs = table(spark, [(1, "any text", "a", None), (2, "12 _ 34", "a", None), (3, None, "a", None), (4, "これ", "b", None)])
+    kept = language.keep_identified(docs, language.learn(docs))
+    assert kept.columns == docs.columns
+    assert sorted(r["doc_id"] for r in kept.collect()) == [1, 4]
+
+
 def test_scores_rest_on_exact_counts(spark, monkeypatch):
     monkeypatch.setattr(language_model, "MOST_FREQUENT_WORDS", 20)
     draw = random.Random(8)
