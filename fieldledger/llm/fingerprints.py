@@ -16,8 +16,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.functions import arrow_udf
 
+from fieldledger.llm.similarity_join import in_blocks, overlap_counter, whole_sets
 from fieldledger.llm.text_columns import as_bytes
 from fieldledger.llm.words import shingle_set
+from fieldledger.operators.common import materialize
 
 PERMUTATIONS = 128
 SHINGLE_WORDS = 5
@@ -82,26 +84,78 @@ def bands(print_column: Column, rows: int = ROWS_PER_BAND) -> Column:
         lambda i: F.xxhash64(i, F.substring(print_column, i * width + 1, F.lit(width))))
 
 
+def joining_pairs(sets: list[np.ndarray], leader: int, similarity: float) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of similar sets through which every two similar sets are joined, directly or by others."""
+    sizes = np.array([len(s) for s in sets], dtype=np.int64)
+    everyone = np.arange(len(sets))
+    overlaps = overlap_counter(sets)
+
+    def similar(rows: np.ndarray) -> np.ndarray:
+        shared = overlaps(rows, everyone)
+        return shared / (sizes[rows][:, None] + sizes - shared) >= similarity
+
+    follows = similar(np.array([leader]))[0]
+    follows[leader] = False
+    left, right = [everyone[follows]], [np.full(follows.sum(), leader)]
+    front, waiting = np.append(everyone[follows], leader), everyone[~follows & (everyone != leader)]
+    links = similar(waiting)
+    while len(waiting):
+        near = links[:, front]
+        reached = near.any(axis=1)
+        if reached.any():
+            left.append(waiting[reached])
+            right.append(front[near[reached].argmax(axis=1)])
+        else:
+            reached[0] = True
+        front, waiting, links = waiting[reached], waiting[~reached], links[~reached]
+    return np.concatenate(left), np.concatenate(right)
+
+
+def _pairs(similarity: float):
+    def pairs(_: tuple, rows: pa.Table) -> pa.Table:
+        """The joining pairs among the texts of one pair of blocks."""
+        ids = rows["set_id"].to_numpy()
+        leader = int(np.argmax(ids == rows["leader"][0].as_py()))
+        a, b = joining_pairs([np.frombuffer(s, dtype=np.uint64) for s in rows["shingles"].to_pylist()], leader, similarity)
+        return pa.table({"a": pa.array(ids[a], pa.int64()), "b": pa.array(ids[b], pa.int64())})
+    return pairs
+
+
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text",
                     similarity: float = SIMILARITY) -> DataFrame:
     """Texts that nearly repeat another one: one row per key and ``near_key``, with their ``jaccard``.
 
-    Texts with equal fingerprints form a class led by its smallest key. Within each band, classes are
-    compared with the first class of the band, so a band shared by very many texts gives as many
-    comparisons as it has members, not all pairs; candidates are verified on their whole texts. Rows
-    without a key or without words take no part; of texts with equal keys the most similar count. A pair of similarity 0.75 shares one of the 32 bands
-    with a probability above 0.9999.
+    Texts with equal fingerprints form a class led by its smallest key. All classes that share a band are
+    compared on their whole texts, in blocks of bounded size. Of a large group of similar texts not every
+    pair is returned, but enough of them to join any two similar texts, directly or through others. Rows
+    without a key or without words take no part; of texts with equal keys the most similar count. A pair of
+    similarity 0.75 shares one of the 32 bands with a probability above 0.9999.
     """
-    prints = (docs.filter(F.col(key).isNotNull() & F.col(text).rlike(r"[^\x20\x09-\x0D]"))
-              .select(F.col(key).alias("key"), fingerprint(F.col(text)).alias("print")))
-    classes = prints.groupBy("print").agg(F.min("key").alias("key"))
-    same = (prints.join(classes.withColumnRenamed("key", "near_key"), "print")
+    prints = materialize(
+        docs.filter(F.col(key).isNotNull() & F.col(text).rlike(r"[^\x20\x09-\x0D]"))
+        .select(F.col(key).alias("key"), F.xxhash64(text).alias("text_id"), fingerprint(F.col(text)).alias("print"),
+                # A text has at most one word for every two characters.
+                F.ceil((F.length(text) + 1) / 2).alias("n_shingles")))
+    classes = prints.groupBy("print").agg(F.min(F.struct("key", "text_id", "n_shingles")).alias("first")).select(
+        "print", F.xxhash64("print").alias("set_id"), "first.*")
+    same = (prints.select("key", "print").join(classes.select("print", F.col("key").alias("near_key")), "print")
             .filter("key <> near_key").select("key", "near_key"))
-    banded = classes.select("key", F.explode(bands(F.col("print"))).alias("band"))
-    first = banded.groupBy("band").agg(F.min("key").alias("near_key"), F.count("*").alias("n")).filter("n > 1")
-    near = banded.join(first, "band").filter("key <> near_key").select("key", "near_key").distinct()
+    banded = classes.select("key", "set_id", "n_shingles", F.explode(bands(F.col("print"))).alias("band"))
+    first = banded.groupBy("band").agg(
+        F.min(F.struct("key", "set_id"))["set_id"].alias("leader"), F.count("*").alias("n")).filter("n > 1")
+    members = materialize(banded.join(first, "band").select("leader", "set_id", "n_shingles").distinct())
+    shingles = (docs.select(F.col(text).alias("text"), F.xxhash64(text).alias("text_id"))
+                .join(classes.select("set_id", "text_id").join(members, "set_id", "left_semi"), "text_id")
+                .groupBy("set_id").agg(F.min("text").alias("text"))
+                .select("set_id", whole_sets(SHINGLE_WORDS)(F.col("text")).alias("shingles")))
+    pairs = (in_blocks(members).join(shingles, "set_id").groupBy("leader", "left", "right")
+             .applyInArrow(_pairs(similarity), "a bigint, b bigint").distinct())
+    near = (pairs.join(classes.select(F.col("set_id").alias("a"), F.col("key").alias("a_key")), "a")
+            .join(classes.select(F.col("set_id").alias("b"), F.col("key").alias("b_key")), "b")
+            .filter("a_key <> b_key")
+            .select(F.greatest("a_key", "b_key").alias("key"), F.least("a_key", "b_key").alias("near_key")))
     texts = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
-    verified = (same.union(near)
+    verified = (same.union(near).distinct()
                 .join(texts, "key")
                 .join(texts.select(F.col("key").alias("near_key"), F.col("text").alias("near_text")), "near_key")
                 .groupBy("key", "near_key").agg(F.max(jaccard("text", "near_text")).alias("jaccard")))

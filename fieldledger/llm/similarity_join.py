@@ -16,7 +16,7 @@ groups, not all pairs.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -58,7 +58,7 @@ def _described(words: int):
     return describe
 
 
-def _shingles(words: int):
+def whole_sets(words: int):
     @arrow_udf("binary")
     def shingles(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         """Each text's whole shingle set."""
@@ -72,10 +72,10 @@ def _linked(shared: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarr
     return 100 * shared >= SIMILARITY_PERCENT * (left + right - shared)
 
 
-def group_similar(sets: list[np.ndarray], leader: int) -> np.ndarray:
-    """For each set, the number of a set of its group; equal numbers mean joined by links."""
-    sizes = np.array([len(s) for s in sets], dtype=np.int64)
-    owner = np.repeat(np.arange(len(sets)), sizes)
+def overlap_counter(sets: list[np.ndarray]) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
+    """A function that counts what the sets at some places share with those at others. Shingles that only
+    one set has are left out, so a set's overlap with itself may be less than its size."""
+    owner = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
     _, element, times = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
     useful = times[element] > 1
     column = (np.cumsum(times > 1) - 1)[element[useful]]
@@ -89,7 +89,13 @@ def group_similar(sets: list[np.ndarray], leader: int) -> np.ndarray:
             has[owner[here], column[here] - start] = 1
             total += (has[rows] @ has[others].T).astype(np.int64)
         return total
+    return overlaps
+
 
+def group_similar(sets: list[np.ndarray], leader: int) -> np.ndarray:
+    """For each set, the number of a set of its group; equal numbers mean joined by links."""
+    sizes = np.array([len(s) for s in sets], dtype=np.int64)
+    overlaps = overlap_counter(sets)
     everyone = np.arange(len(sets))
     group = everyone.copy()
     with_leader = overlaps(np.array([leader]), everyone)[0]
@@ -150,7 +156,7 @@ def _members(classes: DataFrame) -> DataFrame:
     return lists.join(leaders, "shingle").select("leader", "set_id", "n_shingles").distinct()
 
 
-def _in_blocks(members: DataFrame) -> DataFrame:
+def in_blocks(members: DataFrame) -> DataFrame:
     """Add the block pair ``left``, ``right`` in which each member is compared. Every two members of a
     list meet in one pair at least, and the leader is in all."""
     sizes = members.groupBy("leader").agg(F.greatest(
@@ -180,8 +186,8 @@ def _grouped(docs: DataFrame, key: str, text: str, words: int) -> DataFrame:
     shingles = (docs.select(F.col(text).alias("text"), F.xxhash64(text).alias("text_id"))
                 .join(bounded_broadcast(wanted), "text_id")
                 .groupBy("set_id").agg(F.min("text").alias("text"))
-                .select("set_id", _shingles(words)(F.col("text")).alias("shingles")))
-    links = (_in_blocks(members).join(shingles, "set_id").groupBy("leader", "left", "right")
+                .select("set_id", whole_sets(words)(F.col("text")).alias("shingles")))
+    links = (in_blocks(members).join(shingles, "set_id").groupBy("leader", "left", "right")
              .applyInArrow(_group_links, "a bigint, b bigint"))
     labels = connected_components(links)
     labelled = classes.join(labels, F.col("set_id") == F.col("node"), "left").select(

@@ -288,6 +288,26 @@ def test_near_duplicates_are_verified(spark):
     assert all({r["doc_id"], r["near_key"]} <= {1, 2, 3} and r["jaccard"] >= 0.75 for r in found)
 
 
+def test_near_duplicates_in_a_family_with_unlike_lowest_keys(spark):
+    """Every part of the last two texts also stands in texts with lower keys that are less similar."""
+    draw = random.Random(15)
+    parts = [[" ".join(f"{kind}{slot}x{n}" for n in range(20)) for kind in "ab"] for slot in range(20)]
+    rows = []
+    for n in range(100):
+        other = draw.sample(range(20), 4)
+        rows.append((n, " ".join(part[slot in other] for slot, part in enumerate(parts))))
+    whole = " ".join(part[0] for part in parts)
+    rows += [(200, whole), (201, whole + " more")]
+    found = fingerprints.near_duplicates(table(spark, [(*row, None, None) for row in rows])).collect()
+    group = {n: n for n, _ in rows}
+    for row in found:
+        assert row["jaccard"] >= 0.75
+        a, b = sorted((group[row["doc_id"]], group[row["near_key"]]))
+        group = {n: a if g == b else g for n, g in group.items()}
+    assert (201, 200) in {(r["doc_id"], r["near_key"]) for r in found}
+    assert group == {n: least for n, (_, least) in components(rows).items()}
+
+
 def test_url_rules_equal_a_search_through_all_rules(spark):
     draw = random.Random(12)
     hosts = ["com", "example.com", "www.example.com", "a.b.example.com", "net", "x.net", "exmple.com", "org"]
