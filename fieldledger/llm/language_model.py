@@ -3,8 +3,9 @@
 The counts of all words and word pairs of a corpus are far larger than a worker's memory. The filter
 keeps each count on a logarithmic scale: an item counted c times is entered once for every step of
 the scale up to c, together with the step's number. Asking for one step after another until one is
-missing gives the count back to within its step. The filter takes about ten bits an entry, has a fixed
-largest size, and is broadcast; smoothed probabilities follow from the counts it returns.
+missing gives the count back to within its step. The filter takes about ten bits an entry and grows with
+the corpus. A small one is broadcast; the parts of a large one stay in a table, and what the texts ask is
+sent to them. Smoothed probabilities follow from the counts it returns.
 
 Exact word counts serve the plain unigram score that the model is compared with. Words that make up a
 notable part of the corpus are few by definition and are looked up in the worker; all others are joined.
@@ -18,6 +19,7 @@ from math import log10
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,9 +28,8 @@ from fieldledger.llm.text_columns import as_bytes
 from fieldledger.llm.words import mix, ngram_hashes, split_words, word_hashes
 from fieldledger.operators.common import materialize
 
-# Word pairs that occur only once say little and are most of all pairs; they are not entered.
-LEAST_PAIR_COUNT = 2
-MOST_FILTER_BYTES = 1 << 28
+# A larger filter is not broadcast but asked part by part, with the same results.
+MOST_BROADCAST_BYTES = 1 << 27
 # At most this many words can each make up more than its inverse of the corpus.
 MOST_FREQUENT_WORDS = 1 << 21
 
@@ -46,6 +47,8 @@ _WORD, _PAIR = np.uint64(0), np.uint64(1 << 40)
 # Weights of the word pair against the single word, each tried for a whole text.
 _PAIR_WEIGHTS = (0.02, 0.4, 0.9)
 _DISCOUNT = 0.5
+_NO_ANSWERS = pa.table({"dealt": pa.array([], pa.int64()), "kind": pa.array([], pa.int64()),
+                        "hashes": pa.array([], pa.binary()), "counts": pa.array([], pa.binary())})
 # No word holds white space, so the end of a text has a token of its own.
 _END = b"\n"
 
@@ -87,10 +90,10 @@ def _steps(counts: np.ndarray) -> np.ndarray:
     return 1 + np.floor(np.log(counts) / np.log(_SCALE) + 1e-9).astype(np.int64)
 
 
-def build_filter(keys: np.ndarray, counts: np.ndarray, most_bytes: int) -> np.ndarray:
+def build_filter(keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """The bits of one part of the filter, packed into bytes."""
     steps = _steps(counts) if len(counts) else np.zeros(0, dtype=np.int64)
-    size = min(8 * most_bytes, max(64, int(steps.sum()) * _BITS_PER_ENTRY) + 7 & ~7)
+    size = max(64, int(steps.sum()) * _BITS_PER_ENTRY) + 7 & ~7
     bits = np.zeros(size, dtype=bool)
     for step in range(1, int(steps.max(initial=0)) + 1):
         for place in _places(keys[steps >= step], step, np.uint64(size)):
@@ -185,24 +188,20 @@ def _count(parts: int):
     return counted
 
 
-def _merge(least_pair_count: int, most_bytes: int):
+def _merge(key: tuple, rows: pa.Table) -> pa.Table:
     """One part of the filter, and the exact counts of its words."""
-    def merged(key: tuple, rows: pa.Table) -> pa.Table:
-        def joined(name: str) -> bytes:
-            return b"".join(rows[name].to_pylist())
-        words, counts = _summed(np.frombuffer(joined("words"), np.uint64), np.frombuffer(joined("word_counts"), np.int64))
-        single = _long(joined("pairs"))
-        pairs, n_pairs = _summed(
-            np.concatenate([single, _long(joined("more_pairs"))]),
-            np.concatenate([np.ones(len(single), np.int64), np.frombuffer(joined("more_counts"), np.int64)]))
-        entered = n_pairs >= least_pair_count
-        bits = build_filter(np.concatenate([words & _KEY | _WORD, pairs[entered] | _PAIR]),
-                            np.concatenate([counts, n_pairs[entered]]), most_bytes)
-        return pa.table({
-            "part": pa.array([key[0].as_py()], pa.int32()), "bits": pa.array([bits.tobytes()], pa.binary()),
-            "n_words": pa.array([len(words)], pa.int64()), "n_tokens": pa.array([int(counts.sum())], pa.int64()),
-            "words": pa.array([words.tobytes()], pa.binary()), "counts": pa.array([counts.tobytes()], pa.binary())})
-    return merged
+    def joined(name: str) -> bytes:
+        return b"".join(rows[name].to_pylist())
+    words, counts = _summed(np.frombuffer(joined("words"), np.uint64), np.frombuffer(joined("word_counts"), np.int64))
+    single = _long(joined("pairs"))
+    pairs, n_pairs = _summed(
+        np.concatenate([single, _long(joined("more_pairs"))]),
+        np.concatenate([np.ones(len(single), np.int64), np.frombuffer(joined("more_counts"), np.int64)]))
+    bits = build_filter(np.concatenate([words & _KEY | _WORD, pairs | _PAIR]), np.concatenate([counts, n_pairs]))
+    return pa.table({
+        "part": pa.array([key[0].as_py()], pa.int32()), "bits": pa.array([bits.tobytes()], pa.binary()),
+        "n_words": pa.array([len(words)], pa.int64()), "n_tokens": pa.array([int(counts.sum())], pa.int64()),
+        "words": pa.array([words.tobytes()], pa.binary()), "counts": pa.array([counts.tobytes()], pa.binary())})
 
 
 def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -214,19 +213,29 @@ def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The filter, exact totals, and the exact counts of all words as a table (word, n)."""
+    """The filter, exact totals, and the exact counts of all words as a table (word, n). ``filter`` is missing
+    if it is too large to broadcast; ``bits`` has its ``n_parts`` parts as a table (part, bits)."""
 
-    filter: CountFilter
+    filter: CountFilter | None
+    bits: DataFrame
+    n_parts: int
     n_tokens: int
     n_words: int
     words: DataFrame
 
-    def log_probabilities(self, texts: list[bytes | None]) -> np.ndarray:
-        """Decimal logarithm of the probability of each text."""
-        return _log_probabilities(self.filter, self.n_tokens, self.n_words, *_tokens(texts))
 
+@dataclass(frozen=True)
+class Answers:
+    """Counts that the filter gave for some words and pairs: by kind, their sorted hashes and the counts."""
+
+    known: dict[int, tuple[np.ndarray, np.ndarray]]
+
+    def counts(self, hashes: np.ndarray, kind: np.uint64) -> np.ndarray:
+        known, counts = self.known[int(kind)]
+        return counts[np.searchsorted(known, hashes)]
 
-def _log_probabilities(counts: CountFilter, n_tokens: int, n_words: int, tokens: np.ndarray, pairs: np.ndarray,
+
+def _log_probabilities(counts: CountFilter | Answers, n_tokens: int, n_words: int, tokens: np.ndarray, pairs: np.ndarray,
                        starts: np.ndarray) -> np.ndarray:
     """A token's probability mixes its share after the token before it with its share of all tokens. Each known
     word gives up half a count, which unknown words get together. The weight of the pair suits copied and new
@@ -247,24 +256,67 @@ def _log_probabilities(counts: CountFilter, n_tokens: int, n_words: int, tokens:
     return np.minimum(0.0, best + np.log10(np.mean(10.0 ** (by_weight - best), axis=0)))
 
 
-def learn(docs: DataFrame, text: str = "text", least_pair_count: int = LEAST_PAIR_COUNT,
-          most_filter_bytes: int = MOST_FILTER_BYTES) -> LanguageModel:
-    """Count every word and pair of all texts and put the counts into a filter.
-
-    The filter grows with the corpus up to ``most_filter_bytes``; beyond that its false finds grow.
-    """
+def learn(docs: DataFrame, text: str = "text", most_broadcast_bytes: int = MOST_BROADCAST_BYTES) -> LanguageModel:
+    """Count every word and pair of all texts and put the counts into a filter that grows with them."""
     parts = max(_LEAST_PARTS, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     merged = materialize(
         docs.select(F.col(text).alias("text")).mapInArrow(_count(parts), _COUNTED)
         .groupBy("part").applyInArrow(
-            _merge(least_pair_count, most_filter_bytes // parts),
-            "part int, bits binary, n_words bigint, n_tokens bigint, words binary, counts binary"))
-    rows = merged.select("part", "bits", "n_words", "n_tokens").collect()
-    by_part = {row["part"]: bytes(row["bits"]) for row in rows}
-    return LanguageModel(
-        CountFilter.of([by_part.get(part, bytes(8)) for part in range(parts)]),
-        sum(row["n_tokens"] for row in rows), sum(row["n_words"] for row in rows),
-        merged.select("words", "counts").mapInArrow(_word_counts, "word bigint, n bigint"))
+            _merge, "part int, bits binary, n_words bigint, n_tokens bigint, words binary, counts binary"))
+    size, n_words, n_tokens = (x or 0 for x in merged.agg(
+        F.sum(F.octet_length("bits")), F.sum("n_words"), F.sum("n_tokens")).first())
+    bits, whole = merged.select("part", "bits"), None
+    if size <= most_broadcast_bytes:
+        by_part = {row["part"]: bytes(row["bits"]) for row in bits.collect()}
+        whole = CountFilter.of([by_part.get(part, bytes(8)) for part in range(parts)])
+    return LanguageModel(whole, bits, parts, n_tokens, n_words,
+                         merged.select("words", "counts").mapInArrow(_word_counts, "word bigint, n bigint"))
+
+
+def _scores_by_part(docs: DataFrame, model: LanguageModel, text: str) -> DataFrame:
+    """``text_id`` and ``score`` of every distinct text, with a filter that stays in its table.
+
+    Texts are dealt into groups of about ``_COUNTED_BYTES``. Each group asks every part once for its distinct
+    words and pairs, and is scored when the answers have come back.
+    """
+    n_parts, n_tokens, n_words = model.n_parts, model.n_tokens, model.n_words
+    texts = docs.select(F.col(text).alias("text"), F.xxhash64(text).alias("text_id")).groupBy("text_id").agg(
+        F.min("text").alias("text"))
+    groups = 1 + (docs.agg(F.sum(F.octet_length(text))).first()[0] or 0) // _COUNTED_BYTES
+    texts = texts.withColumn("dealt", F.pmod(F.xxhash64("text_id"), F.lit(groups)))
+
+    def questions(key: tuple, rows: pa.Table) -> pa.Table:
+        tokens, pairs, _ = _tokens(as_bytes(rows["text"]))
+        out = []
+        for kind, hashes in ((_WORD, np.unique(tokens)), (_PAIR, np.unique(pairs))):
+            own = _part(hashes, n_parts)
+            ends = np.cumsum(np.bincount(own, minlength=n_parts))[:-1]
+            out += [(key[0].as_py(), part, int(kind), asked.tobytes())
+                    for part, asked in enumerate(np.split(hashes[np.argsort(own, kind="stable")], ends)) if len(asked)]
+        return pa.table([pa.array(column, kind) for column, kind in zip(
+            zip(*out), (pa.int64(), pa.int32(), pa.int64(), pa.binary()))], names=["dealt", "part", "kind", "hashes"])
+
+    def answered(asked: pa.Table, part: pa.Table) -> pa.Table:
+        own = CountFilter.of([part["bits"][0].as_py() if len(part) else bytes(8)])
+        counts = [own.counts(np.frombuffer(hashes, np.uint64), np.uint64(kind)).tobytes()
+                  for kind, hashes in zip(asked["kind"].to_pylist(), asked["hashes"].to_pylist())]
+        return asked.select(["dealt", "kind", "hashes"]).append_column("counts", pa.array(counts, pa.binary()))
+
+    def scored(rows: pa.Table, answers: pa.Table) -> pa.Table:
+        known = {}
+        for kind in (int(_WORD), int(_PAIR)):
+            own = answers.filter(pc.equal(answers["kind"], kind))
+            hashes = np.frombuffer(b"".join(own["hashes"].to_pylist()), np.uint64)
+            order = np.argsort(hashes)
+            known[kind] = hashes[order], np.frombuffer(b"".join(own["counts"].to_pylist()), np.float64)[order]
+        scores = _log_probabilities(Answers(known), n_tokens, n_words, *_tokens(as_bytes(rows["text"])))
+        return pa.table({"text_id": rows["text_id"], "score": pa.array(scores, pa.float64())})
+
+    asked = texts.groupBy("dealt").applyInArrow(questions, "dealt bigint, part int, kind bigint, hashes binary")
+    answers = asked.groupBy("part").cogroup(model.bits.groupBy("part")).applyInArrow(
+        lambda left, right: answered(left, right) if len(left) else _NO_ANSWERS,
+        "dealt bigint, kind bigint, hashes binary, counts binary")
+    return texts.groupBy("dealt").cogroup(answers.groupBy("dealt")).applyInArrow(scored, "text_id bigint, score double")
 
 
 def score(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
@@ -292,20 +344,24 @@ def score(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataFram
             known = words[place] == ids if len(words) else np.zeros(len(ids), dtype=bool)
             logs = np.where(known, np.log10((times[place] if len(words) else 0) + 1.0), 0.0)
             offsets = np.concatenate(([0], np.cumsum(np.add.reduceat(~known, starts, dtype=np.int64))))
+            scores = (np.zeros(len(starts)) if counts is None
+                      else _log_probabilities(counts, n_tokens, n_words, tokens, pairs, starts))
             yield pa.RecordBatch.from_arrays([
-                batch.column(0), pa.array(lengths, pa.int64()),
+                batch.column(0), batch.column(2), pa.array(lengths, pa.int64()),
                 pa.array(np.add.reduceat(known, starts, dtype=np.int64), pa.int64()),
                 pa.array(np.add.reduceat(logs, starts), pa.float64()),
-                pa.array(_log_probabilities(counts, n_tokens, n_words, tokens, pairs, starts), pa.float64()),
+                pa.array(scores, pa.float64()),
                 pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(ids[~known], pa.int64()))],
-                names=["row", "n_tokens", "known", "logs", "score", "rare"])
+                names=["row", "text_id", "n_tokens", "known", "logs", "score", "rare"])
 
     row = F.struct(*[F.col(c) for c in docs.columns if c != text])
-    rows = docs.select(row.alias("row"), F.col(text).alias("text"))
+    rows = docs.select(row.alias("row"), F.col(text).alias("text"), F.xxhash64(text).alias("text_id"))
     kind = rows.schema["row"].dataType.simpleString()
     first = materialize(rows.mapInArrow(
-        scored, f"row {kind}, n_tokens bigint, known bigint, logs double, score double, rare array<bigint>")
+        scored, f"row {kind}, text_id bigint, n_tokens bigint, known bigint, logs double, score double, rare array<bigint>")
         .withColumn("number", F.monotonically_increasing_id()))
+    if model.filter is None:
+        first = first.drop("score").join(_scores_by_part(docs, model, text), "text_id")
     # A rare word is by definition on few rows, so this join has no hot keys.
     rare = (first.select("number", F.explode("rare").alias("word")).join(model.words, "word")
             .groupBy("number").agg(F.count("*").alias("more_known"), F.sum(F.log10(F.col("n") + 1.0)).alias("more_logs")))

@@ -253,7 +253,7 @@ def test_filter_gives_counts_back_within_a_step():
     draw = np.random.default_rng(9)
     hashes = draw.integers(0, 1 << 63, 5000).astype(np.uint64)
     counts = np.minimum(draw.geometric(0.3, 5000) ** 3, 10_000)
-    bits = language_model.build_filter(hashes & language_model._KEY, counts, 1 << 20)
+    bits = language_model.build_filter(hashes & language_model._KEY, counts)
     known = language_model.CountFilter.of([bits.tobytes()])
     found = known.counts(hashes, language_model._WORD)
     assert np.mean((found >= counts / 1.5) & (found <= counts * 1.5)) > 0.97
@@ -261,6 +261,23 @@ def test_filter_gives_counts_back_within_a_step():
     assert np.mean(missing > 0) < 0.03
 
 
+def test_pairs_seen_once_count_and_large_filters_stay_in_a_table(spark, monkeypatch):
+    monkeypatch.setattr(language_model, "_COUNTED_BYTES", 2000)
+    draw = random.Random(16)
+    words = [f"{word}{n}" for n in range(20) for word in WORDS]
+    once = " ".join(draw.sample(words, len(words)))
+    train = table(spark, [(1, once, None, None), (2, " ".join(sorted(words)), None, None)])
+    mixed = " ".join(draw.sample(words, len(words)))
+    docs = table(spark, [(n, t, None, None) for n, t in enumerate([once, once, mixed, None, "", "unheard of", *words[:40]])])
+    found = []
+    for most in (1 << 20, 0):
+        model = language_model.learn(train, most_broadcast_bytes=most)
+        assert (model.filter is None) == (most == 0)
+        found.append({r["row"]["doc_id"]: r["score"] for r in language_model.score(docs, model).collect()})
+    assert found[0][0] > found[0][2] / 2
+    assert len(found[1]) == 46 and found[1] == pytest.approx(found[0])
+
+
 def test_no_texts_to_score_or_learn_from(spark):
     model = language_model.learn(table(spark, []))
     assert language_model.score(table(spark, [(1, "a b", None, None)]), model).first()["n_known"] == 0
