@@ -23,6 +23,8 @@ from fieldledger.operators.common import materialize
 # A line of at least so many words on at least so many sites is boilerplate.
 LEAST_SITES = 5
 LEAST_WORDS = 3
+# Scripts without spaces between words: so many of their letters count as enough words.
+LEAST_UNSPACED_LETTERS = 6
 
 # The sketches have a standard error of 1.6 %; estimates within 10 % of the limit, and at least one
 # site from it, are counted exactly.
@@ -47,7 +49,10 @@ def _lines(texts: DataFrame, *others: str) -> DataFrame:
     """One row per line of ``text`` that has enough words: its place and the hash of its trimmed text."""
     lines = texts.select(*others, F.posexplode(F.split("text", "\n")).alias("place", "line"))
     enough = rf"(?:[^\x20\x09-\x0D]+[\x20\x09-\x0D]+){{{LEAST_WORDS - 1}}}[^\x20\x09-\x0D]"
-    return lines.filter(F.col("line").rlike(enough)).select(*others, "place", F.xxhash64(F.trim("line")).alias("line"))
+    scripts = "".join(rf"\p{{Is{s}}}" for s in ("Han", "Hiragana", "Katakana", "Thai", "Lao", "Khmer", "Myanmar"))
+    letter = rf"[\p{{L}}&&[{scripts}]]"
+    unspaced = rf"{letter}(?:[\P{{L}}[^{scripts}]]*+{letter}){{{LEAST_UNSPACED_LETTERS - 1}}}"
+    return lines.filter(F.col("line").rlike(enough) | F.col("line").rlike(unspaced)).select(*others, "place", F.xxhash64(F.trim("line")).alias("line"))
 
 
 def boilerplate(docs: DataFrame, key: str = "doc_id", text: str = "text", site: str = "source",

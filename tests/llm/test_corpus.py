@@ -142,6 +142,13 @@ def test_lines_on_many_sites_stay_once(spark):
         assert row["removed_lines"] == len(lines) - len(kept)
 
 
+def test_lines_without_spaces_are_boilerplate_too(spark):
+    common, short = ["版权所有，保留所有权利。", "すべての権利を保有します", "สงวนลิขสิทธิ์ทุกประการ"], ["你好。", "And."]
+    rows = [(n, "\n".join([*common, *short]), f"site{n}", None) for n in range(6)]
+    found = {r["doc_id"]: r["text"] for r in line_dedup.remove_boilerplate(table(spark, rows)).collect()}
+    assert found == {n: rows[0][1] if n == 0 else "\n".join(short) for n in range(6)}
+
+
 def test_near_limit_spread_is_exact(spark):
     """One line on just as many sites as the limit asks for, and one on a site fewer."""
     rows = [(n, "This one is everywhere." + ("\nThis one is almost everywhere." if n else ""), f"site{n}", None)
