@@ -10,7 +10,6 @@ model, and decoding looks up the bytes of each id.
 from __future__ import annotations
 
 import base64
-import functools
 import re
 import struct
 from collections.abc import Iterator
@@ -25,6 +24,7 @@ from pyspark.sql.functions import arrow_udf
 
 from fieldledger.llm.tables import documents, tokenizer_file
 from fieldledger.llm.text_columns import int_lists
+from fieldledger.llm.worker_memory import LONGEST_REMEMBERED, release_buffers, remembered
 
 # Parts of a text that are encoded separately: contractions, words, numbers and other signs, each
 # with the space before it, and white space.
@@ -82,6 +82,11 @@ def serialize_model(ranked: list[bytes]) -> bytes:
     return out + _field(2, trainer) + _field(3, normalizer)
 
 
+def joined(tokens: list[bytes], ids: list[int] | None) -> bytes | None:
+    """The bytes that ids stand for."""
+    return None if ids is None else b"".join(map(tokens.__getitem__, ids))
+
+
 class ByteBpe(dict):
     """Maps a stretch of text to its ids, as little-endian 32-bit integers."""
 
@@ -99,22 +104,13 @@ class ByteBpe(dict):
     def __missing__(self, stretch: str) -> bytes:
         ids = [i for part in self._parts(stretch) for i in self._part_ids(part.encode())]
         found = np.array(ids, dtype="<i4").tobytes()
-        if len(self) < _REMEMBERED:
+        if len(stretch) <= LONGEST_REMEMBERED and len(self) < _REMEMBERED:
             self[stretch] = found
         return found
 
     def encode(self, text: str | None) -> bytes:
         return b"".join(map(self.__getitem__, stretches(text))) if text else b""
 
-    def decode(self, ids: list[int] | None) -> bytes | None:
-        return None if ids is None else b"".join(map(self.tokens.__getitem__, ids))
-
-
-@functools.lru_cache(maxsize=2)
-def _codec(rank_file: str, pattern: str = SPLIT_PATTERN) -> ByteBpe:
-    """Kept by a worker from one task to the next."""
-    return ByteBpe(rank_file, pattern)
-
 
 def encode(text: Column, rank_file: str, pattern: str = SPLIT_PATTERN) -> Column:
     """Token ids of each whole text, an empty list for a missing or empty one.
@@ -124,7 +120,7 @@ def encode(text: Column, rank_file: str, pattern: str = SPLIT_PATTERN) -> Column
     """
     @arrow_udf("array<int>")
     def ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        codec = _codec(rank_file, pattern)
+        codec = remembered(ByteBpe, rank_file, pattern)
         for texts in batches:
             yield int_lists([codec.encode(t) for t in texts.to_pylist()])
 
@@ -136,20 +132,39 @@ def decode(ids: Column, rank_file: str) -> Column:
     is an error."""
     @arrow_udf("binary")
     def data(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        codec = _codec(rank_file)
+        tokens = remembered(read_ranks, rank_file)
         for lists in batches:
-            yield pa.array([codec.decode(x) for x in lists.to_pylist()], pa.binary())
+            yield pa.array([joined(tokens, x) for x in lists.to_pylist()], pa.binary())
 
     return data(ids)
 
 
+def round_trip(text: Column, rank_file: str, pattern: str = SPLIT_PATTERN) -> Column:
+    """For each whole text the number of its ids, ``ids`` as text (decimal, joined by commas), and ``decoded``,
+    the bytes that these ids stand for: a check of a vocabulary on a corpus in one pass. A missing text
+    counts as empty."""
+    @arrow_udf("struct<n_tokens: bigint, ids: string, decoded: binary>")
+    def checked(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        codec = remembered(ByteBpe, rank_file, pattern)
+        for texts in batches:
+            sizes, written, decoded = [], [], []
+            for t in texts:
+                ids = np.frombuffer(codec.encode(t.as_py()), dtype="<i4").tolist()
+                sizes.append(len(ids))
+                written.append(",".join(map(str, ids)))
+                decoded.append(joined(codec.tokens, ids))
+            yield pa.StructArray.from_arrays(
+                [pa.array(sizes, pa.int64()), pa.array(written, pa.string()), pa.array(decoded, pa.binary())],
+                ["n_tokens", "ids", "decoded"])
+            release_buffers()
+
+    return checked(text)
+
+
 def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number and digest of every document's ids, and the digest of the bytes they decode to."""
-    ranks = tokenizer_file("byte_bpe_multi_50k.tiktoken")
-    docs: DataFrame = documents(spark, data_dir).select("doc_id", encode(F.col("text"), ranks).alias("ids"))
+    checked = round_trip(F.col("text"), tokenizer_file("byte_bpe_multi_50k.tiktoken"))
+    docs = documents(spark, data_dir).select("doc_id", checked.alias("checked"))
     return docs.select(
-        "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
-        F.sha2(decode(F.col("ids"), ranks), 256).alias("decoded_sha256"),
-    )
+        "doc_id", "checked.n_tokens", F.sha2(F.col("checked.ids").cast("binary"), 256).alias("ids_sha256"),
+        F.sha2("checked.decoded", 256).alias("decoded_sha256"))

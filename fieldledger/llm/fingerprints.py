@@ -44,24 +44,30 @@ def signature(shingles: np.ndarray) -> np.ndarray:
     return least
 
 
+def text_fingerprint(text: bytes | None) -> str:
+    """Fingerprint of a whole UTF-8 text in hexadecimal."""
+    return (signature(shingle_set(text, SHINGLE_WORDS)) >> np.uint32(16)).astype(">u2").tobytes().hex()
+
+
+def agreement(a: str, b: str) -> float:
+    """Share of equal positions of two fingerprints, from 0 to 1."""
+    return float((np.frombuffer(a.encode(), f"S{DIGITS}") == np.frombuffer(b.encode(), f"S{DIGITS}")).mean())
+
+
 @arrow_udf(T.StringType())
 def fingerprint(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
     """Fingerprint of each whole text in hexadecimal; equal texts have equal ones. Missing, empty and
     white-space texts share one fingerprint. Texts of under five words count as one shingle."""
     for texts in batches:
-        yield pa.array([(signature(shingle_set(t, SHINGLE_WORDS)) >> np.uint32(16)).astype(">u2").tobytes().hex()
-                        for t in as_bytes(texts)], pa.string())
+        yield pa.array([text_fingerprint(t) for t in as_bytes(texts)], pa.string())
 
 
 @arrow_udf(T.DoubleType())
 def likeness(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
     """Share of equal positions of two fingerprints, from 0 to 1; NULL if either is missing."""
     for pairs in batches:
-        left, right = (as_bytes(side) for side in pairs)
-        yield pa.array([
-            None if a is None or b is None else
-            float((np.frombuffer(a, f"S{DIGITS}") == np.frombuffer(b, f"S{DIGITS}")).mean())
-            for a, b in zip(left, right)], pa.float64())
+        left, right = (side.to_pylist() for side in pairs)
+        yield pa.array([None if a is None or b is None else agreement(a, b) for a, b in zip(left, right)], pa.float64())
 
 
 @arrow_udf(T.DoubleType())

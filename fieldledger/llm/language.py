@@ -8,12 +8,12 @@ Texts much further from every centroid than the labelled ones were from theirs a
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -35,8 +35,10 @@ LEAST_CLUSTER = 0.05
 
 _BUCKETS = 1 << 14
 _ROUNDS = 12
-_NOT_LETTERS = re.compile(r"[\W\d_]+")
-_LETTER = re.compile(r"[^\W\d_]")
+_NOT_LETTERS = regex.compile(r"\P{L}+")
+_LETTER = regex.compile(r"\p{L}")
+# The counts of one text as they are kept while fitting: the buckets that occur, and how often.
+_COUNTED = np.dtype([("bucket", "<u2"), ("count", "<u4")])
 
 
 def ngram_counts(text: str | None) -> np.ndarray | None:
@@ -55,6 +57,23 @@ def ngram_counts(text: str | None) -> np.ndarray | None:
     return counts
 
 
+def packed_counts(text: str | None) -> bytes | None:
+    """``ngram_counts`` without the zeros; at most 98 kB, however long the text is."""
+    counts = ngram_counts(text)
+    if counts is None:
+        return None
+    found = np.flatnonzero(counts)
+    out = np.empty(len(found), dtype=_COUNTED)
+    out["bucket"], out["count"] = found, counts[found]
+    return out.tobytes()
+
+
+@arrow_udf(T.BinaryType())
+def _packed(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    for texts in batches:
+        yield pa.array([packed_counts(t.as_py()) for t in texts], pa.binary())
+
+
 def _unit(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.maximum(np.linalg.norm(vectors, axis=-1, keepdims=True), 1e-12)
 
@@ -100,17 +119,23 @@ class LanguageModel:
         return self.languages[self.owner[best]], score, score < self.least_cosine
 
 
-def fit(texts: list[str], languages: list[str], centroids: int = CENTROIDS) -> LanguageModel:
-    """Fit the classifier on labelled texts; those without letters teach nothing."""
-    counted = [(lang, c) for lang, t in zip(languages, texts) if (c := ngram_counts(t)) is not None]
+def fit(texts: list[bytes | None], languages: list[str], centroids: int = CENTROIDS) -> LanguageModel:
+    """Fit the classifier on labelled texts, given as their packed counts; those without letters teach nothing."""
+    counted = [(lang, np.frombuffer(t, _COUNTED)) for lang, t in zip(languages, texts) if t is not None]
     if not counted:
         return LanguageModel((), np.empty(0, int), np.empty((0, _BUCKETS)), np.ones(_BUCKETS, np.float32), 0.0)
-    seen = sum((c > 0).astype(np.int64) for _, c in counted)
+    seen = np.zeros(_BUCKETS, dtype=np.int64)
+    for _, c in counted:
+        seen[c["bucket"]] += 1
     weights = np.log((1 + len(counted)) / (1 + seen)).astype(np.float32) + np.float32(1)
     names = tuple(sorted({lang for lang, _ in counted}))
     centers, owner, cosines = [], [], []
     for i, name in enumerate(names):
-        own = _unit(np.log1p(np.stack([c for lang, c in counted if lang == name])).astype(np.float32) * weights)
+        taught = [c for lang, c in counted if lang == name]
+        own = np.zeros((len(taught), _BUCKETS), dtype=np.float32)
+        for row, c in zip(own, taught):
+            row[c["bucket"]] = np.log1p(c["count"])
+        own = _unit(own * weights)
         found = _centroids(own, centroids)
         centers.append(found)
         owner += [i] * len(found)
@@ -133,8 +158,9 @@ def learn(labelled: DataFrame, text: str = "text", lang: str = "lang", per_langu
     chosen = (hashed.distinct().withColumn("place", place).filter(F.col("place") <= per_language)
               .orderBy("place", "lang").limit(most_rows).select("lang", "order"))
     sample = (rows.withColumn("order", F.xxhash64("text")).join(F.broadcast(chosen), ["lang", "order"])
-              .groupBy("lang", "order").agg(F.first("text").alias("text")).orderBy("order", "lang").collect())
-    return fit([r["text"] for r in sample], [r["lang"] for r in sample])
+              .groupBy("lang", "order").agg(F.first("text").alias("text"))
+              .select("order", "lang", _packed("text").alias("counts")).orderBy("order", "lang").collect())
+    return fit([r["counts"] for r in sample], [r["lang"] for r in sample])
 
 
 def identify(text: Column, model: LanguageModel) -> Column:

@@ -9,13 +9,8 @@ all others go, so nothing is lost from the corpus.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.functions import arrow_udf
 
 from fieldledger.llm.tables import documents
 from fieldledger.operators.common import materialize
@@ -32,17 +27,10 @@ _SKETCH_BITS = 12
 _MARGIN = 0.1
 
 
-@arrow_udf(T.StringType())
-def without_lines(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-    """Each text without the lines at the given places, counted from 0."""
-    for texts, places in batches:
-        out = []
-        for text, at in zip(texts.to_pylist(), places.to_pylist()):
-            if text is not None and at:
-                gone = set(at)
-                text = "\n".join([line for i, line in enumerate(text.split("\n")) if i not in gone])
-            out.append(text)
-        yield pa.array(out, pa.string())
+def without_lines(text: Column, places: Column) -> Column:
+    """The text without the lines at the given places, counted from 0."""
+    left = F.filter(F.split(text, "\n"), lambda line, i: ~F.array_contains(places, i))
+    return F.when(F.size(places) > 0, F.array_join(left, "\n")).otherwise(text)
 
 
 def _lines(texts: DataFrame, *others: str) -> DataFrame:
@@ -52,7 +40,8 @@ def _lines(texts: DataFrame, *others: str) -> DataFrame:
     scripts = "".join(rf"\p{{Is{s}}}" for s in ("Han", "Hiragana", "Katakana", "Thai", "Lao", "Khmer", "Myanmar"))
     letter = rf"[\p{{L}}&&[{scripts}]]"
     unspaced = rf"{letter}(?:[\P{{L}}[^{scripts}]]*+{letter}){{{LEAST_UNSPACED_LETTERS - 1}}}"
-    return lines.filter(F.col("line").rlike(enough) | F.col("line").rlike(unspaced)).select(*others, "place", F.xxhash64(F.trim("line")).alias("line"))
+    return lines.filter(F.col("line").rlike(enough) | F.col("line").rlike(unspaced)).select(
+        *others, "place", F.xxhash64(F.btrim("line", F.lit(" \t\v\f\r"))).alias("line"))
 
 
 def boilerplate(docs: DataFrame, key: str = "doc_id", text: str = "text", site: str = "source",

@@ -28,7 +28,7 @@ from tokenizers import Tokenizer
 
 from fieldledger.llm.byte_bpe import stretches
 from fieldledger.llm.tables import documents, tokenizer_file
-from fieldledger.llm.worker_memory import release_buffers, remembered
+from fieldledger.llm.worker_memory import LONGEST_REMEMBERED, release_buffers, remembered
 
 WINDOW = 1024
 BATCH_TOKENS = 1 << 23
@@ -154,8 +154,10 @@ class TextIds(dict):
         new = list({s for s in cut if s not in self})
         known = dict(zip(new, self._ids(new)))
         if len(self) < _REMEMBERED:
-            self.update(known)
-            return b"".join(map(self.__getitem__, cut))
+            short = {s: ids for s, ids in known.items() if len(s) <= LONGEST_REMEMBERED}
+            self.update(short)
+            if len(short) == len(known):
+                return b"".join(map(self.__getitem__, cut))
         return b"".join([known[s] if s in known else self[s] for s in cut])
 
 

@@ -12,7 +12,6 @@ added up along the text; a worker remembers the words it has seen.
 
 from __future__ import annotations
 
-import functools
 import re
 from collections.abc import Iterator
 from operator import itemgetter
@@ -24,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
 from fieldledger.llm.tables import documents, tokenizer_file
+from fieldledger.llm.worker_memory import LONGEST_REMEMBERED, remembered
 
 SPACE = "▁"
 CONTEXT_TOKENS = 4096
@@ -84,7 +84,7 @@ class PrefixCounter(dict):
                 counts.append(counts[-1] + len(word[end - 1].encode()))
                 last.append("")
         found = tuple(counts[1:])
-        if len(self) < _REMEMBERED_WORDS:
+        if len(word) <= LONGEST_REMEMBERED and len(self) < _REMEMBERED_WORDS:
             self[word] = found
         return found
 
@@ -117,12 +117,6 @@ class PrefixCounter(dict):
         return total, max(0, length - 1)
 
 
-@functools.lru_cache(maxsize=2)
-def _counter(model_file: str) -> PrefixCounter:
-    """Kept by a worker from one task to the next."""
-    return PrefixCounter(model_file)
-
-
 def count_tokens(docs: DataFrame, model_file: str, budget: int = CONTEXT_TOKENS, text: str = "text") -> DataFrame:
     """Add ``n_tokens``, the tokens of each whole text, and ``fitting_chars``, the length in characters
     of its longest prefix that has at most ``budget`` tokens.
@@ -132,7 +126,7 @@ def count_tokens(docs: DataFrame, model_file: str, budget: int = CONTEXT_TOKENS,
     """
     @arrow_udf("struct<n_tokens: bigint, fitting_chars: bigint>")
     def counted(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        counter = _counter(model_file)
+        counter = remembered(PrefixCounter, model_file)
         for texts in batches:
             found = [counter.count(t, budget) if t else (0, 0) for t in texts.to_pylist()]
             yield pa.StructArray.from_arrays(

@@ -13,7 +13,7 @@ from __future__ import annotations
 import numpy as np
 import xxhash
 
-from fieldledger.llm.worker_memory import remembered
+from fieldledger.llm.worker_memory import LONGEST_REMEMBERED, remembered
 
 # Words whose hash a worker remembers. The first ones seen include the frequent ones, so a full
 # memory is kept as it is and further words are hashed anew.
@@ -27,7 +27,7 @@ _MIX_2 = np.uint64(0x94D049BB133111EB)
 class _WordHashes(dict):
     def __missing__(self, word: bytes) -> int:
         value = xxhash.xxh3_64_intdigest(word)
-        if len(self) < REMEMBERED_WORDS:
+        if len(word) <= LONGEST_REMEMBERED and len(self) < REMEMBERED_WORDS:
             self[word] = value
         return value
 

@@ -8,6 +8,11 @@ from collections.abc import Callable
 import pyarrow as pa
 
 
+# Longer words and stretches of text are handled anew each time, so that a memory with room for so many
+# entries is bounded in bytes as well, also in scripts without spaces.
+LONGEST_REMEMBERED = 64
+
+
 def release_buffers() -> None:
     """Give the memory of freed Arrow batches back to the system."""
     pa.default_memory_pool().release_unused()

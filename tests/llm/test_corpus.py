@@ -157,6 +157,14 @@ def test_near_limit_spread_is_exact(spark):
     assert len(known) == 1 and known[0]["first_key"] == 0
 
 
+def test_white_space_at_line_ends_makes_no_difference(spark):
+    notice = "all rights are reserved"
+    rows = [(n, f"text {n}\n{notice}" + ["", "\r\n", " \t\nend"][n % 3], f"site{n}", None) for n in range(9)]
+    found = {r["doc_id"]: r["text"] for r in line_dedup.remove_boilerplate(table(spark, rows)).collect()}
+    assert [n for n, text in found.items() if notice in text] == [0]
+    assert found[3] == "text 3" and found[4] == "text 4\n" and found[5] == "text 5\nend"
+
+
 def test_odd_rows_keep_their_lines(spark):
     found = line_dedup.remove_boilerplate(table(spark, ODD)).collect()
     assert sorted(str((r["doc_id"], r["text"])) for r in found) == sorted(str(row[:2]) for row in ODD)
@@ -215,7 +223,7 @@ def test_languages_of_held_out_texts(spark):
     assert np.mean([model.predict(text)[0] == lang for lang, text in texts]) > 0.98
     assert not any(model.predict(text)[2] for _, text in texts)
     assert model.predict("これは別の文字です")[2]
-    rows = table(spark, [(1, None, None, None), (2, "12 34 !", None, None), (3, texts[0][1], None, None)])
+    rows = table(spark, [(1, None, None, None), (2, "12 34 ! \u00b2 \u00bd", None, None), (3, texts[0][1], None, None)])
     found = {r[0]: r[1] for r in rows.select("doc_id", language.identify(F.col("text"), model)).collect()}
     assert found[1][:2] == found[2][:2] == ("und", 0.0)
     assert found[3]["lang_pred"] == texts[0][0] and 0 < found[3]["score"] <= 1
