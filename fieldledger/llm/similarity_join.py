@@ -16,6 +16,7 @@ groups, not all pairs.
 
 from __future__ import annotations
 
+import gc
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -172,6 +173,13 @@ def in_blocks(members: DataFrame) -> DataFrame:
         "leader", "set_id", "pair.*")
 
 
+def _release_shuffles(spark: SparkSession) -> None:
+    """Let Spark delete the shuffle files of steps that are over. It does so when the driver collects its
+    garbage, which on its own may take until the disks are full."""
+    gc.collect()
+    spark.sparkContext._jvm.System.gc()
+
+
 def _grouped(docs: DataFrame, key: str, text: str, words: int) -> DataFrame:
     """One row per row of ``docs``: ``key``, ``text_id``, ``n_shingles``, its group's ``label``, which is
     missing for a text without words, and the group's smallest key, ``component_id``."""
@@ -182,6 +190,7 @@ def _grouped(docs: DataFrame, key: str, text: str, words: int) -> DataFrame:
     classes = materialize(filled.groupBy("set_id", "n_shingles").agg(
         F.min("key").alias("least"), F.min("text_id").alias("text_id"), F.first("lowest").alias("lowest")))
     members = materialize(_members(classes))
+    _release_shuffles(docs.sparkSession)
     wanted = members.select("set_id").distinct().join(classes, "set_id").select("set_id", "text_id")
     shingles = (docs.select(F.col(text).alias("text"), F.xxhash64(text).alias("text_id"))
                 .join(bounded_broadcast(wanted), "text_id")
