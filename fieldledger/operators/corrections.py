@@ -7,9 +7,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fieldledger.functions.text import value_text
 from fieldledger.operators.common import bounded_broadcast, copy_lines
-from fieldledger.schemas import CAPTURE_TYPES, CORRECTABLE_COLUMNS, CORRECTION_KEY
+from fieldledger.operators.entries import changed_fields
+from fieldledger.schemas import CORRECTABLE_COLUMNS, CORRECTION_KEY, LINE_KEY
 
 
 # Accepted corrections carry 17 values each; fewer of them fit a broadcast than of plain keys.
@@ -53,20 +53,23 @@ def _with_correction(rows: DataFrame, corrections: DataFrame, target: str, how:
     return rows.join(acc, cond, how)
 
 
+def corrected_fields(rows: DataFrame, corrections: DataFrame, target: str, *keys: str | Column) -> DataFrame:
+    """Every field of ``rows`` that accepted corrections change: the keys, field, old and new value as text,
+    who made the correction and when."""
+    hit = _with_correction(rows, corrections, target, "inner").withColumn("_row", F.struct(*CORRECTABLE_COLUMNS))
+    return hit.select(*keys, F.explode(changed_fields("_row", "_values", CORRECTABLE_COLUMNS)).alias("_change"),
+                      F.col("_values.who").alias("who"), F.col("_values.made_at").alias("made_at")).select(
+        "*", "_change.*").drop("_change")
+
+
 def correction_log(history: DataFrame, entry_rows: DataFrame, corrections: DataFrame) -> DataFrame:
     """Every field that accepted corrections change, in stored history (``database``) and in the first typing
     of the new batch (``newdata``): old and new value as text, who made the correction and when."""
-    def changes(rows: DataFrame, target: str, location: str, row_id: Column) -> DataFrame:
-        fields = [F.when(~F.col(c).eqNullSafe(F.col(f"_values.{c}")), F.struct(
-            F.lit(c).alias("field"), value_text(c, CAPTURE_TYPES[c]).alias("old_value"),
-            value_text(f"_values.{c}", CAPTURE_TYPES[c]).alias("new_value"))) for c in CORRECTABLE_COLUMNS]
-        return (_with_correction(rows, corrections, target, "inner")
-                .select(F.lit(location).alias("location"), row_id.alias("id"), "batch_id", "row_no",
-                        F.explode(F.array_compact(F.array(*fields))).alias("_change"), "_values.who", "_values.made_at")
-                .select("location", "id", "batch_id", "row_no", "_change.*", "who", "made_at"))
-
-    return changes(history, "history", "database", F.col("id")).unionByName(
-        changes(copy_lines(entry_rows, 1), "batch", "newdata", F.lit(None).cast("long")))
+    columns = ["location", "id", "batch_id", "row_no", "field", "old_value", "new_value", "who", "made_at"]
+    stored = corrected_fields(history, corrections, "history", F.lit("database").alias("location"), "id", *LINE_KEY)
+    new = corrected_fields(copy_lines(entry_rows, 1), corrections, "batch", F.lit("newdata").alias("location"),
+                           F.lit(None).cast("long").alias("id"), *LINE_KEY)
+    return stored.select(columns).unionByName(new.select(columns))
 
 
 def correction_report(rows: DataFrame, corrections: DataFrame, target: str = "history") -> DataFrame:

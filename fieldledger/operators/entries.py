@@ -7,6 +7,8 @@ every line of either typing appears once; whole lines compare as structs, null-s
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -92,6 +94,14 @@ def reconcile(pairs: DataFrame, decisions: DataFrame) -> DataFrame:
     return settled.select(*LINE_KEY, *[F.col(f"settled.{c}").alias(c) for c in CAPTURE_COLUMNS])
 
 
+def ready_lines(pairs: DataFrame, decisions: DataFrame) -> DataFrame:
+    """The merged batch without the datasheets that still have an unsettled line: these wait as a whole."""
+    lines = settle_lines(pairs, decisions)
+    held = lines.filter(F.col("settled").isNull()).select("batch_id").distinct()
+    return (lines.filter(F.col("settled").isNotNull()).join(held, "batch_id", "left_anti")
+            .select(*LINE_KEY, *[F.col(f"settled.{c}").alias(c) for c in CAPTURE_COLUMNS]))
+
+
 def unsettled_lines(pairs: DataFrame, decisions: DataFrame) -> DataFrame:
     """Lines the merge holds back, with the reason: no decision, several decisions or
     missing choice."""
@@ -186,6 +196,14 @@ def ignored_patches(lines: DataFrame, patches: DataFrame) -> DataFrame:
 
 
 
+def changed_fields(old: str, new: str, fields: Sequence[str] = CAPTURE_COLUMNS) -> Column:
+    """The fields in which two structs of a line differ: name, old and new value as text."""
+    return F.array_compact(F.array(*[
+        F.when(~F.col(f"{old}.{c}").eqNullSafe(F.col(f"{new}.{c}")), F.struct(
+            F.lit(c).alias("field"), value_text(f"{old}.{c}", CAPTURE_TYPES[c]).alias("old_value"),
+            value_text(f"{new}.{c}", CAPTURE_TYPES[c]).alias("new_value"))) for c in fields]))
+
+
 # Plain-SQL statements of what the double-entry queries return.
 _PAIRS = """
 SELECT coalesce(a.batch_id, b.batch_id) AS batch_id, coalesce(a.row_no, b.row_no) AS row_no,
@@ -499,3 +517,25 @@ SELECT l.batch_id, l.row_no,
        ELSE l.note5 END AS note5
 FROM l
 """
+
+SHEET_LOAD_SQL = f"""
+WITH pairs AS ({_PAIRS}),
+d AS (SELECT batch_id, row_no, count(*) AS n, lower(trim(first(choice))) AS choice, first(replacement) AS replacement
+      FROM entry_decisions GROUP BY batch_id, row_no),
+lines AS (
+  SELECT p.batch_id, p.row_no, d.replacement,
+         CASE WHEN same THEN 'first' WHEN n = 1 AND choice = 'first' AND has_a THEN 'first'
+              WHEN n = 1 AND choice = 'second' AND has_b THEN 'second'
+              WHEN n = 1 AND choice = 'replace' AND replacement IS NOT NULL THEN 'replace' END AS taken
+  FROM pairs p LEFT JOIN d USING (batch_id, row_no)),
+ready AS (SELECT * FROM lines l WHERE NOT EXISTS (SELECT 1 FROM lines u WHERE u.batch_id = l.batch_id AND u.taken IS NULL)),
+rows AS (
+  SELECT {", ".join("e." + c for c in CAPTURE_COLUMNS)}, r.batch_id, r.row_no
+  FROM ready r JOIN capture_entries e
+    ON e.batch_id = r.batch_id AND e.row_no = r.row_no AND e.copy = CASE r.taken WHEN 'first' THEN 1 WHEN 'second' THEN 2 END
+  UNION ALL
+  SELECT {", ".join("replacement." + c for c in CAPTURE_COLUMNS)}, batch_id, row_no FROM ready WHERE taken = 'replace')
+SELECT CAST(coalesce((SELECT max(id) FROM capture_history), 0)
+            + row_number() OVER (ORDER BY batch_id COLLATE "C", row_no) AS BIGINT) AS id, *
+FROM rows r WHERE NOT EXISTS (SELECT 1 FROM capture_history h WHERE h.batch_id = r.batch_id AND h.row_no = r.row_no)
+"""

@@ -120,7 +120,11 @@ def rows_to_append(entries: DataFrame, history: DataFrame) -> DataFrame:
 
     A rerun after an interrupted append finds its lines stored and returns nothing for them.
     """
-    batch = copy_lines(entries, 1).select(*LINE_KEY, *CAPTURE_COLUMNS)
+    return numbered_rows(copy_lines(entries, 1).select(*LINE_KEY, *CAPTURE_COLUMNS), history)
+
+
+def numbered_rows(batch: DataFrame, history: DataFrame) -> DataFrame:
+    """History rows for the lines of ``batch`` that are not loaded yet, numbered after the stored ids."""
     fresh = unloaded_lines(batch, history)
     numbered = number_in_order(fresh, LINE_KEY, max_id(history))
     return numbered.select(*HISTORY_COLUMNS)

@@ -74,7 +74,14 @@ def similar_tags(suspects: DataFrame, candidates: DataFrame) -> DataFrame:
     s = explode(suspects, "suspect")
     keys = bounded_broadcast(s.select("ear", "_key").distinct())
     c = explode(candidates, "candidate").join(keys, ["ear", "_key"], "left_semi")
-    pairs = s.join(c, ["ear", "_key"]).select("ear", "suspect", "candidate").distinct()
+    # Tags that differ in fewer than two positions share several keys. A pair counts under the first: there, a
+    # dropped position in which the tags agree is as far to the left as it can be.
+    first = F.lit(True)
+    for place, leftmost in ((1, "1"), (2, "2")):
+        dropped = F.substring("_key", place, 1)
+        at = dropped.cast("int")
+        first &= (dropped == leftmost) | (F.substring(F.col("suspect"), at, F.lit(1)) != F.substring(F.col("candidate"), at, F.lit(1)))
+    pairs = s.join(c, ["ear", "_key"]).filter(first).select("ear", "suspect", "candidate")
     return pairs.withColumn("score", matching_positions("suspect", "candidate"))
 
 

@@ -166,10 +166,8 @@ def battery_readings(lines: DataFrame) -> DataFrame:
 
 def station_power_alerts(lines: DataFrame, min_volts: float = 12.4) -> DataFrame:
     """Station days whose lowest battery voltage is below ``min_volts`` (``low``) or that have no battery
-    line (``missing``), from the first day of a station's readings or battery lines to the last one of any station."""
-    read = valid_readings(lines).select("station", F.col("logged_date").alias("_d"), F.lit(None).cast("double").alias("volts"))
-    days = materialize(battery_lines(lines).select("station", "_d", "volts").union(read)
-                       .groupBy("station", "_d").agg(F.min("volts").alias("volts")))
+    line (``missing``), from a station's first battery line to the last day with one at any station."""
+    days = materialize(battery_lines(lines).groupBy("station", "_d").agg(F.min("volts").alias("volts")))
     last = days.agg(F.max("_d")).first()[0]
     expected = days.groupBy("station").agg(F.min("_d").alias("_first")).select(
         "station", F.explode(F.sequence("_first", F.lit(last).cast("date"))).alias("_d"))
@@ -400,10 +398,7 @@ FROM b GROUP BY station, year, month(d), day(d)
 
 STATION_POWER_ALERTS_SQL = f"""
 WITH {_PARSED}, {_BATTERY},
-v AS (SELECT station, d, min(volts) AS volts
-      FROM (SELECT station, d, volts FROM b
-            UNION ALL SELECT station, make_date(year, month, day), NULL FROM prepared)
-      GROUP BY station, d),
+v AS (SELECT station, d, min(volts) AS volts FROM b GROUP BY station, d),
 e AS (SELECT station, CAST(unnest(generate_series(min(d), (SELECT max(d) FROM v), INTERVAL 1 DAY)) AS DATE) AS d
       FROM v GROUP BY station)
 SELECT station, CAST(year(d) AS INTEGER) AS year, CAST(month(d) AS INTEGER) AS month, CAST(day(d) AS INTEGER) AS day,

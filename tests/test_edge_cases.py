@@ -304,9 +304,10 @@ def test_number_text_forms(spark):
     assert [r[0] for r in d.select(decimal_number("t")).collect()] == [0.25, 3.0, None, -0.5]
 
 
-def test_station_without_battery_lines_is_missing_its_power(spark):
+def test_only_battery_lines_set_the_days_of_power_alerts(spark):
     lines = spark.createDataFrame([
         (1, "a", 1, "102,2020,10,2400,12.9"), (1, "a", 2, "102,2020,12,2400,12.1"),
-        (2, "b", 1, "101,2020,11,100,0,20.5,40.1")], "station INT, file_name STRING, line_no BIGINT, line STRING")
+        (2, "b", 1, "101,2020,11,100,0,20.5,40.1"), (3, "c", 1, "102,2020,11,2400,12.4"),
+        (1, "a", 3, "101,2020,9,100,0,20.5,40.1"), (1, "a", 4, "101,2020,13,100,0,20.5,40.1")], "station INT, file_name STRING, line_no BIGINT, line STRING")
     got = {(r.station, r.day): r.status for r in weather.station_power_alerts(lines).collect()}
-    assert got == {(1, 11): "missing", (1, 12): "low", (2, 11): "missing", (2, 12): "missing"}
+    assert got == {(1, 11): "missing", (1, 12): "low", (3, 12): "missing"}
