@@ -439,7 +439,8 @@ def validation_issues(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def capture_review(spark: SparkSession, data_dir: str) -> DataFrame:
     """First ingest run: typing differences and validation problems for a person to decide."""
-    return capture_plans.review(_t(spark, data_dir, "capture_entries"), _t(spark, data_dir, "capture_history"))
+    return capture_plans.review(_t(spark, data_dir, "capture_entries"), _t(spark, data_dir, "capture_history"),
+                                _t(spark, data_dir, "entry_decisions"))
 
 
 def error_log(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -448,13 +449,25 @@ def error_log(spark: SparkSession, data_dir: str) -> DataFrame:
                                    _t(spark, data_dir, "cell_patches"))
 
 
+def _ingested(spark: SparkSession, data_dir: str) -> capture_plans.CaptureIngestResult:
+    names = ("capture_entries", "entry_decisions", "cell_patches", "corrections", "capture_history", "species_list")
+    return capture_plans.ingest(*[_t(spark, data_dir, name) for name in names])
+
+
 def capture_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Second ingest run: the checked, corrected, numbered rows appended to history."""
-    result = capture_plans.ingest(
-        _t(spark, data_dir, "capture_entries"), _t(spark, data_dir, "entry_decisions"),
-        _t(spark, data_dir, "cell_patches"), _t(spark, data_dir, "corrections"),
-        _t(spark, data_dir, "capture_history"))
-    return result.appended
+    return _ingested(spark, data_dir).appended
+
+
+def ingest_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every field that the capture ingest changes in new lines and stored captures: by which step, who and when."""
+    return _ingested(spark, data_dir).changes
+
+
+def sheet_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows that complete datasheets add to history; sheets with an undecided line wait as a whole."""
+    return capture_plans.ready_rows(*[_t(spark, data_dir, name) for name in (
+        "capture_entries", "entry_decisions", "capture_history")])
 
 
 def species_from_measures(spark: SparkSession, data_dir: str) -> DataFrame:
