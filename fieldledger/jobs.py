@@ -506,3 +506,26 @@ def tag_change_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unchanged ear tags that new captures pair with two or more different new tags."""
     batch = checks.new_batch(_t(spark, data_dir, "capture_entries"))
     return matching.conflicting_anchors(matching.tag_changes(batch))
+
+
+# ---- animals and sensors over time ----------------------------------------------------
+
+def trap_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Captures that cannot all be true: two animals in one trap on one date, or one animal in two traps."""
+    return checks.trap_conflicts(_t(spark, data_dir, "capture_history"), _t(spark, data_dir, "capture_entries"))
+
+
+def tag_loss(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per tag cohort, the share of recaptured animals that lost or replaced a tag within twelve periods."""
+    return survival.tag_loss(_t(spark, data_dir, "capture_history"))
+
+
+def survival_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each species' estimated population and survival from period to period, animals missed included."""
+    return survival.survival_estimates(_t(spark, data_dir, "capture_history"))
+
+
+def sensor_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Logged hours of each station and month beside the same hours recomputed from raw sensor scans."""
+    return weather.sensor_drift(weather.prepare_weather(_t(spark, data_dir, "logger_lines")),
+                                sensors.hourly_from_samples(_t(spark, data_dir, "sensor_samples")))

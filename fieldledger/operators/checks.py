@@ -11,10 +11,10 @@ filtered map-side and never shuffled in full.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fieldledger.functions.codes import clean_codes, is_star, unreadable_count
+from fieldledger.functions.codes import clean_code, clean_codes, is_star, unreadable_count
 from fieldledger.operators.common import bounded_broadcast, copy_lines
 from fieldledger.operators.history import recent_history
 from fieldledger.schemas import LINE_KEY, RECENT_PERIODS
@@ -132,6 +132,29 @@ def search_tags(recent_raw: DataFrame, fragment: str = "7K") -> DataFrame:
 
 
 
+def trap_conflicts(history: DataFrame, entries: DataFrame) -> DataFrame:
+    """Captures that cannot all be true: different tags in one trap on one date (``trap``), or one tag in
+    different traps on one date (``animal``).
+
+    Stored captures (``database``) and the first typing of new datasheets (``newdata``) are checked together.
+    Captures without tag, date, plot or stake are left out. Groups are found from their smallest and largest
+    values, so a group of any size costs one row per task.
+    """
+    columns = ["id", *LINE_KEY, "yr", "mo", "dy", "plot", "stake", "tag"]
+    new = copy_lines(entries, 1).withColumn("id", F.lit(None).cast("long"))
+    captures = (history.select(F.lit("database").alias("location"), *columns)
+                .union(new.select(F.lit("newdata").alias("location"), *columns))
+                .withColumn("tag", clean_code("tag")).dropna(subset=columns[3:]))
+
+    def conflicting(problem: str, keys: list[str], value: Column) -> DataFrame:
+        groups = captures.groupBy(*keys).agg(F.min(value).alias("_least"), F.max(value).alias("_most"))
+        return (captures.join(groups.filter("_least <> _most").select(*keys), keys, "left_semi")
+                .select("location", "id", *LINE_KEY, F.lit(problem).alias("problem"), *columns[3:]))
+
+    return conflicting("trap", ["yr", "mo", "dy", "plot", "stake"], F.col("tag")).union(
+        conflicting("animal", ["tag", "yr", "mo", "dy"], F.struct("plot", "stake")))
+
+
 # Plain-SQL statements of what the checks return.
 _B = BATCH_SQL
 _R = RECENT_CLEAN_SQL
@@ -201,3 +224,20 @@ SELECT id, period, plot, stake, species, sex, tag, ltag
 FROM {_RECENT} r
 WHERE contains(upper(trim(tag)), '7K') OR contains(upper(trim(ltag)), '7K')
 """
+
+TRAP_CONFLICTS_SQL = """
+WITH c AS (
+  SELECT location, id, batch_id, row_no, yr, mo, dy, plot, stake, t AS tag
+  FROM (SELECT *, nullif(upper(regexp_replace(tag, '^\\s+|\\s+$', '', 'g')), '') AS t
+        FROM (SELECT 'database' AS location, id, batch_id, row_no, yr, mo, dy, plot, stake, tag FROM capture_history
+              UNION ALL
+              SELECT 'newdata', NULL, batch_id, row_no, yr, mo, dy, plot, stake, tag FROM capture_entries WHERE copy = 1))
+  WHERE yr IS NOT NULL AND mo IS NOT NULL AND dy IS NOT NULL AND plot IS NOT NULL AND stake IS NOT NULL AND t IS NOT NULL)
+SELECT location, id, batch_id, row_no, 'trap' AS problem, yr, mo, dy, plot, stake, tag FROM c
+WHERE EXISTS (SELECT 1 FROM c o WHERE o.yr = c.yr AND o.mo = c.mo AND o.dy = c.dy AND o.plot = c.plot
+                AND o.stake = c.stake AND o.tag <> c.tag)
+UNION ALL
+SELECT location, id, batch_id, row_no, 'animal', yr, mo, dy, plot, stake, tag FROM c
+WHERE EXISTS (SELECT 1 FROM c o WHERE o.yr = c.yr AND o.mo = c.mo AND o.dy = c.dy AND o.tag = c.tag
+                AND (o.plot <> c.plot OR o.stake <> c.stake))
+"""

@@ -177,17 +177,37 @@ def station_power_alerts(lines: DataFrame, min_volts: float = 12.4) -> DataFrame
                     F.dayofmonth("_d").alias("day"), "status", "volts"))
 
 
+def sensor_layout(sensor_hours: DataFrame) -> DataFrame:
+    """Hourly sensor records under the keys of the hourly table; midnight is 2400 of the day it ends."""
+    start = F.unix_seconds("hour_end") - 3600
+    day = utc_day(F.timestamp_seconds(start))
+    return sensor_hours.select(
+        "station", F.year(day).alias("year"), F.month(day).alias("month"), F.dayofmonth(day).alias("day"),
+        ((F.floor(F.pmod(start, F.lit(86_400)) / 3600) + 1) * 100).cast("int").alias("hour"),
+        "temp_air", "rel_humid", "precip_mm")
+
+
+def sensor_drift(prepared: DataFrame, sensor_hours: DataFrame) -> DataFrame:
+    """Per station and month, the logged hours beside the same hours recomputed from raw scans.
+
+    Means of air temperature and humidity and total rain of each source, over the hours in which both have
+    the value. A growing difference shows a drifting sensor, a constant factor a wrong scale.
+    """
+    measures = {"air": ("temp_air", F.avg), "rh": ("rel_humid", F.avg), "rain": ("precip_mm", F.sum)}
+    sources = {"logger": first_per_hour(prepared), "sensor": sensor_layout(sensor_hours)}
+    logger, sensor = (df.select(*HOURLY_KEY, *[F.col(c).alias(f"{m}_{s}") for m, (c, _) in measures.items()])
+                      for s, df in sources.items())
+    return logger.join(sensor, HOURLY_KEY).groupBy("station", "year", "month").agg(F.count(F.lit(1)).alias("hours"), *[
+        total(F.when(F.col(f"{m}_logger").isNotNull() & F.col(f"{m}_sensor").isNotNull(), F.col(f"{m}_{s}"))).alias(f"{m}_{s}")
+        for m, (_, total) in measures.items() for s in sources])
+
+
 def weather_gap_fill(prepared: DataFrame, sensor_hours: DataFrame, hourly: DataFrame) -> DataFrame:
     """Hours the hourly table lacks, from logger readings or else from the sensors' hourly records.
 
     ``source`` tells which; a logger row wins as a whole, its missing values included.
     """
-    start = F.unix_seconds("hour_end") - 3600
-    day = utc_day(F.timestamp_seconds(start))
-    sensed = sensor_hours.select(
-        "station", F.year(day).alias("year"), F.month(day).alias("month"), F.dayofmonth(day).alias("day"),
-        ((F.floor(F.pmod(start, F.lit(86_400)) / 3600) + 1) * 100).cast("int").alias("hour"),
-        "temp_air", "rel_humid", "precip_mm", F.lit("sensor").alias("source"))
+    sensed = sensor_layout(sensor_hours).withColumn("source", F.lit("sensor"))
     logged = first_per_hour(prepared).withColumn("source", F.lit("logger")).select(*sensed.columns)
     measures = ["temp_air", "rel_humid", "precip_mm"]
     # "logger" comes before "sensor", so the smallest struct is the logger's row where there is one.
@@ -513,3 +533,20 @@ SELECT days.station, CAST(year(days.d) AS INTEGER) AS year, CAST(month(days.d) A
 FROM days LEFT JOIN counts USING (station, d)
 WHERE coalesce(n, 0) < 24
 """
+
+SENSOR_DRIFT_SQL = f"""
+WITH {_PARSED},
+l AS (SELECT * FROM prepared
+      QUALIFY row_number() OVER (PARTITION BY station, year, month, day, hour ORDER BY file_name COLLATE "C", line_no) = 1),
+s AS (SELECT *, hour_end - INTERVAL 1 HOUR AS began FROM ({SENSOR_HOURLY_SQL})),
+b AS (
+  SELECT l.station, l.year, l.month, l.temp_air AS a1, s.temp_air AS a2, l.rel_humid AS h1, s.rel_humid AS h2,
+         l.precip_mm AS r1, s.precip_mm AS r2
+  FROM l JOIN s ON s.station = l.station AND year(began) = l.year AND month(began) = l.month AND day(began) = l.day
+    AND (hour(began) + 1) * 100 = l.hour)
+SELECT station, year, month, CAST(count(*) AS BIGINT) AS hours,
+       avg(a1) FILTER (a2 IS NOT NULL) AS air_logger, avg(a2) FILTER (a1 IS NOT NULL) AS air_sensor,
+       avg(h1) FILTER (h2 IS NOT NULL) AS rh_logger, avg(h2) FILTER (h1 IS NOT NULL) AS rh_sensor,
+       sum(r1) FILTER (r2 IS NOT NULL) AS rain_logger, sum(r2) FILTER (r1 IS NOT NULL) AS rain_sensor
+FROM b GROUP BY station, year, month
+"""

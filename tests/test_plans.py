@@ -182,3 +182,56 @@ def test_weather_stream_accepts_old_unseen_hour_in_late_file(spark, tmp_path):
     assert got == [(1, 3, 900, 7.0), (3, 1, 200, 5.0)]
     daily = {(r.month, r.day): r.temp_air_avg for r in wh.read(spark, store, DAILY).collect()}
     assert daily[(1, 3)] == 7.0 and daily[(3, 1)] == pytest.approx(3.0)
+
+
+def test_stream_with_a_new_checkpoint_at_an_old_path_loses_no_hour(spark, tmp_path):
+    store, ckpt = str(tmp_path / "wh"), str(tmp_path / "ckpt")
+    initialise_hourly(hourly_df(spark, [(1, 2010, 1, 1, 100, 1.0, 1.0, None, 0.0)]), store)
+    for name, hour in (("a", 200), ("b", 300)):
+        source = str(tmp_path / name)
+        files.write_logger_files(logger_df(spark, [f"101,2010,1,{hour},0,2,20"], file_name=f"stn00001/{name}.dat"), source)
+        start_weather_stream(spark, source, store, ckpt).awaitTermination()
+        os.rename(ckpt, str(tmp_path / f"old-{name}"))
+    assert sorted(r.hour for r in wh.read(spark, store, HOURLY).collect()) == [100, 200, 300]
+
+
+def test_weather_of_a_month_lies_in_few_files_and_other_months_are_not_read(spark, tmp_path):
+    store = str(tmp_path / "wh")
+    hours = [(s, 2010, m, d, 100, 1.0, 1.0, None, 0.0) for s in range(40) for m in (1, 2, 3) for d in (1, 2)]
+    initialise_hourly(hourly_df(spark, hours).repartition(16), store)
+    ingest_weather(spark, logger_df(spark, ["101,2010,32,200,0,2,20", "101,2010,33,200,0,2,20"], station=7), store, "run-1")
+    found = {m: len(glob.glob(f"{store}/{HOURLY}/year=2010/month={m}/*.parquet")) for m in (1, 2, 3)}
+    assert found == {1: 1, 2: 2, 3: 1}
+    plan = wh.read(spark, store, HOURLY).filter(wh.in_months([(2010, 2)]))._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(year" in plan and "(month" in plan.split("PartitionFilters: ")[1].split("]")[0]
+    daily = wh.read(spark, store, DAILY)
+    assert daily.count() == 40 * 3 * 2 and daily.filter("station = 7 AND month = 2 AND temp_air_max = 2").count() == 2
+
+
+def test_archive_export_that_stops_leaves_no_archive(spark, tmp_path, monkeypatch):
+    rows, path = spark.createDataFrame([(1, "a"), (2, None)], "Record_ID long, name string"), str(tmp_path / "archive")
+
+    def stop(*_):
+        raise RuntimeError("stopped")
+    with monkeypatch.context() as patched, pytest.raises(RuntimeError):
+        patched.setattr(sinks, "write_small_file", stop)
+        sinks.export_archive(rows, path)
+    assert not os.path.exists(path)
+    sinks.export_archive(rows, path)
+    text = "".join(open(p).read() for p in sorted(glob.glob(path + "/part-*.csv")))
+    assert text == '"Record_ID","name"\n"1","a"\n"2",\\N\n' or text == '"Record_ID","name"\n"1","a"\n"2","\\N"\n'
+
+
+def test_lines_are_numbered_across_splits_without_moving_their_text(spark, tmp_path):
+    for name, n in (("a", 3000), ("b", 10)):
+        (tmp_path / f"{name}.txt").write_text("".join(f"{name} {i}\n" for i in range(1, n + 1)))
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4k")
+    try:
+        lines = files.read_lines(spark, str(tmp_path))
+        rows = lines.collect()
+        plan = lines._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+    assert len(rows) == 3010 and all(r.line == f"{r.file_path[-5]} {r.line_no}" for r in rows)
+    assert "SortMergeJoin" not in plan and "BroadcastHashJoin" in plan
