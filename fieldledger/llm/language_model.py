@@ -37,6 +37,8 @@ _BITS_PER_ENTRY = 10
 _PROBES = 5
 _SCALE = 1.5
 _LEAST_PARTS = 64
+# Text whose counts go into one part of the filter, at most 16 MB; so parts grow in number, not in size.
+PART_TEXT_BYTES = 1 << 26
 # Texts are handled in stretches of about so many bytes, which bounds a worker's memory.
 _COUNTED_BYTES = 1 << 23
 _SCORED_BYTES = 1 << 21
@@ -256,9 +258,11 @@ def _log_probabilities(counts: CountFilter | Answers, n_tokens: int, n_words: in
     return np.minimum(0.0, best + np.log10(np.mean(10.0 ** (by_weight - best), axis=0)))
 
 
-def learn(docs: DataFrame, text: str = "text", most_broadcast_bytes: int = MOST_BROADCAST_BYTES) -> LanguageModel:
+def learn(docs: DataFrame, text: str = "text", most_broadcast_bytes: int = MOST_BROADCAST_BYTES,
+          part_text_bytes: int = PART_TEXT_BYTES) -> LanguageModel:
     """Count every word and pair of all texts and put the counts into a filter that grows with them."""
-    parts = max(_LEAST_PARTS, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    size = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
+    parts = max(_LEAST_PARTS, -(-size // part_text_bytes))
     merged = materialize(
         docs.select(F.col(text).alias("text")).mapInArrow(_count(parts), _COUNTED)
         .groupBy("part").applyInArrow(
