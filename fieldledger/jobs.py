@@ -15,7 +15,7 @@ from fieldledger.operators import checks
 from fieldledger.operators import corrections as correction_ops
 from fieldledger.operators import entries as entry_ops
 from fieldledger.operators import history as history_ops
-from fieldledger.operators import matching, measures, sensors, survival
+from fieldledger.operators import forecast, matching, measures, sensors, survival
 from fieldledger.operators.common import materialize
 from fieldledger.plans import capture_ingest as capture_plans
 from fieldledger.operators import weather
@@ -529,3 +529,8 @@ def sensor_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Logged hours of each station and month beside the same hours recomputed from raw sensor scans."""
     return weather.sensor_drift(weather.prepare_weather(_t(spark, data_dir, "logger_lines")),
                                 sensors.hourly_from_samples(_t(spark, data_dir, "sensor_samples")))
+
+
+def abundance_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Expected captures of each rodent species in the next twelve periods, with a trial forecast of the last twelve."""
+    return forecast.abundance_forecast(_t(spark, data_dir, "capture_history"), _t(spark, data_dir, "species_list"))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from fieldledger.functions.codes import clean_codes
 from fieldledger.functions.text import typed_from_text, value_text
-from fieldledger.operators.common import copy_lines, line_struct
+from fieldledger.operators.common import copy_lines, line_struct, materialize
 from fieldledger.schemas import CAPTURE_COLUMNS, CAPTURE_FIELDS, CAPTURE_TYPES, CODE_COLUMNS, LINE_KEY
 
 
@@ -124,16 +124,15 @@ def repeated_lines(entries: DataFrame) -> DataFrame:
     """Lines typed twice within one typing of a sheet: every line of a group of equal lines
     except the first, with the first line's row_no.
 
-    Groups are found with a partial aggregate (a heavily repeated line collapses map-side),
-    then lines join back to their group's first row_no.
+    Lines are first counted by a hash; only those that share one are compared as a whole.
     """
-    keyed = entries.select("batch_id", "copy", "row_no", line_struct().alias("_line"))
-    groups = (keyed.groupBy("batch_id", "copy", "_line")
-              .agg(F.min("row_no").alias("first_row_no"), F.count(F.lit(1)).alias("_n"))
-              .filter(F.col("_n") > 1).drop("_n"))
-    return (keyed.join(groups, ["batch_id", "copy", "_line"], "inner")
-            .filter(F.col("row_no") != F.col("first_row_no"))
-            .select("batch_id", "copy", "row_no", "first_row_no"))
+    typing = ["batch_id", "copy"]
+    hashed = entries.select(*typing, "row_no", F.xxhash64(*CAPTURE_COLUMNS).alias("_hash"), line_struct().alias("_line"))
+    shared = hashed.groupBy(*typing, "_hash").agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > 1)
+    alike = materialize(hashed.join(shared.drop("_n"), [*typing, "_hash"], "left_semi"))
+    firsts = alike.groupBy(*typing, "_line").agg(F.min("row_no").alias("first_row_no"))
+    return (alike.join(firsts, [*typing, "_line"]).filter(F.col("row_no") != F.col("first_row_no"))
+            .select(*typing, "row_no", "first_row_no"))
 
 
 def clean_entry_codes(entries: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fieldledger.operators.common import bounded_broadcast, copy_lines
+from fieldledger.operators.common import bounded_broadcast, copy_lines, materialize
 from fieldledger.schemas import CAPTURE_COLUMNS, HISTORY_COLUMNS, LINE_KEY, RECENT_PERIODS
 from fieldledger.session import checkpoint_root
 
@@ -42,21 +42,16 @@ def recent_history(history: DataFrame, periods: int = RECENT_PERIODS) -> DataFra
 def replayed_rows(history: DataFrame) -> DataFrame:
     """Rows appended more than once from one datasheet line, all but the first by id.
 
-    Groups are found with a map-side partial aggregate, so even a line replayed millions of
-    times collapses before the shuffle; only the replay rows are joined back.
+    Only line keys are counted over all of history; whole lines are read for the repeated keys alone.
     """
     keyed = history.filter(F.col("batch_id").isNotNull() & F.col("row_no").isNotNull())
-    line = F.struct(*CAPTURE_COLUMNS)
-    groups = (keyed.groupBy(*LINE_KEY)
-              .agg(F.count(F.lit(1)).alias("_n"), F.min("id").alias("first_id"),
-                   F.min_by(line, F.col("id")).alias("_first_line"))
-              .filter(F.col("_n") > 1)
-              .drop("_n"))
-    return (keyed.select("id", *LINE_KEY, line.alias("_line"))
-            .join(groups, LINE_KEY, "inner")
-            .filter(F.col("id") != F.col("first_id"))
-            .select("id", "batch_id", "row_no", "first_id",
-                    F.col("_line").eqNullSafe(F.col("_first_line")).alias("same")))
+    groups = materialize(keyed.groupBy(*LINE_KEY).agg(F.count(F.lit(1)).alias("_n"), F.min("id").alias("first_id"))
+                         .filter(F.col("_n") > 1).drop("_n"))
+    lines = materialize(keyed.select("id", *LINE_KEY, F.struct(*CAPTURE_COLUMNS).alias("_line"))
+                        .join(bounded_broadcast(groups), LINE_KEY))
+    first = lines.filter("id = first_id").select("first_id", F.col("_line").alias("_first_line"))
+    return (lines.filter("id <> first_id").join(first, "first_id")
+            .select("id", "batch_id", "row_no", "first_id", F.col("_line").eqNullSafe(F.col("_first_line")).alias("same")))
 
 
 def number_in_order(df: DataFrame, order_by: list[str], start: int, name: str = "id") -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from fieldledger import jobs
 from fieldledger.functions.codes import clean_code
+from fieldledger.sources.tables import read_table
 
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
@@ -43,3 +44,24 @@ def test_weight_quartiles_rank_within_bound(spark, data_dir):
         target, slack = F.col("n") * q, F.col("n") * 0.01 + 1
         ok = (F.col("lo") <= target + slack) & (F.col("hi") >= target - slack)
         assert j.filter(~F.coalesce(ok, F.lit(False))).count() == 0, col
+
+
+def test_forecast_of_known_periods_is_about_as_good_as_the_recent_mean(spark, data_dir):
+    found = [tuple(r) for r in jobs.abundance_forecast(spark, data_dir).collect()]
+    species = {r.species_code for r in read_table(spark, data_dir, "species_list").filter("is_rodent = 1 AND is_unknown = 0").collect()}
+    counts = {}
+    for r in read_table(spark, data_dir, "capture_history").select("species", "period", "stake").dropna().collect():
+        code = r.species.strip().upper()
+        if code in species and r.period > 6 and 10 < r.stake < 78:
+            counts.setdefault(r.period, {}).setdefault(code, []).append(1)
+    last = max(counts)
+    assert {(o, p) for o, _, p, _ in found} == {(o, o + n) for o in (last, last - 12) for n in range(1, 13)}
+    assert all(f >= 0 for *_, f in found) and len({x[:3] for x in found}) == len(found)
+    recent = [counts[p] for p in sorted(counts) if p <= last - 12][-12:]
+    error = usual = 0
+    for origin, code, period, forecast in found:
+        if origin < last and period in counts:
+            true = len(counts[period].get(code, []))
+            error += abs(forecast - true)
+            usual += abs(sum(len(c.get(code, [])) for c in recent) / len(recent) - true)
+    assert error <= 1.1 * usual
