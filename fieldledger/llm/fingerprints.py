@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.functions import arrow_udf
 
-from fieldledger.llm.similarity_join import in_blocks, overlap_counter, whole_sets
+from fieldledger.llm.similarity_join import comparisons, overlap_counter, shingles_from
 from fieldledger.llm.text_columns import as_bytes
 from fieldledger.llm.words import shingle_set
 from fieldledger.operators.common import materialize
@@ -150,12 +150,10 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text",
     first = banded.groupBy("band").agg(
         F.min(F.struct("key", "set_id"))["set_id"].alias("leader"), F.count("*").alias("n")).filter("n > 1")
     members = materialize(banded.join(first, "band").select("leader", "set_id", "n_shingles").distinct())
-    shingles = (docs.select(F.col(text).alias("text"), F.xxhash64(text).alias("text_id"))
-                .join(classes.select("set_id", "text_id").join(members, "set_id", "left_semi"), "text_id")
-                .groupBy("set_id").agg(F.min("text").alias("text"))
-                .select("set_id", whole_sets(SHINGLE_WORDS)(F.col("text")).alias("shingles")))
-    pairs = (in_blocks(members).join(shingles, "set_id").groupBy("leader", "left", "right")
-             .applyInArrow(_pairs(similarity), "a bigint, b bigint").distinct())
+    shingles = shingles_from(docs, text, classes.select("set_id", "text_id"), SHINGLE_WORDS)
+    found, tasks = comparisons(members, shingles, round(100 * similarity, 6))
+    pairs = found.union(tasks.join(shingles(tasks), "set_id").groupBy("leader", "left", "right")
+                        .applyInArrow(_pairs(similarity), "a bigint, b bigint")).distinct()
     near = (pairs.join(classes.select(F.col("set_id").alias("a"), F.col("key").alias("a_key")), "a")
             .join(classes.select(F.col("set_id").alias("b"), F.col("key").alias("b_key")), "b")
             .filter("a_key <> b_key")

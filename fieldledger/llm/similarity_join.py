@@ -9,9 +9,10 @@ later positions leaves too little room for the overlap and is skipped.
 Sets in one list are not compared pair by pair. Each list has a leader, the set whose shingles are the
 most shared, and lists with the same leader are answered together. Sets similar to the leader inherit
 its group; the others are compared with the rest, and with the leader's followers only if they are
-close enough to it for a link by the triangle inequality of the Jaccard distance. Large lists are split
-into blocks, and each pair of blocks is a task of bounded size. What comes out are links that span the
-groups, not all pairs.
+close enough to it for a link by the triangle inequality of the Jaccard distance. A list too large for one
+task is first compared with its leader alone, in one pass over its sets. Only what is left after that is
+split into blocks, and each pair of blocks is a task of bounded size. What comes out are links that span
+the groups, not all pairs.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
@@ -43,6 +44,8 @@ _EXACT_UP_TO = 48
 _BLOCK_SETS = 1024
 _BLOCK_SHINGLES = 1 << 20
 _COLUMNS = 4096
+# What a set of a large list is to its leader: similar, close enough for a link to a similar one, or neither.
+_FOLLOWS, _CLOSE, _FAR = 0, 1, 2
 
 
 def _described(words: int):
@@ -132,6 +135,7 @@ def group_similar(sets: list[np.ndarray], leader: int) -> np.ndarray:
 def _group_links(_: tuple, rows: pa.Table) -> pa.Table:
     """Links that span the groups among the sets of one block pair."""
     ids = rows["set_id"].to_numpy()
+    # Where the list's leader is not among them, the first set leads.
     leader = int(np.argmax(ids == rows["leader"][0].as_py()))
     group = group_similar([np.frombuffer(s, dtype=np.uint64) for s in rows["shingles"].to_pylist()], leader)
     joined = group != np.arange(len(ids))
@@ -157,20 +161,84 @@ def _members(classes: DataFrame) -> DataFrame:
     return lists.join(leaders, "shingle").select("leader", "set_id", "n_shingles").distinct()
 
 
-def in_blocks(members: DataFrame) -> DataFrame:
-    """Add the block pair ``left``, ``right`` in which each member is compared. Every two members of a
-    list meet in one pair at least, and the leader is in all."""
-    sizes = members.groupBy("leader").agg(F.greatest(
-        F.ceil(F.count("*") / _BLOCK_SETS), F.ceil(F.sum("n_shingles") / _BLOCK_SHINGLES)).cast("int").alias("blocks"))
-    own = F.pmod(F.xxhash64("set_id"), F.col("blocks")).cast("int")
-    every = F.sequence(F.lit(0), F.col("blocks") - 1)
-    pairs = F.when(
-        F.col("set_id") == F.col("leader"),
-        F.flatten(F.transform(every, lambda i: F.transform(
-            F.sequence(i, F.col("blocks") - 1), lambda j: F.struct(i.alias("left"), j.alias("right")))))
-    ).otherwise(F.transform(every, lambda i: F.struct(F.least(i, own).alias("left"), F.greatest(i, own).alias("right"))))
-    return members.join(sizes, "leader").select("leader", "set_id", F.explode(pairs).alias("pair")).select(
-        "leader", "set_id", "pair.*")
+def _blocks(wanted: Column) -> Column:
+    """How many blocks those sets of a list take for which ``wanted`` holds."""
+    return F.greatest(F.ceil(F.count_if(wanted) / _BLOCK_SETS),
+                      F.ceil(F.sum(F.when(wanted, F.col("n_shingles")).otherwise(0)) / _BLOCK_SHINGLES)).cast("int")
+
+
+def _own_block(blocks: str) -> Column:
+    return F.pmod(F.xxhash64("set_id"), F.col(blocks)).cast("int")
+
+
+def _relation_to_leader(percent: float):
+    def relate(group: tuple, rows: pa.Table) -> pa.Table:
+        """What each set of one block is to the leader, which is in all blocks and returned from the first."""
+        leader, block = (value.as_py() for value in group)
+        ids, sizes = rows["set_id"].to_numpy(), rows["n_shingles"].to_numpy()
+        sets = [np.frombuffer(s, dtype=np.uint64) for s in rows["shingles"].to_pylist()]
+        lengths = np.array([len(s) for s in sets])
+        leading = sets[int(np.argmax(ids == leader))]
+        shared = np.add.reduceat(np.isin(np.concatenate(sets), leading), np.cumsum(lengths) - lengths, dtype=np.int64)
+        either = lengths + len(leading) - shared
+        # A set linked to a follower is at most twice as far from the leader as a follower may be.
+        relation = np.where(100 * shared >= percent * either, _FOLLOWS,
+                            np.where(100 * shared >= (2 * percent - 100) * either, _CLOSE, _FAR))
+        stays = (ids != leader) | (block == 0)
+        return pa.table({"leader": np.full(stays.sum(), leader), "set_id": ids[stays], "n_shingles": sizes[stays],
+                         "relation": relation[stays].astype(np.int32)})
+    return relate
+
+
+def comparisons(members: DataFrame, shingles: Callable[[DataFrame], DataFrame],
+                percent: float = SIMILARITY_PERCENT) -> tuple[DataFrame, DataFrame]:
+    """Pairs ``a``, ``b`` of similar sets found in a first pass, and the tasks ``leader``, ``left``, ``right``
+    in which each ``set_id`` is still to be compared.
+
+    A small list is one task. The sets of a large one are compared with their leader first. Those similar to
+    it need no comparison with each other; every other two that may be linked meet in one task at least.
+    """
+    large = bounded_broadcast(materialize(
+        members.groupBy("leader").agg(_blocks(F.lit(True)).alias("blocks")).filter("blocks > 1")))
+    small = members.join(large, "leader", "left_anti").select(
+        "leader", F.lit(0).alias("left"), F.lit(0).alias("right"), "set_id")
+    split = members.join(large, "leader").select("leader", "set_id", "n_shingles", F.explode(
+        F.when(F.col("set_id") == F.col("leader"), F.sequence(F.lit(0), F.col("blocks") - 1))
+        .otherwise(F.array(_own_block("blocks")))).alias("block"))
+    related = materialize(split.join(shingles(split), "set_id").groupBy("leader", "block").applyInArrow(
+        _relation_to_leader(percent), "leader bigint, set_id bigint, n_shingles bigint, relation int"))
+    relation = F.col("relation")
+    sizes = bounded_broadcast(materialize(related.groupBy("leader").agg(
+        _blocks(relation == _FOLLOWS).alias("following"), _blocks(relation == _CLOSE).alias("close"),
+        _blocks(relation != _FOLLOWS).alias("others"))))
+    # Blocks of followers have negative numbers, and the leader is in all of them.
+    following = F.when(F.col("set_id") == F.col("leader"), F.sequence(F.lit(1), F.col("following"))).otherwise(
+        F.array(_own_block("following") + 1))
+    with_close = F.when(F.col("close") > 0, F.flatten(F.transform(following, lambda i: F.transform(
+        F.sequence(F.lit(0), F.col("close") - 1), lambda j: F.struct((-i).alias("left"), j.alias("right"))))))
+    own = _own_block("others")
+    with_others = F.transform(F.sequence(F.lit(0), F.col("others") - 1), lambda i: F.struct(
+        F.least(i, own).alias("left"), F.greatest(i, own).alias("right")))
+    with_followers = F.transform(F.sequence(F.lit(1), F.col("following")), lambda i: F.struct(
+        (-i).alias("left"), _own_block("close").alias("right")))
+    left = related.join(sizes, "leader").select("leader", "set_id", F.explode(
+        F.when(relation == _FOLLOWS, with_close).when(relation == _CLOSE, F.concat(with_others, with_followers))
+        .otherwise(with_others)).alias("pair")).select("leader", "pair.*", "set_id")
+    found = related.filter((relation == _FOLLOWS) & (F.col("set_id") != F.col("leader"))).select(
+        F.col("set_id").alias("a"), F.col("leader").alias("b"))
+    return found, small.union(left)
+
+
+def shingles_from(docs: DataFrame, text: str, classes: DataFrame, words: int) -> Callable[[DataFrame], DataFrame]:
+    """A function that returns the whole ``shingles`` of every ``set_id`` in a table, made from the texts
+    again. ``classes`` has the ``text_id`` of one text for each set."""
+    def shingles(sets: DataFrame) -> DataFrame:
+        wanted = sets.select("set_id").distinct().join(classes, "set_id").select("set_id", "text_id")
+        return (docs.select(F.col(text).alias("text"), F.xxhash64(text).alias("text_id"))
+                .join(bounded_broadcast(wanted), "text_id")
+                .groupBy("set_id").agg(F.min("text").alias("text"))
+                .select("set_id", whole_sets(words)(F.col("text")).alias("shingles")))
+    return shingles
 
 
 def _release_shuffles(spark: SparkSession) -> None:
@@ -191,13 +259,10 @@ def _grouped(docs: DataFrame, key: str, text: str, words: int) -> DataFrame:
         F.min("key").alias("least"), F.min("text_id").alias("text_id"), F.first("lowest").alias("lowest")))
     members = materialize(_members(classes))
     _release_shuffles(docs.sparkSession)
-    wanted = members.select("set_id").distinct().join(classes, "set_id").select("set_id", "text_id")
-    shingles = (docs.select(F.col(text).alias("text"), F.xxhash64(text).alias("text_id"))
-                .join(bounded_broadcast(wanted), "text_id")
-                .groupBy("set_id").agg(F.min("text").alias("text"))
-                .select("set_id", whole_sets(words)(F.col("text")).alias("shingles")))
-    links = (in_blocks(members).join(shingles, "set_id").groupBy("leader", "left", "right")
-             .applyInArrow(_group_links, "a bigint, b bigint"))
+    shingles = shingles_from(docs, text, classes, words)
+    found, tasks = comparisons(members, shingles)
+    links = found.union(tasks.join(shingles(tasks), "set_id").groupBy("leader", "left", "right")
+                        .applyInArrow(_group_links, "a bigint, b bigint"))
     labels = connected_components(links)
     labelled = classes.join(labels, F.col("set_id") == F.col("node"), "left").select(
         "set_id", "least", F.coalesce("label", "set_id").alias("label"))

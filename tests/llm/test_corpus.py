@@ -73,6 +73,40 @@ def test_blocks_of_a_large_group_lose_no_link(spark, monkeypatch):
     assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in found} == components(rows)
 
 
+def test_members_of_a_split_list_that_are_unlike_the_leader_are_linked(spark, monkeypatch):
+    """A chain of texts that each share most words with the next, so most links do not involve the leader."""
+    monkeypatch.setattr(similarity_join, "_BLOCK_SETS", 4)
+    words = [f"{word}{n}" for n in range(12) for word in WORDS]
+    rows = [(n, " ".join([*WORDS, *words[3 * n:3 * n + 50]])) for n in range(30)]
+    rows += [(100 + n, " ".join([*WORDS, *(f"{word}n{n}" for word in WORDS)])) for n in range(20)]
+    docs = table(spark, [(*row, "s", None) for row in rows])
+    found = similarity_join.similar_groups(docs).collect()
+    expected = components(rows)
+    assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in found} == expected
+    group = {n: n for n, _ in rows}
+    for row in fingerprints.near_duplicates(docs).collect():
+        a, b = sorted((group[row["doc_id"]], group[row["near_key"]]))
+        group = {n: a if g == b else g for n, g in group.items()}
+    assert group == {n: least for n, (_, least) in expected.items()}
+
+
+def test_near_copies_of_one_text_are_compared_with_their_leader_only(spark, monkeypatch):
+    copies, tasks = 20_000, []
+    comparisons = similarity_join.comparisons
+
+    def counted(*arguments):
+        found, left = comparisons(*arguments)
+        tasks.append((found.select("a").distinct().count(), left.count()))
+        return found, left
+
+    monkeypatch.setattr(similarity_join, "comparisons", counted)
+    text = " ".join(f"{word}{n}" for n in range(5) for word in WORDS)
+    docs = spark.range(copies).select(F.col("id").alias("doc_id"), F.concat(F.lit(text + " copy"), "id").alias("text"))
+    groups = similarity_join.similar_groups(docs)
+    assert [tuple(r) for r in groups.groupBy("n_shingles", "component_id").count().collect()] == [(62, 0, copies)]
+    assert tasks == [(copies - 1, 0)]
+
+
 def test_copies_with_different_endings_are_linked_through_the_short_text(spark):
     """Each copy is similar to the short text only, whichever of them leads."""
     short = " ".join(f"word{n}" for n in range(44))
