@@ -21,12 +21,12 @@ from pyspark.sql import functions as F
 
 from fieldledger.llm.tables import documents
 from fieldledger.operators.common import materialize
+from fieldledger.session import scratch_path
 
 LEAST_WORDS = 50
 MOST_REPEATED_PERCENT = 50
 LEAST_QUALITY = 0.5
 
-_MOST_ROUNDS = 50
 _CONVERGED = 1e-3
 
 
@@ -162,14 +162,15 @@ class QualityModel:
 
 def fit(cast: DataFrame) -> QualityModel:
     """Estimate the model from all votes, given in the column ``votes``. Documents without a vote teach
-    nothing; without any documents the starting values stay.
+    nothing; without any documents the starting values stay. Rounds go on until the values settle.
 
     The corpus is counted by vote pattern in Spark; the rounds then run over those few counts.
     """
     counted = cast.groupBy("votes").agg(F.count("*").alias("n")).collect()
     patterns = sorted((row for row in counted if set(row["votes"]) != {None}), key=str)
     model = QualityModel(0.8, [(0.8, 0.02)] * N_RULES, [(0.5, 0.3)] * N_RULES)
-    for _ in range(_MOST_ROUNDS if patterns else 0):
+    settled = not patterns
+    while not settled:
         good = [model.probability(row["votes"]) * row["n"] for row in patterns]
         poor = [row["n"] - share for row, share in zip(patterns, good)]
 
@@ -184,8 +185,7 @@ def fit(cast: DataFrame) -> QualityModel:
 
         before, model = model, QualityModel(
             (sum(good) + 1) / (sum(good) + sum(poor) + 2), rates(good), rates(poor))
-        if model.change(before) < _CONVERGED:
-            break
+        settled = model.change(before) < _CONVERGED
     return model
 
 
@@ -194,12 +194,14 @@ def keep_good(docs: DataFrame, text: str = "text", least_quality: float = LEAST_
 
     Texts that are missing or have no words are rejected. Repeated rows share one verdict.
     """
-    texts = docs.select(F.col(text).alias("text"))
-    model = fit(with_statistics(texts).select(votes(F.col("stats")).alias("votes")))
-    judged = with_statistics(docs.select(F.struct("*").alias("row"), F.col(text).alias("text")))
-    # One reference to the statistics, or the filter would compute them once for each.
-    good = _let(F.col("stats"), lambda s: (s["n_words"] > 0) & (model.posterior(votes(s)) >= least_quality))
-    return judged.filter(good).select("row.*")
+    # Written with their votes, so that each text is looked at once. The estimation reads the votes alone.
+    path = scratch_path(docs.sparkSession, "voted-documents")
+    counted = with_statistics(docs.select(F.struct("*").alias("row"), F.col(text).alias("text")))
+    judged = _let(F.col("stats"), lambda s: F.struct((s["n_words"] > 0).alias("has_words"), _votes(s).alias("votes")))
+    counted.select("row", judged.alias("judged")).select("row", "judged.*").write.parquet(path)
+    voted = docs.sparkSession.read.parquet(path)
+    model = fit(voted)
+    return voted.filter(F.col("has_words") & (model.posterior(F.col("votes")) >= least_quality)).select("row.*")
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
