@@ -291,13 +291,22 @@ def keep_one_of_each_group(docs: DataFrame, key: str = "doc_id", text: str = "te
     Of rows with the same key and the same group one stays, whatever their other columns hold. Rows of
     different groups all stay, also if their keys are equal or missing, and so does every row without words.
     """
-    leading = (_grouped(docs, key, text, SHINGLE_WORDS).filter(F.col("key").eqNullSafe(F.col("component_id")))
-               .select(F.col("key").alias("leading_key"), "text_id", "label").distinct())
-    rows = docs.select(F.struct("*").alias("row"), F.col(key).alias("key"), F.xxhash64(text).alias("text_id"))
-    alone = F.when(F.col("label").isNull(), F.monotonically_increasing_id())
-    return (rows.join(leading, F.col("key").eqNullSafe(F.col("leading_key")) & (rows["text_id"] == leading["text_id"]))
-            .select("row", "key", "label", alone.alias("alone"))
-            .dropDuplicates(["key", "label", "alone"]).select("row.*"))
+    def place(key: Column, text_id: Column, alone: Column) -> Column:
+        return F.struct(key.alias("key"), text_id.alias("text_id"), alone.alias("alone")).alias("place")
+
+    # Where several texts of a group have its smallest key, one of them leads.
+    leading = (_grouped(docs, key, text, SHINGLE_WORDS)
+               .filter((F.col("n_shingles") > 0) & F.col("key").eqNullSafe(F.col("component_id")))
+               .groupBy("key", "label").agg(F.coalesce(F.min("text_id"), F.lit(0)).alias("text_id"))
+               .select(place(F.col("key"), F.col("text_id"), F.lit(None).cast("long")))
+               .withColumn("leads", F.lit(True)))
+    wordless = ~F.coalesce(F.col(text).rlike(r"[^\x20\x09-\x0D]"), F.lit(False))
+    # Repeated rows are merged before the join, which then finds the rows where they are: texts move once.
+    # That needs places of one type on both sides, so neither side's text_id may be missing.
+    rows = docs.select(F.struct("*").alias("row"), place(
+        F.col(key), F.xxhash64(text), F.when(wordless, F.monotonically_increasing_id()))).dropDuplicates(["place"])
+    return (rows.join(leading, "place", "left")
+            .filter(F.col("leads") | F.col("place.alone").isNotNull()).select("row.*"))
 
 
 def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
