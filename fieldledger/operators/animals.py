@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from fieldledger.functions.codes import clean_code
 from fieldledger.schemas import REPRODUCTIVE_COLUMNS
-from fieldledger.operators.common import materialize
+from fieldledger.operators.common import bounded_broadcast, materialize
 from fieldledger.operators.components import connected_components
 
 
@@ -56,32 +56,49 @@ def resolve_sex(history: DataFrame, majority: bool = True) -> DataFrame:
     return per_tag.select("tag", sex.alias("sex"), basis.alias("basis"))
 
 
-def _with_settled_identity(history: DataFrame) -> DataFrame:
-    """Every stored row with its cleaned species and sex (``_old_…``) and what they should be (``_new_…``).
-    A missing value stays missing, and one without a clear answer stays as it is."""
-    settled = resolve_species(history).select("tag", "species").join(
-        resolve_sex(history).select("tag", "sex"), "tag", "full").select(
-        F.col("tag").alias("_tag"), F.col("species").alias("_species"), F.col("sex").alias("_sex"))
-    rows = history.withColumns({"_old_species": clean_code("species"), "_old_sex": clean_code("sex")})
-    return rows.join(settled, clean_code("tag") == F.col("_tag"), "left").withColumns({
-        f"_new_{c}": F.when(F.col(f"_old_{c}").isNotNull(), F.coalesce(f"_{c}", f"_old_{c}"))
-        for c in ("species", "sex")})
+def _recorded_identity(history: DataFrame) -> DataFrame:
+    """Every stored row with its cleaned tag, species and sex as ``_tag``, ``_old_species`` and ``_old_sex``."""
+    return history.withColumns({"_tag": clean_code("tag"), "_old_species": clean_code("species"),
+                                "_old_sex": clean_code("sex")})
 
 
-def identity_changes(history: DataFrame) -> DataFrame:
+def identity_fixes(history: DataFrame) -> DataFrame:
+    """What animals were recorded as and should have been: tag, old_species, old_sex, species and sex, once each.
+    A missing value stays missing, and one without a clear answer stays as it is."""
+    settled = resolve_species(history).select("tag", F.col("species").alias("_species")).join(
+        resolve_sex(history).select("tag", F.col("sex").alias("_sex")), "tag", "full")
+    seen = (_recorded_identity(history).filter("_tag IS NOT NULL")
+            .select(F.col("_tag").alias("tag"), F.col("_old_species").alias("old_species"),
+                    F.col("_old_sex").alias("old_sex")).distinct())
+    return (seen.join(settled, "tag").withColumns({
+        c: F.when(F.col(f"old_{c}").isNotNull(), F.coalesce(f"_{c}", f"old_{c}")) for c in ("species", "sex")})
+        .drop("_species", "_sex").filter("species <> old_species OR sex <> old_sex"))
+
+
+def _with_fixes(history: DataFrame, fixes: DataFrame | None, how: str) -> DataFrame:
+    """Stored rows beside the fix for what they recorded, in ``_new_species`` and ``_new_sex``. Fixes are few, so
+    stored rows stay where they are unless there are too many fixes to send to every machine."""
+    fixes = identity_fixes(history) if fixes is None else fixes
+    fixes = fixes.select(*[F.col(c).alias(f"_fix_{c}") for c in ("tag", "old_species", "old_sex")],
+                         F.col("species").alias("_new_species"), F.col("sex").alias("_new_sex"))
+    return _recorded_identity(history).join(
+        bounded_broadcast(fixes), (F.col("_tag") == F.col("_fix_tag"))
+        & F.col("_old_species").eqNullSafe(F.col("_fix_old_species"))
+        & F.col("_old_sex").eqNullSafe(F.col("_fix_old_sex")), how)
+
+
+def identity_changes(history: DataFrame, fixes: DataFrame | None = None) -> DataFrame:
     """Captures whose species or sex disagrees with their animal's settled one, before and after."""
-    return (_with_settled_identity(history)
-            .filter("_new_species <> _old_species OR _new_sex <> _old_sex")
-            .select("id", F.col("_tag").alias("tag"), F.col("_old_species").alias("old_species"),
-                    F.col("_new_species").alias("species"), F.col("_old_sex").alias("old_sex"),
-                    F.col("_new_sex").alias("sex")))
+    return _with_fixes(history, fixes, "inner").select(
+        "id", F.col("_tag").alias("tag"), F.col("_old_species").alias("old_species"),
+        F.col("_new_species").alias("species"), F.col("_old_sex").alias("old_sex"), F.col("_new_sex").alias("sex"))
 
 
-def with_repaired_identities(history: DataFrame) -> DataFrame:
+def with_repaired_identities(history: DataFrame, fixes: DataFrame | None = None) -> DataFrame:
     """Stored history with those species and sexes replaced; all other rows and values stay as stored."""
     changed = {c: F.when(F.col(f"_new_{c}") != F.col(f"_old_{c}"), F.col(f"_new_{c}")).otherwise(F.col(c))
                for c in ("species", "sex")}
-    return _with_settled_identity(history).withColumns(changed).select(*history.columns)
+    return _with_fixes(history, fixes, "left").withColumns(changed).select(*history.columns)
 
 
 def distinct_animals_approx(history: DataFrame, lg_config_k: int = 14) -> DataFrame:
@@ -128,10 +145,15 @@ def tag_nodes(history: DataFrame) -> DataFrame:
     return values.filter(F.col("node").isNotNull()).distinct()
 
 
+def linked_tags(history: DataFrame) -> DataFrame:
+    """``node`` and ``label``, the smallest tag of its animal, for every tag that is linked with another one."""
+    return materialize(connected_components(tag_edges(history)))
+
+
 def tag_lineage(history: DataFrame) -> DataFrame:
     """Every tag with its animal (the smallest tag of its group in code-point order) and
     the number of tags in the group."""
-    linked = materialize(connected_components(tag_edges(history)))
+    linked = linked_tags(history)
     alone = (tag_nodes(history).join(linked, "node", "left_anti")
              .select("node", F.col("node").alias("label")))
     labels = linked.unionByName(alone)

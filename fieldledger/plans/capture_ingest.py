@@ -339,8 +339,9 @@ def append_to_history(entry_rows: DataFrame, history_path: str) -> int:
 def repair_identities(history_rows: DataFrame, path: str) -> DataFrame:
     """Write stored history with every animal's settled species and sex to ``path``, a new table of as many
     rows, and return the captures that changed."""
-    animals.with_repaired_identities(history_rows).write.parquet(path)
-    return animals.identity_changes(history_rows)
+    fixes = materialize(animals.identity_fixes(history_rows))
+    animals.with_repaired_identities(history_rows, fixes).write.parquet(path)
+    return animals.identity_changes(history_rows, fixes)
 
 
 def save_reconciled(entry_rows: DataFrame, decisions: DataFrame, path: str) -> DataFrame:

@@ -48,3 +48,20 @@ def test_tables_without_captures_give_nothing(spark):
     assert not survival.recapture_intervals(stored).count()
     assert not survival.known_alive(stored).count()
     assert not animals.identity_changes(stored).count()
+
+
+def _plan(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_repair_leaves_stored_rows_where_they_are(spark):
+    stored = _history(spark, *[dict(id=n, tag="A1", species=s) for n, s in enumerate(["KR", "KR", "KO"])])
+    fixes = animals.identity_fixes(stored)
+    assert [tuple(r) for r in fixes.collect()] == [("A1", "KO", None, "KR", None)]
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = _plan(animals.with_repaired_identities(stored, fixes.localCheckpoint()))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "BroadcastHashJoin" in plan and "Exchange hashpartitioning" not in plan
