@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from fieldledger.schemas import CODE_COLUMNS
 
 # Leading or trailing white space: spaces, tabs and line breaks.
-_EDGE_SPACE = r"^\s+|\s+$"
+_EDGE_SPACE = " \t\n\x0b\f\r"
 
 
 def _col(c: Column | str) -> Column:
@@ -19,7 +19,7 @@ def _col(c: Column | str) -> Column:
 
 def strip_edges(c: Column | str) -> Column:
     """Remove white space (spaces, tabs, line breaks) around a text value."""
-    return F.regexp_replace(_col(c), _EDGE_SPACE, "")
+    return F.trim(_col(c), F.lit(_EDGE_SPACE))
 
 
 def clean_code(c: Column | str) -> Column:

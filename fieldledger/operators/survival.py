@@ -9,35 +9,53 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fieldledger.functions.codes import clean_code
-from fieldledger.operators.animals import TAG_LINEAGE_SQL, tag_lineage
+from fieldledger.operators.animals import TAG_LINEAGE_SQL, linked_tags
 from fieldledger.operators.census import standard_census
 from fieldledger.operators.common import materialize
-from fieldledger.operators.history import number_in_order
 
 
-def _by_animal(captures: DataFrame, lineage: DataFrame) -> DataFrame:
-    """Captures of tagged animals with their ``animal``. Both ears' tags lead to the same one."""
+def _by_animal(captures: DataFrame, linked: DataFrame) -> DataFrame:
+    """Captures of tagged animals with their ``animal``. Both ears' tags lead to the same one, and a tag
+    that is not ``linked`` with others is an animal of its own."""
     worn = F.coalesce(clean_code("tag"), clean_code("ltag"))
-    tags = lineage.select(F.col("tag").alias("_worn"), "animal")
-    return captures.withColumn("_worn", worn).join(tags, "_worn").drop("_worn")
+    tags = linked.select(F.col("node").alias("_worn"), F.col("label").alias("_label"))
+    return (captures.withColumn("_worn", worn).filter("_worn IS NOT NULL").join(tags, "_worn", "left")
+            .withColumn("animal", F.coalesce("_label", "_worn")).drop("_worn", "_label"))
+
+
+def distinct_captures(history: DataFrame) -> DataFrame:
+    """Captures of tagged animals, once each: of rows equal in all columns but ``id``, that of the smallest id.
+
+    Columns that are not needed later are compared by a hash of 64 bits among captures of the same tags, plot and
+    day, so whole rows need not move. A hash skips missing values; which ones are missing is therefore hashed too.
+    """
+    kept = ["period", "yr", "mo", "dy", "plot", "tag", "ltag"]
+    others = [F.col(c) for c in history.columns if c not in ("id", *kept)]
+    content = [c.isNull() for c in others] + others
+    return (history.filter("period >= 1").filter(F.coalesce(clean_code("tag"), clean_code("ltag")).isNotNull())
+            .groupBy(*kept, F.xxhash64(*content).alias("_content")).agg(F.min("id").alias("id")).drop("_content"))
 
 
 def recapture_intervals(history: DataFrame) -> DataFrame:
     """Each capture that has an earlier one of the same animal, with the periods between them and both plots.
 
-    Rows equal in all columns but ``id`` are one capture, that of the smallest id. Captures are numbered
-    in order and joined with their predecessor, so an animal with very many captures is spread over tasks.
+    Rows equal in all columns but ``id`` are one capture, that of the smallest id. Captures are first put in
+    order within a census year, then only the first and last ones of the years across years, so an animal with
+    very many captures is spread over tasks.
     """
-    others = [c for c in history.columns if c != "id"]
-    captures = history.filter("period >= 1").groupBy(*others).agg(F.min("id").alias("id"))
-    placed = _by_animal(captures, tag_lineage(history)).select("animal", "period", "yr", "mo", "dy", "id", "plot")
-    numbered = materialize(number_in_order(placed, ["animal", "period", "yr", "mo", "dy", "id"], 0, "_n"))
-    before = numbered.select(
-        (F.col("_n") + 1).alias("_n"), F.col("animal").alias("_animal"), F.col("id").alias("prev_id"),
-        F.col("period").alias("prev_period"), F.col("plot").alias("prev_plot"))
-    return (numbered.join(before, "_n").filter("animal = _animal")
-            .select("id", "animal", "prev_id", "period", "prev_period",
-                    (F.col("period") - F.col("prev_period")).alias("gap"), "plot", "prev_plot"))
+    order = [F.col(c) for c in ("period", "yr", "mo", "dy", "id")]
+    placed = _by_animal(distinct_captures(history), linked_tags(history)).select(
+        "animal", "period", "yr", "mo", "dy", "id", "plot", F.floor(F.col("period") / 12).alias("_year"))
+    before = F.lag(F.struct("id", "period", "plot"))
+    in_year = Window.partitionBy("animal", "_year").orderBy(*order)
+    near = placed.withColumns({"_before": before.over(in_year), "_last": F.lead("id").over(in_year).isNull()})
+    ends = (near.filter("_before IS NULL OR _last").withColumn("_first", F.col("_before").isNull())
+            .withColumn("_before", before.over(Window.partitionBy("animal").orderBy(*order))).filter("_first"))
+    return (near.drop("_last").unionByName(ends.drop("_last", "_first")).filter("_before IS NOT NULL")
+            .select("id", "animal", F.col("_before.id").alias("prev_id"), "period",
+                    F.col("_before.period").alias("prev_period"),
+                    (F.col("period") - F.col("_before.period")).alias("gap"), "plot",
+                    F.col("_before.plot").alias("prev_plot")))
 
 
 def known_alive(history: DataFrame) -> DataFrame:
@@ -47,7 +65,7 @@ def known_alive(history: DataFrame) -> DataFrame:
     often, the first in the alphabet among equals. Life spans are counted before they are spread over
     periods, so the spread rows depend on the number of periods and species, not of animals.
     """
-    seen = materialize(_by_animal(standard_census(history), tag_lineage(history))
+    seen = materialize(_by_animal(standard_census(history), linked_tags(history))
                        .groupBy("animal", "period", clean_code("species").alias("species"))
                        .agg(F.count(F.lit(1)).alias("n")))
     votes = seen.filter("species IS NOT NULL").groupBy("animal", "species").agg(F.sum("n").alias("n"))
@@ -76,7 +94,7 @@ def tag_loss(history: DataFrame, within: int = 12) -> DataFrame:
         (clean_code("prevrt").isNotNull() | clean_code("prevlet").isNotNull()).alias("replaced"))
     # One row per animal and period, however often it was caught.
     seen = materialize(
-        _by_animal(captures, tag_lineage(history)).groupBy("animal", "period")
+        _by_animal(captures, linked_tags(history)).groupBy("animal", "period")
         .agg(F.max("replaced").alias("replaced"), *[
             f(ear).alias(f"{ear}_{name}") for ear in tags for f, name in ((F.min, "always"), (F.max, "once"))]))
     animals = seen.groupBy("animal").agg(
@@ -99,7 +117,7 @@ def survival_estimates(history: DataFrame) -> DataFrame:
     period's marked_alive / (marked_alive - marked + caught). What would divide by zero is NULL. An animal's species
     is the one recorded most often, the first in the alphabet among equals; animals without one are left out.
     """
-    seen = materialize(_by_animal(standard_census(history), tag_lineage(history))
+    seen = materialize(_by_animal(standard_census(history), linked_tags(history))
                        .groupBy("animal", "period", clean_code("species").alias("species"))
                        .agg(F.count(F.lit(1)).alias("n")))
     votes = seen.filter("species IS NOT NULL").groupBy("animal", "species").agg(F.sum("n").alias("n"))

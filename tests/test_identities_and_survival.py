@@ -65,3 +65,13 @@ def test_repair_leaves_stored_rows_where_they_are(spark):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
     assert "BroadcastHashJoin" in plan and "Exchange hashpartitioning" not in plan
+
+
+def test_intervals_across_census_years_and_repeated_rows(spark):
+    stored = _history(spark, *[dict(id=n, tag="A1", period=p) for n, p in enumerate([40, 1, 13, 14, 14], 1)],
+                      dict(id=6, tag="A1", period=14, note4="x"), dict(id=7, tag="A1", period=14, note5="x"))
+    found = {(r.id, r.prev_id, r.gap) for r in survival.recapture_intervals(stored).collect()}
+    # Row 5 repeats row 4; rows 6 and 7 hold the same text in different columns.
+    assert found == {(3, 2, 12), (4, 3, 1), (6, 4, 0), (7, 6, 0), (1, 7, 26)}
+    moved = [x for x in _plan(survival.distinct_captures(stored)).splitlines() if "Exchange hashpartitioning" in x]
+    assert moved and not any("note5" in x for x in moved)
