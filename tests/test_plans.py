@@ -235,3 +235,18 @@ def test_lines_are_numbered_across_splits_without_moving_their_text(spark, tmp_p
         spark.conf.set("spark.sql.files.maxPartitionBytes", size)
     assert len(rows) == 3010 and all(r.line == f"{r.file_path[-5]} {r.line_no}" for r in rows)
     assert "SortMergeJoin" not in plan and "BroadcastHashJoin" in plan
+
+
+def test_summary_keeps_its_state_in_few_partitions(spark, tmp_path):
+    at = datetime.datetime(2026, 1, 1, 1)
+    schema = "station int, ts timestamp, rain_pulses double, air_mv double, rh_mv double, received_at timestamp"
+    src, ckpt = str(tmp_path / "src"), tmp_path / "ckpt"
+    spark.createDataFrame([(1, at, 1.0, 500.0, 500.0, at)], schema).write.parquet(src)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "40")
+    try:
+        start_summary(daily_records(sensor_stream(spark, src)), str(tmp_path / "out"), str(ckpt)).awaitTermination()
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "40"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert len([p for p in (ckpt / "state" / "0").iterdir() if p.name.isdigit()]) == 12
