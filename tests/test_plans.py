@@ -250,3 +250,15 @@ def test_summary_keeps_its_state_in_few_partitions(spark, tmp_path):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert len([p for p in (ckpt / "state" / "0").iterdir() if p.name.isdigit()]) == 12
+
+
+def test_many_small_download_files_are_one_batch(spark, tmp_path):
+    store, src = str(tmp_path / "wh"), tmp_path / "src"
+    initialise_hourly(hourly_df(spark, [(1, 2010, 1, 1, 100, 1.0, 1.0, None, 0.0)]), store)
+    for n in range(300):
+        folder = src / f"file_name=stn00001%2F{n:03d}.dat"
+        folder.mkdir(parents=True)
+        (folder / "part.txt").write_text(f"101,2010,{2 + n // 24},{n % 24 * 100 + 100},0,2,20\n")
+    start_weather_stream(spark, str(src), store, str(tmp_path / "ckpt")).awaitTermination()
+    log = spark.read.parquet(f"{store}/{INGEST_LOG}")
+    assert log.count() == 300 and log.select("run_id").distinct().count() == 1
