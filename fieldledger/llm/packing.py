@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from tokenizers import Tokenizer
+from tokenizers.models import BPE
 
 from fieldledger.llm.byte_bpe import stretches
 from fieldledger.llm.tables import documents, tokenizer_file
@@ -33,7 +34,8 @@ from fieldledger.llm.worker_memory import LONGEST_REMEMBERED, release_buffers, r
 WINDOW = 1024
 BATCH_TOKENS = 1 << 23
 _ROWS_PER_BATCH = 8192
-_REMEMBERED = 1 << 19
+_REMEMBERED = 1 << 20
+_REMEMBERED_PARTS = 1 << 18
 
 # A stretch of a document: its number in the batch, first token, and token after the last.
 Piece = tuple[int, int, int]
@@ -127,7 +129,7 @@ class TextIds(dict):
     """
 
     def __init__(self, path: str):
-        super().__init__()
+        super().__init__({"": b""})
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.no_padding()
@@ -140,25 +142,46 @@ class TextIds(dict):
             and not parts["normalizer"]
             and not any(" " in t["content"] or t["lstrip"] or t["rstrip"] or t["single_word"]
                         for t in parts["added_tokens"]))
+        model = {name: value for name, value in parts["model"].items() if value is not None}
+        if self._by_stretch and model.pop("type", None) == "BPE":
+            # Unseen stretches are mostly made of parts seen before, such as a known word with another sign.
+            merges = [tuple(m.split(" ") if isinstance(m, str) else m) for m in model.pop("merges")]
+            self._tokenizer.model = BPE(merges=merges, cache_capacity=_REMEMBERED_PARTS, **model)
+        # A byte-level vocabulary writes each byte as one character; added tokens are written as they are.
+        sizes = {i: len(token) for token, i in self._tokenizer.get_vocab(with_added_tokens=False).items()}
+        sizes |= {t["id"]: len(t["content"].encode()) for t in parts["added_tokens"]}
+        self._n_bytes = np.zeros(max(sizes, default=0) + 1, dtype=np.int64)
+        self._n_bytes[list(sizes)] = list(sizes.values())
 
-    def _ids(self, texts: list[str]) -> list[bytes]:
-        found = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(x.ids, dtype="<u4").tobytes() for x in found]
+    def _ids(self, text: str) -> np.ndarray:
+        return np.array(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, dtype="<u4")
+
+    def _ids_of_each(self, cut: list[str]) -> list[bytes]:
+        """Ids of different stretches of one text, in their order there. They are encoded as one text, which
+        is much faster, and told apart by the bytes that their tokens stand for."""
+        ids = self._ids("".join(cut))
+        token_ends = np.cumsum(self._n_bytes[ids])
+        ends = np.cumsum([len(s.encode()) for s in cut])
+        last = np.searchsorted(token_ends, ends)
+        if not len(ids) or token_ends[-1] != ends[-1] or (token_ends[last] != ends).any():
+            return [self._ids(s).tobytes() for s in cut]  # the vocabulary lacks some byte
+        data, stops = ids.tobytes(), (4 * last + 4).tolist()
+        return [data[a:b] for a, b in zip([0, *stops], stops)]
 
     def encode(self, text: str | None) -> bytes:
         if not text:
             return b""
         if not self._by_stretch:
-            return self._ids([text])[0]
+            return self._ids(text).tobytes()
         cut = stretches(text)
-        new = list({s for s in cut if s not in self})
-        known = dict(zip(new, self._ids(new)))
-        if len(self) < _REMEMBERED:
-            short = {s: ids for s, ids in known.items() if len(s) <= LONGEST_REMEMBERED}
-            self.update(short)
-            if len(short) == len(known):
-                return b"".join(map(self.__getitem__, cut))
-        return b"".join([known[s] if s in known else self[s] for s in cut])
+        found = list(map(self.get, cut))
+        if None in found:
+            new = list(dict.fromkeys([s for s, ids in zip(cut, found) if ids is None]))
+            known = dict(zip(new, self._ids_of_each(new)))
+            found = [known[s] if ids is None else ids for s, ids in zip(cut, found)]
+            if len(self) < _REMEMBERED:
+                self.update((s, ids) for s, ids in known.items() if len(s) <= LONGEST_REMEMBERED)
+        return b"".join(found)
 
 
 def pack(docs: DataFrame, tokenizer_path: str, key: str = "doc_id", text: str = "text", window: int = WINDOW,

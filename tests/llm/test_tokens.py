@@ -123,3 +123,17 @@ def test_empty_tables(spark):
 def test_key_that_clashes_with_the_result_is_refused(docs):
     with pytest.raises(ValueError):
         packing.pack(docs, BYTES, key="length")
+
+
+def test_new_stretches_of_a_text_are_encoded_together():
+    # Made-up words and signs.
+    signs = ["  a", "b'll", "1", "\n", "\t", "é", "\u3000", "|", "<|endoftext|>", " ", " x"]
+    made = random.Random(5)
+    texts = ["".join(made.choices(signs, k=40)) for _ in range(300)]
+    library, ids = Tokenizer.from_file(BYTES), packing.TextIds(BYTES)
+    calls, encode = [], ids._ids
+    ids._ids = lambda text: calls.append(text) or encode(text)
+    for text in texts:
+        want = library.encode(text, add_special_tokens=False).ids
+        assert np.frombuffer(ids.encode(text), dtype="<u4").tolist() == want
+    assert len(calls) <= len(texts)
