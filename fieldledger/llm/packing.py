@@ -14,6 +14,7 @@ Tokenising and packing happen in one pass over each partition, without a shuffle
 
 from __future__ import annotations
 
+import functools
 import json
 import os
 from collections.abc import Iterator
@@ -25,7 +26,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from tokenizers import Tokenizer
-from tokenizers.models import BPE
 
 from fieldledger.llm.byte_bpe import stretches
 from fieldledger.llm.tables import documents, tokenizer_file
@@ -35,7 +35,6 @@ WINDOW = 1024
 BATCH_TOKENS = 1 << 23
 _ROWS_PER_BATCH = 8192
 _REMEMBERED = 1 << 20
-_REMEMBERED_PARTS = 1 << 18
 
 # A stretch of a document: its number in the batch, first token, and token after the last.
 Piece = tuple[int, int, int]
@@ -121,6 +120,17 @@ def pack_lengths(lengths: list[int], window: int = WINDOW) -> list[list[Piece]]:
     return windows
 
 
+@functools.lru_cache(maxsize=1)
+def _tokenizer(path: str) -> Tokenizer:
+    """The tokenizer of a file for whole texts. A process keeps it, as the library never gives back the
+    memory of the words that a tokenizer has seen."""
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+    tokenizer = Tokenizer.from_file(path)
+    tokenizer.no_padding()
+    tokenizer.no_truncation()
+    return tokenizer
+
+
 class TextIds(dict):
     """Token ids of texts under a tokenizer file, as little-endian unsigned 32-bit integers.
 
@@ -130,10 +140,7 @@ class TextIds(dict):
 
     def __init__(self, path: str):
         super().__init__({"": b""})
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self._tokenizer = Tokenizer.from_file(path)
-        self._tokenizer.no_padding()
-        self._tokenizer.no_truncation()
+        self._tokenizer = _tokenizer(path)
         with open(path, encoding="utf-8") as file:
             parts = json.load(file)
         split = parts["pre_tokenizer"] or {}
@@ -142,11 +149,6 @@ class TextIds(dict):
             and not parts["normalizer"]
             and not any(" " in t["content"] or t["lstrip"] or t["rstrip"] or t["single_word"]
                         for t in parts["added_tokens"]))
-        model = {name: value for name, value in parts["model"].items() if value is not None}
-        if self._by_stretch and model.pop("type", None) == "BPE":
-            # Unseen stretches are mostly made of parts seen before, such as a known word with another sign.
-            merges = [tuple(m.split(" ") if isinstance(m, str) else m) for m in model.pop("merges")]
-            self._tokenizer.model = BPE(merges=merges, cache_capacity=_REMEMBERED_PARTS, **model)
         # A byte-level vocabulary writes each byte as one character; added tokens are written as they are.
         sizes = {i: len(token) for token, i in self._tokenizer.get_vocab(with_added_tokens=False).items()}
         sizes |= {t["id"]: len(t["content"].encode()) for t in parts["added_tokens"]}

@@ -1,7 +1,9 @@
 """Token counts, byte-level BPE and packing against the tokenizer libraries. All texts are made up."""
 
+import gc
 import os
 import random
+import string
 
 import numpy as np
 import pytest
@@ -137,3 +139,21 @@ def test_new_stretches_of_a_text_are_encoded_together():
         want = library.encode(text, add_special_tokens=False).ids
         assert np.frombuffer(ids.encode(text), dtype="<u4").tolist() == want
     assert len(calls) <= len(texts)
+
+
+def test_encoding_anew_takes_no_more_memory():
+    # Made-up words of several tokens each.
+    made = random.Random(7)
+    texts = [" ".join("".join(made.choices(string.ascii_lowercase, k=12)) for _ in range(1000)) for _ in range(100)]
+
+    def resident_mb() -> float:
+        ids = packing.TextIds(BYTES)
+        for text in texts:
+            ids.encode(text)
+        del ids
+        gc.collect()
+        with open("/proc/self/statm") as pages:
+            return int(pages.read().split()[1]) * os.sysconf("SC_PAGE_SIZE") / 1e6
+
+    first = resident_mb()
+    assert max(resident_mb() for _ in range(4)) < first + 40
