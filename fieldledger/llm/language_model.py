op3_lm_scoring: ask for frequent words and pairs behind their known counts

Symptom: Scoring texts under the language model took 402 of some 520 task seconds on 0.51 GB of text, nearly all of it in Python.
Evidence: A profile of the scoring step shows two thirds of its time in the count filter. It climbs the scale one step at a time, so a common word costs some twenty lookups, again for every 2 MB of text.
Fix: Each part of the filter now carries the steps of its 8192 most frequent items (nine bytes each), and lookups start behind them. The filter and the counts it gives stay the same. The driver collects the filter as Arrow buffers instead of rows.
Effect: at 0.6 GB of input CPU 1062 -> 713 s, shuffle 0.98 -> 0.98 GB, spill 0.00 -> 0.00 GB, read 1.81 -> 1.81 GB, longest task 52 -> 28 s, peak JVM execution memory of a task 226 -> 226 MB; at 6 GB of input CPU 13232 -> 10164 s, shuffle 48.29 -> 48.30 GB, spill 0.00 -> 0.00 GB, read 30.18 -> 30.18 GB, longest task 101 -> 42 s, peak JVM execution memory of a task 487 -> 487 MB; with hot keys, at 0.6 GB of input CPU 347 -> 370 s, shuffle 0.31 -> 0.31 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.53 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 134 -> 134 MB.

@@ -3,8 +3,9 @@
 The counts of all words and word pairs of a corpus are far larger than a worker's memory. The filter
 keeps each count on a logarithmic scale: an item counted c times is entered once for every step of
 the scale up to c, together with the step's number. Asking for one step after another until one is
-missing gives the count back to within its step. The filter takes about ten bits an entry and grows with
-the corpus. A small one is broadcast; the parts of a large one stay in a table, and what the texts ask is
+missing gives the count back to within its step. For the most frequent items of each part the steps that they
+were entered for are kept as well, so that asking starts behind those. The filter takes about ten bits an entry and
+grows with the corpus. A small one is broadcast; the parts of a large one stay in a table, and what the texts ask is
 sent to them. Smoothed probabilities follow from the counts it returns.
 
 Exact word counts serve the plain unigram score that the model is compared with. Words that make up a
@@ -13,7 +14,7 @@ notable part of the corpus are few by definition and are looked up in the worker
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from math import log10
 
@@ -39,16 +40,22 @@ _SCALE = 1.5
 _LEAST_PARTS = 64
 # Text whose counts go into one part of the filter, at most 16 MB; so parts grow in number, not in size.
 PART_TEXT_BYTES = 1 << 26
+# Items of each part whose steps are kept beside the filter, nine bytes each.
+FREQUENT_ITEMS = 1 << 13
 # Texts are handled in stretches of about so many bytes, which bounds a worker's memory.
 _COUNTED_BYTES = 1 << 23
 _SCORED_BYTES = 1 << 21
 _KEY_BITS = np.uint64(40)
 _KEY = np.uint64((1 << 40) - 1)
-_STEP = 0xD1B54A32D192ED03
+_STEP = np.uint64(0xD1B54A32D192ED03)
 _WORD, _PAIR = np.uint64(0), np.uint64(1 << 40)
+_PART_SHIFT = np.uint64(41)
 # Weights of the word pair against the single word, each tried for a whole text.
 _PAIR_WEIGHTS = (0.02, 0.4, 0.9)
 _DISCOUNT = 0.5
+# Columns of a part of the filter, and what stands for a part without items.
+_FILTER = ("bits", "frequent", "entered")
+_NO_PART = (bytes(8), b"", b"")
 _NO_ANSWERS = pa.table({"dealt": pa.array([], pa.int64()), "kind": pa.array([], pa.int64()),
                         "hashes": pa.array([], pa.binary()), "counts": pa.array([], pa.binary())})
 # No word holds white space, so the end of a text has a token of its own.
@@ -80,9 +87,9 @@ def _part(hashes: np.ndarray, parts: int) -> np.ndarray:
     return ((hashes >> _KEY_BITS) % np.uint64(parts)).astype(np.int64)
 
 
-def _places(keys: np.ndarray, step: int, size: np.ndarray | np.uint64) -> Iterator[np.ndarray]:
-    """The bits that stand for each key at one step of the scale."""
-    first = mix(keys + np.uint64(step * _STEP % (1 << 64)))
+def _places(keys: np.ndarray, steps: np.ndarray, size: np.ndarray | np.uint64) -> Iterator[np.ndarray]:
+    """The bits that stand for each key at its step of the scale, or at the only one given."""
+    first = mix(keys + steps.astype(np.uint64) * _STEP)
     stride = mix(first) | np.uint64(1)
     for i in range(_PROBES):
         yield (first + np.uint64(i) * stride) % size
@@ -98,38 +105,65 @@ def build_filter(keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
     size = max(64, int(steps.sum()) * _BITS_PER_ENTRY) + 7 & ~7
     bits = np.zeros(size, dtype=bool)
     for step in range(1, int(steps.max(initial=0)) + 1):
-        for place in _places(keys[steps >= step], step, np.uint64(size)):
+        for place in _places(keys[steps >= step], np.array([step]), np.uint64(size)):
             bits[place] = True
     return np.packbits(bits, bitorder="little")
 
 
+def most_frequent(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted keys of the ``FREQUENT_ITEMS`` most frequent items of one part, and their steps."""
+    if len(keys) > FREQUENT_ITEMS:
+        top = np.argpartition(counts, -FREQUENT_ITEMS)[-FREQUENT_ITEMS:]
+        keys, counts = keys[top], counts[top]
+    order = np.argsort(keys)
+    return keys[order], _steps(counts[order]).astype(np.uint8)
+
+
 @dataclass(frozen=True)
 class CountFilter:
-    """All parts of the filter behind one another, with each part's first bit and its number of bits."""
+    """All parts of the filter behind one another, with each part's first bit and its number of bits. ``frequent``
+    has the part and key of the most frequent items as one number each, sorted, and ``entered`` their steps."""
 
     data: np.ndarray
     first: np.ndarray
     size: np.ndarray
+    frequent: np.ndarray
+    entered: np.ndarray
 
     @classmethod
-    def of(cls, parts: list[bytes]) -> CountFilter:
+    def of(cls, parts: Sequence[bytes | pa.Buffer], frequent: Sequence[bytes | pa.Buffer] = (),
+           entered: Sequence[bytes | pa.Buffer] = ()) -> CountFilter:
         size = np.array([8 * len(p) for p in parts], dtype=np.uint64)
-        return cls(np.frombuffer(b"".join(parts), dtype=np.uint8), np.cumsum(size) - size, size)
+        items = [np.frombuffer(keys, np.uint64) | np.uint64(part) << _PART_SHIFT for part, keys in enumerate(frequent)]
+        return cls(np.frombuffer(b"".join(parts), dtype=np.uint8), np.cumsum(size) - size, size,
+                   np.concatenate([np.empty(0, np.uint64), *items]), np.frombuffer(b"".join(entered), np.uint8))
+
+    def _entered(self, part: np.ndarray, keys: np.ndarray) -> np.ndarray:
+        """Steps that each item was entered for as far as they are known, 0 for all but frequent items."""
+        steps = np.zeros(len(keys), dtype=np.uint8)
+        if len(self.frequent):
+            items = part.astype(np.uint64) << _PART_SHIFT | keys
+            # Sorted questions are looked up several times faster.
+            order = np.argsort(items)
+            items = items[order]
+            place = np.minimum(np.searchsorted(self.frequent, items), len(self.frequent) - 1)
+            steps[order] = np.where(self.frequent[place] == items, self.entered[place], 0)
+        return steps
 
     def counts(self, hashes: np.ndarray, kind: np.uint64) -> np.ndarray:
         """About how often each item was counted; 0 if never, but for a small share of false finds."""
         part = _part(hashes, len(self.size))
         keys, first, size = (hashes & _KEY) | kind, self.first[part], self.size[part]
-        steps = np.zeros(len(hashes), dtype=np.int64)
+        steps = self._entered(part, keys)
         asked = np.arange(len(hashes))
         while len(asked):
             found = np.ones(len(asked), dtype=bool)
-            for place in _places(keys[asked], int(steps[asked[0]]) + 1, size[asked]):
+            for place in _places(keys[asked], steps[asked] + 1, size[asked]):
                 bit = first[asked] + place
                 found &= (self.data[(bit >> np.uint64(3)).astype(np.int64)] >> (bit & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
             asked = asked[found]
             steps[asked] += 1
-        lowest, next_lowest = np.ceil(_SCALE ** (steps - 1.0) - 1e-9), np.ceil(_SCALE ** steps.astype(float) - 1e-9)
+        lowest, next_lowest = (np.ceil(_SCALE ** (steps.astype(float) + i) - 1e-9) for i in (-1, 0))
         return np.where(steps > 0, np.maximum(1.0, (lowest + next_lowest - 1) / 2), 0.0)
 
 
@@ -199,9 +233,12 @@ def _merge(key: tuple, rows: pa.Table) -> pa.Table:
     pairs, n_pairs = _summed(
         np.concatenate([single, _long(joined("more_pairs"))]),
         np.concatenate([np.ones(len(single), np.int64), np.frombuffer(joined("more_counts"), np.int64)]))
-    bits = build_filter(np.concatenate([words & _KEY | _WORD, pairs | _PAIR]), np.concatenate([counts, n_pairs]))
+    keys, times = np.concatenate([words & _KEY | _WORD, pairs | _PAIR]), np.concatenate([counts, n_pairs])
+    bits = build_filter(keys, times)
+    frequent, entered = most_frequent(keys, times)
     return pa.table({
         "part": pa.array([key[0].as_py()], pa.int32()), "bits": pa.array([bits.tobytes()], pa.binary()),
+        "frequent": pa.array([frequent.tobytes()], pa.binary()), "entered": pa.array([entered.tobytes()], pa.binary()),
         "n_words": pa.array([len(words)], pa.int64()), "n_tokens": pa.array([int(counts.sum())], pa.int64()),
         "words": pa.array([words.tobytes()], pa.binary()), "counts": pa.array([counts.tobytes()], pa.binary())})
 
@@ -216,7 +253,7 @@ def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 @dataclass(frozen=True)
 class LanguageModel:
     """The filter, exact totals, and the exact counts of all words as a table (word, n). ``filter`` is missing
-    if it is too large to broadcast; ``bits`` has its ``n_parts`` parts as a table (part, bits)."""
+    if it is too large to broadcast; ``bits`` has its ``n_parts`` parts as a table (part, bits, frequent, entered)."""
 
     filter: CountFilter | None
     bits: DataFrame
@@ -266,13 +303,16 @@ def learn(docs: DataFrame, text: str = "text", most_broadcast_bytes: int = MOST_
     merged = materialize(
         docs.select(F.col(text).alias("text")).mapInArrow(_count(parts), _COUNTED)
         .groupBy("part").applyInArrow(
-            _merge, "part int, bits binary, n_words bigint, n_tokens bigint, words binary, counts binary"))
+            _merge, "part int, bits binary, frequent binary, entered binary, n_words bigint, n_tokens bigint, "
+                    "words binary, counts binary"))
     size, n_words, n_tokens = (x or 0 for x in merged.agg(
         F.sum(F.octet_length("bits")), F.sum("n_words"), F.sum("n_tokens")).first())
-    bits, whole = merged.select("part", "bits"), None
+    bits, whole = merged.select("part", *_FILTER), None
     if size <= most_broadcast_bytes:
-        by_part = {row["part"]: bytes(row["bits"]) for row in bits.collect()}
-        whole = CountFilter.of([by_part.get(part, bytes(8)) for part in range(parts)])
+        # As Arrow buffers, so that neither side of the driver holds the parts as rows too.
+        rows = bits.toArrow()
+        by_part = dict(zip(rows["part"].to_pylist(), zip(*([x.as_buffer() for x in rows[c]] for c in _FILTER))))
+        whole = CountFilter.of(*zip(*(by_part.get(part, _NO_PART) for part in range(parts))))
     return LanguageModel(whole, bits, parts, n_tokens, n_words,
                          merged.select("words", "counts").mapInArrow(_word_counts, "word bigint, n bigint"))
 
@@ -301,7 +341,7 @@ def _scores_by_part(docs: DataFrame, model: LanguageModel, text: str) -> DataFra
             zip(*out), (pa.int64(), pa.int32(), pa.int64(), pa.binary()))], names=["dealt", "part", "kind", "hashes"])
 
     def answered(asked: pa.Table, part: pa.Table) -> pa.Table:
-        own = CountFilter.of([part["bits"][0].as_py() if len(part) else bytes(8)])
+        own = CountFilter.of(*([part[c][0].as_py()] for c in _FILTER) if len(part) else ([x] for x in _NO_PART))
         counts = [own.counts(np.frombuffer(hashes, np.uint64), np.uint64(kind)).tobytes()
                   for kind, hashes in zip(asked["kind"].to_pylist(), asked["hashes"].to_pylist())]
         return asked.select(["dealt", "kind", "hashes"]).append_column("counts", pa.array(counts, pa.binary()))
@@ -333,27 +373,28 @@ def score(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataFram
     spark = docs.sparkSession
     least = max(1, model.n_tokens // MOST_FREQUENT_WORDS)
     found = model.words.filter(F.col("n") >= least).toArrow()
-    frequent = np.stack([found["word"].to_numpy(), found["n"].to_numpy()], axis=1)
-    frequent = frequent[np.argsort(frequent[:, 0])]
+    frequent = np.stack([found["word"].to_numpy(), found["n"].to_numpy()])
+    frequent = np.ascontiguousarray(frequent[:, np.argsort(frequent[0])])
     shared = spark.sparkContext.broadcast((model.filter, frequent))
     n_tokens, n_words = model.n_tokens, model.n_words
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts, (words, times) = shared.value[0], shared.value[1].T
+        counts, (words, times) = shared.value
         for batch in _stretches(batches):
             tokens, pairs, starts = _tokens(as_bytes(batch.column(1)))
             lengths = np.diff(np.append(starts, len(tokens)))
             ids = tokens.view(np.int64)
             place = np.minimum(np.searchsorted(words, ids), max(0, len(words) - 1))
             known = words[place] == ids if len(words) else np.zeros(len(ids), dtype=bool)
-            logs = np.where(known, np.log10((times[place] if len(words) else 0) + 1.0), 0.0)
+            logs = np.add.reduceat(np.where(known, np.log10((times[place] if len(words) else 0) + 1.0), 0.0), starts)
+            del place
             offsets = np.concatenate(([0], np.cumsum(np.add.reduceat(~known, starts, dtype=np.int64))))
             scores = (np.zeros(len(starts)) if counts is None
                       else _log_probabilities(counts, n_tokens, n_words, tokens, pairs, starts))
             yield pa.RecordBatch.from_arrays([
                 batch.column(0), batch.column(2), pa.array(lengths, pa.int64()),
                 pa.array(np.add.reduceat(known, starts, dtype=np.int64), pa.int64()),
-                pa.array(np.add.reduceat(logs, starts), pa.float64()),
+                pa.array(logs, pa.float64()),
                 pa.array(scores, pa.float64()),
                 pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(ids[~known], pa.int64()))],
                 names=["row", "text_id", "n_tokens", "known", "logs", "score", "rare"])

@@ -310,6 +310,26 @@ def test_filter_gives_counts_back_within_a_step():
     assert np.mean(missing > 0) < 0.03
 
 
+def test_frequent_items_are_asked_for_behind_their_known_steps(monkeypatch):
+    monkeypatch.setattr(language_model, "FREQUENT_ITEMS", 1000)
+    draw = np.random.default_rng(10)
+    hashes = draw.integers(0, 1 << 63, 6000).astype(np.uint64)
+    keys, counts = hashes & language_model._KEY, draw.geometric(0.3, 6000) ** 3
+    own = language_model._part(hashes, 3)
+    parts = [(language_model.build_filter(keys[own == i], counts[own == i]),
+              *language_model.most_frequent(keys[own == i], counts[own == i])) for i in range(3)]
+    bits, frequent, entered = ([x.tobytes() for x in column] for column in zip(*parts))
+    asked, places = [], language_model._places
+    monkeypatch.setattr(language_model, "_places", lambda keys, *rest: asked.append(len(keys)) or places(keys, *rest))
+    questions = np.concatenate([hashes, hashes[:50], draw.integers(0, 1 << 63, 3000).astype(np.uint64)])
+    found, n_asked = [], []
+    for known in ((), (frequent, entered)):
+        asked.clear()
+        found.append(language_model.CountFilter.of(bits, *known).counts(questions, language_model._WORD))
+        n_asked.append(sum(asked))
+    assert (found[0] == found[1]).all() and n_asked[1] < 0.6 * n_asked[0]
+
+
 def test_pairs_seen_once_count_and_large_filters_stay_in_a_table(spark, monkeypatch):
     monkeypatch.setattr(language_model, "_COUNTED_BYTES", 2000)
     draw = random.Random(16)
