survival_estimates: gather each animal's captures once

Symptom: The query wrote 342 MB of shuffle data and read 391 MB for about 0.05 GB of input.
Evidence: Event logs show 140 MB of that after captures had been counted by animal, period and species. The counts were checkpointed, which loses their partitioning, and then shuffled again for species votes, for life spans, for distinct periods and for the joins between them.
Fix: The counted rows are dealt out by animal once, and window functions find its species and life span there. This drops the checkpoint and two joins. An animal has at most one counted row per period and species, so one caught very often does not fill a task. Nothing is broadcast.
Effect: at 1 GB of input CPU 1225 -> 946 s, shuffle 3.53 -> 2.46 GB, spill 0.00 -> 0.00 GB, read 0.84 -> 0.84 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 587 -> 587 MB; at 6 GB of input CPU 5065 -> 3863 s, shuffle 21.32 -> 14.62 GB, spill 0.00 -> 0.00 GB, read 5.04 -> 5.04 GB, longest task 14 -> 19 s, peak JVM execution memory of a task 839 -> 839 MB; with hot keys, at 1 GB of input CPU 1278 -> 1087 s, shuffle 3.47 -> 2.44 GB, spill 0.00 -> 0.00 GB, read 0.84 -> 0.84 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 487 -> 487 MB.

@@ -117,14 +117,19 @@ def survival_estimates(history: DataFrame) -> DataFrame:
     period's marked_alive / (marked_alive - marked + caught). What would divide by zero is NULL. An animal's species
     is the one recorded most often, the first in the alphabet among equals; animals without one are left out.
     """
-    seen = materialize(_by_animal(standard_census(history), linked_tags(history))
-                       .groupBy("animal", "period", clean_code("species").alias("species"))
-                       .agg(F.count(F.lit(1)).alias("n")))
-    votes = seen.filter("species IS NOT NULL").groupBy("animal", "species").agg(F.sum("n").alias("n"))
-    settled = votes.groupBy("animal").agg(F.min(F.struct(-F.col("n"), "species"))["species"].alias("species"))
-    spans = seen.groupBy("animal").agg(F.min("period").alias("first"), F.max("period").alias("last")).join(settled, "animal")
+    seen = (_by_animal(standard_census(history), linked_tags(history))
+            .groupBy("animal", "period", clean_code("species").alias("species"))
+            .agg(F.count(F.lit(1)).alias("n")))
+    # However often an animal was caught, it has at most one row per period and species by now. So all rows of an
+    # animal can meet in one task, and what follows up to its species and life span needs no other shuffle.
+    votes = (seen.repartition("animal").withColumn("votes", F.sum("n").over(Window.partitionBy("animal", "species")))
+             .groupBy("animal", "period")
+             .agg(F.min(F.when(F.col("species").isNotNull(), F.struct(-F.col("votes"), "species"))).alias("top")))
+    animal = Window.partitionBy("animal")
+    caught = votes.select("period", F.min("top").over(animal)["species"].alias("species"),
+                          F.min("period").over(animal).alias("first"), F.max("period").over(animal).alias("last"))
     before, after = F.col("first") < F.col("period"), F.col("last") > F.col("period")
-    counts = (seen.select("animal", "period").distinct().join(spans, "animal").groupBy("species", "period").agg(
+    counts = (caught.filter("species IS NOT NULL").groupBy("species", "period").agg(
         F.count(F.lit(1)).alias("caught"), F.count_if(before).alias("marked"), F.count_if(after).alias("again"),
         F.count_if(before & after).alias("between"), F.count_if(~before).alias("new"), F.count_if(~after).alias("gone"),
         F.count_if(~before & ~after).alias("once")))

@@ -75,3 +75,13 @@ def test_intervals_across_census_years_and_repeated_rows(spark):
     assert found == {(3, 2, 12), (4, 3, 1), (6, 4, 0), (7, 6, 0), (1, 7, 26)}
     moved = [x for x in _plan(survival.distinct_captures(stored)).splitlines() if "Exchange hashpartitioning" in x]
     assert moved and not any("note5" in x for x in moved)
+
+
+def test_survival_estimates_with_missing_repeated_and_tied_species(spark):
+    seen = [("A1", 10, "DM"), ("A1", 10, "DM"), ("A1", 11, None), ("A1", 12, "pp "), ("A1", 12, "PP"),  # tied: DM
+            ("B1", 10, "DM"), ("B1", 12, None), ("C1", 11, "DM"), ("C1", 12, "DM"),
+            ("D1", 10, None), (None, 10, "DM"), ("E1", None, "DM"), (" ", 11, "DM")]  # these take no part
+    rows = [dict(id=i, tag=tag, period=period, stake=11, species=species) for i, (tag, period, species) in enumerate(seen)]
+    found = survival.survival_estimates(_history(spark, *rows)).orderBy("period").collect()
+    assert [tuple(r)[:5] for r in found] == [("DM", 10, 2, 0, 0.0), ("DM", 11, 2, 1, 2.0), ("DM", 12, 3, 3, None)]
+    assert survival.survival_estimates(_history(spark)).count() == 0

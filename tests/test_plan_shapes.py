@@ -55,3 +55,9 @@ def test_weather_load_prunes_stored_months(spark, tmp_path, sf001):
                            wh.read(spark, store, HOURLY))
     df.count()
     assert "dynamicpruning" in _plan(df)
+
+
+def test_survival_estimates_gather_each_animal_once(spark, sf001):
+    plan = _plan(jobs.survival_estimates(spark, sf001))
+    # Once to count its rows of a period and species, and once for all that follows from them.
+    assert plan.count("Exchange hashpartitioning(animal#") == 2
