op13_hard_negatives: read the leaves of a search in runs, not one by one

Symptom: Mining hard negatives took 1056 seconds of Python CPU a GB on 0.02 GB of vectors, against 178 in the JVM.
Evidence: A profile over 64-dimensional vectors shows that bounding boxes rule out few leaves. A search opened over 90 % of them, each with only 128 rows, and merged every leaf's finds into the answers once per question.
Fix: The search still takes tree nodes from the most promising one down, but scores leaves in runs of 1, 2, 4 and so on. Only the best finds of a run are merged. Where boxes do rule leaves out, it ends after about twice the leaves it needs. The answers are the same.
Effect: at 0.6 GB of input CPU 263 -> 190 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 7 -> 3 s, peak JVM execution memory of a task 102 -> 102 MB; at 6 GB of input CPU 6854 -> 2620 s, shuffle 1.87 -> 1.87 GB, spill 0.00 -> 0.00 GB, read 1.02 -> 1.02 GB, longest task 225 -> 71 s, peak JVM execution memory of a task 307 -> 307 MB; with hot keys, at 0.6 GB of input CPU 265 -> 197 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 7 -> 4 s, peak JVM execution memory of a task 102 -> 102 MB.

@@ -78,8 +78,12 @@ class Wanted:
         fits = (scores >= self.least) & (scores <= self.most)
         if len(self.best) == k:
             fits &= scores >= self.best[-1][0]
-        if fits.any():
-            self.best = heapq.nlargest(k, self.best + list(zip(scores[fits].tolist(), (-keys[fits]).tolist())))
+        scores, keys = scores[fits], keys[fits]
+        if len(scores) > k:
+            top = scores >= np.partition(scores, -k)[-k]
+            scores, keys = scores[top], keys[top]
+        if len(scores):
+            self.best = heapq.nlargest(k, self.best + list(zip(scores.tolist(), (-keys).tolist())))
 
 
 class Tree:
@@ -95,7 +99,10 @@ class Tree:
 
     def search(self, point: np.ndarray, label, same_label: bool, but: int, wanted: list[Wanted], k: int) -> None:
         """Add the ``k`` best rows to each of ``wanted``: highest scores first, then lowest keys. Only rows
-        of the anchor's label count, or only those of others; the row with key ``but`` never does."""
+        of the anchor's label count, or only those of others; the row with key ``but`` never does.
+
+        Leaves are read in runs that double in length: where boxes tell little, most leaves have to be read and few
+        runs do it; where they tell much, the search ends after about twice the leaves it needs."""
         up, down = np.maximum(point, 0), np.minimum(point, 0)
         queue: list[tuple[float, int, int, float, int]] = []
 
@@ -108,20 +115,25 @@ class Tree:
 
         top = len(self.levels) - 1
         enter(top, 0, len(self.levels[top].keys))
-        while queue:
-            high, key, level, low, node = heapq.heappop(queue)
-            open_for = [w for w in wanted if not w.misses(low, -high, key, k)]
-            if not open_for:
-                continue
-            if level:
-                enter(level - 1, node * FANOUT, (node + 1) * FANOUT)
+        run: list[int] = []
+        longest = 1
+        while queue or run:
+            if queue and len(run) < longest:
+                high, key, level, low, node = heapq.heappop(queue)
+                if all(w.misses(low, -high, key, k) for w in wanted):
+                    continue
+                if level:
+                    enter(level - 1, node * FANOUT, (node + 1) * FANOUT)
+                else:
+                    run.append(node)
                 continue
-            rows = slice(node * self.leaf, (node + 1) * self.leaf)
-            fits = (self.labels[rows] == label) == same_label
-            fits &= self.keys[rows] != but
-            scores, keys = (self.points[rows] @ point)[fits], self.keys[rows][fits]
-            for w in open_for:
+            leaves = [slice(node * self.leaf, (node + 1) * self.leaf) for node in run]
+            labels, keys = (np.concatenate([column[rows] for rows in leaves]) for column in (self.labels, self.keys))
+            fits = ((labels == label) == same_label) & (keys != but)
+            scores, keys = np.concatenate([self.points[rows] @ point for rows in leaves])[fits], keys[fits]
+            for w in wanted:
                 w.add(scores, keys, k)
+            run, longest = [], 2 * longest
 
 
 def _matrix(column: pa.ChunkedArray, rows: int) -> np.ndarray:

@@ -131,3 +131,24 @@ def test_hard_negatives_equal_comparing_all_vectors(spark, monkeypatch, small):
     vectors = spark.createDataFrame([(*row, "clash", "clash") for row in rows], VECTORS)
     found = hard_negatives.hard_negatives(vectors, F.col("vec_id") % 10 == 0, tree_rows=150 if small else 8192).collect()
     assert sorted(map(tuple, found)) == mined(rows)
+
+
+def test_vectors_that_boxes_cannot_part_are_read_in_few_runs(monkeypatch):
+    draw = np.random.default_rng(6)
+    points = np.floor(draw.normal(0, 100, (4000, 32)))
+    points[3000:3500] = points[0]
+    keys, labels = draw.permutation(4000), draw.integers(0, 3, 4000)
+    keys[3500:3600] = keys[3400:3500]
+    tree = hard_negatives.Tree(points, keys, labels, leaf=32)
+    runs, add = [], hard_negatives.Wanted.add
+    monkeypatch.setattr(hard_negatives.Wanted, "add", lambda *args: runs.append(1) or add(*args))
+    for i in (0, 7, 3450):
+        scores = points @ points[i]
+        for same, least, most in ((True, -math.inf, math.inf), (False, 0.0, scores.max() / 5)):
+            runs.clear()
+            wanted = hard_negatives.Wanted(least, most, [])
+            tree.search(points[i], labels[i], same, keys[i], [wanted], 10)
+            fits = ((labels == labels[i]) == same) & (keys != keys[i]) & (scores >= least) & (scores <= most)
+            assert wanted.best == sorted(zip(scores[fits], -keys[fits]), reverse=True)[:10]
+            # 125 leaves: 1, 2, 4 and so on.
+            assert len(runs) <= 7
